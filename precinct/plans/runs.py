@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from precinct.operators import cleaning, evaluation, features, summaries
+from precinct.operators import cleaning, evaluation, features, pages, summaries
 from precinct.sources.files import read_table
 
 
@@ -166,3 +166,51 @@ def threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recall_target_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.recall_target_threshold(_scores(spark, tables_dir))
+
+
+# API pages.
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "incident_pages")
+
+
+def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.latest_incident_versions(pages.api_page_ingest(_pages(spark, tables_dir)))
+
+
+def _merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.upsert_incidents(_raw(spark, tables_dir), _latest(spark, tables_dir))
+
+
+def page_header_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_header_validation(_pages(spark, tables_dir))
+
+
+def api_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.api_page_ingest(_pages(spark, tables_dir))
+
+
+def malformed_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.malformed_page_lines(_pages(spark, tables_dir))
+
+
+def latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _latest(spark, tables_dir)
+
+
+def upsert_incidents_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _merged(spark, tables_dir)
+
+
+def api_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.capped_extract(cleaning.source_extract(_latest(spark, tables_dir)))
+
+
+def refreshed_incident_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = _merged(spark, tables_dir).drop("origin")
+    return features.incident_features(cleaning.clean_incidents(merged))
+
+
+def refreshed_district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    merged = _merged(spark, tables_dir).drop("origin")
+    return summaries.crime_by_district(cleaning.clean_incidents(merged))
