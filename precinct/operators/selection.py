@@ -1,79 +1,124 @@
 """Exact k-th smallest selection without a global sort.
 
-Finding "the n smallest ids" or "the q smallest hashes of a class" with
-``orderBy().limit()`` funnels every partition's top rows into one task. Here
+Finding "the n smallest ids" or "the q smallest hashes of each class" with
+``orderBy().limit()`` or a window per class funnels rows into one task. Here
 the cut value is found by a few histogram passes instead: each pass counts
 rows per bucket of the remaining key range (a partial aggregate with a tiny
-shuffle), and the bucket holding the k-th row becomes the next range. A
+shuffle), and the bucket holding the k-th row becomes the next range. All
+groups (for example the classes of a split) advance in the same passes. A
 64-bit key needs at most four passes of 65,536 buckets; a dense id range
 needs one or two. Only bucket counts ever reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
+_ALL = "_all"
 
 
-def kth_smallest(df: DataFrame, key: str, k: int, buckets: int = BUCKETS) -> tuple[int, int] | None:
-    """Return ``(v, below)`` with ``count(key < v) == below < k <= count(key <= v)``.
+def _group_is(group: str, g) -> Column:
+    return F.col(group).isNull() if g is None else F.col(group) == F.lit(g)
+
+
+def kth_smallest_by_group(
+    df: DataFrame, group: str, key: str, ks: Mapping[Hashable, int], buckets: int = BUCKETS
+) -> dict[Hashable, tuple[int, int] | None]:
+    """Per group g, ``(v, below)`` with ``count(key < v) == below < k_g <= count(key <= v)``.
 
-    ``key`` must be a non-null integral column. Returns None when the frame
-    has fewer than ``k`` rows, so every row is within the cut.
+    ``key`` must be a non-null integral column. A group with fewer than k_g
+    rows maps to None: all its rows are within the cut.
     """
-    if k <= 0:
-        raise ValueError("k must be positive")
     col = F.col(key)
-    stats = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
-    if stats["n"] < k:
-        return None
-    lo, hi = int(stats["lo"]), int(stats["hi"])
-    below, need = 0, k
-    while lo < hi:
-        width = -(-(hi - lo + 1) // buckets)
-        bucket = F.call_function(
-            "div", col.cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)"), F.lit(width)
-        ).alias("b")
-        hist = (
-            df.where(col.between(lo, hi)).groupBy(bucket).count().orderBy("b").collect()
-        )
-        seen = 0
+    stats = df.groupBy(group).agg(
+        F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")
+    ).collect()
+    found = {r[group]: r for r in stats}
+    state: dict = {}
+    result: dict = {}
+    for g, k in ks.items():
+        if k <= 0:
+            raise ValueError("k must be positive")
+        r = found.get(g)
+        if r is None or r["n"] < k:
+            result[g] = None
+        else:
+            state[g] = {"lo": int(r["lo"]), "hi": int(r["hi"]), "below": 0, "need": k}
+    while True:
+        active = {g: s for g, s in state.items() if s["lo"] < s["hi"]}
+        if not active:
+            break
+        cond, bucket = None, None
+        for g, s in active.items():
+            s["width"] = -(-(s["hi"] - s["lo"] + 1) // buckets)
+            in_range = _group_is(group, g) & col.between(s["lo"], s["hi"])
+            b = F.call_function(
+                "div", col.cast("decimal(20,0)") - F.lit(s["lo"]).cast("decimal(20,0)"), F.lit(s["width"])
+            )
+            cond = in_range if cond is None else cond | in_range
+            bucket = F.when(_group_is(group, g), b) if bucket is None else bucket.when(_group_is(group, g), b)
+        hist = df.where(cond).groupBy(F.col(group).alias("g"), bucket.alias("b")).count().collect()
+        per_group: dict = {}
         for row in hist:
-            if seen + row["count"] >= need:
-                b = int(row["b"])
-                break
-            seen += row["count"]
-        below += seen
-        need -= seen
-        lo, hi = lo + b * width, min(hi, lo + b * width + width - 1)
-    return lo, below
+            per_group.setdefault(row["g"], []).append((int(row["b"]), row["count"]))
+        for g, s in active.items():
+            seen = 0
+            for b, count in sorted(per_group.get(g, [])):
+                if seen + count >= s["need"]:
+                    break
+                seen += count
+            s["below"] += seen
+            s["need"] -= seen
+            lo = s["lo"] + b * s["width"]
+            s["lo"], s["hi"] = lo, min(s["hi"], lo + s["width"] - 1)
+    for g, s in state.items():
+        result[g] = (s["lo"], s["below"])
+    return result
+
+
+def kth_smallest(df: DataFrame, key: str, k: int, buckets: int = BUCKETS) -> tuple[int, int] | None:
+    """``(v, below)`` with ``count(key < v) == below < k <= count(key <= v)``; None if fewer rows."""
+    one = df.withColumn(_ALL, F.lit(0))
+    return kth_smallest_by_group(one, _ALL, key, {0: k}, buckets)[0]
 
 
-def lexicographic_cut(df: DataFrame, keys: Sequence[str], k: int) -> list[int] | None:
-    """Cut values of the k-th smallest row under the lexicographic order of ``keys``.
+def lexicographic_cuts(
+    df: DataFrame, group: str, keys: Sequence[str], ks: Mapping[Hashable, int]
+) -> dict[Hashable, list[int] | None]:
+    """Per group, the key tuple of its k-th smallest row under the lexicographic order of ``keys``.
 
-    Returns None when the frame has fewer than k rows.
+    None for a group with fewer than k rows.
     """
-    cut: list[int] = []
-    frame, need = df, k
+    cuts: dict = {g: [] for g in ks}
+    need = dict(ks)
+    frame = df
     for key in keys:
-        found = kth_smallest(frame, key, need)
-        if found is None:
-            return None
-        value, below = found
-        cut.append(value)
-        need -= below
-        frame = frame.where(F.col(key) == value)
-    return cut
+        live = {g: k for g, k in need.items() if cuts[g] is not None}
+        if not live:
+            break
+        found = kth_smallest_by_group(frame, group, key, live)
+        restrict = None
+        for g, hit in found.items():
+            if hit is None:
+                cuts[g] = None
+                continue
+            value, below = hit
+            cuts[g].append(value)
+            need[g] -= below
+            cond = _group_is(group, g) & (F.col(key) == value)
+            restrict = cond if restrict is None else restrict | cond
+        if restrict is not None:
+            frame = frame.where(restrict)
+    return cuts
 
 
-def at_or_below(keys: Sequence[str], cut: Sequence[int]) -> Column:
+def at_or_below(keys: Sequence[Column], cut: Sequence[int]) -> Column:
     """Predicate: the row's key tuple is lexicographically at or below ``cut``."""
-    cond = F.col(keys[-1]) <= cut[-1]
+    cond = keys[-1] <= cut[-1]
     for key, value in zip(reversed(keys[:-1]), reversed(cut[:-1])):
-        cond = (F.col(key) < value) | ((F.col(key) == value) & cond)
+        cond = (key < value) | ((key == value) & cond)
     return cond

@@ -10,8 +10,10 @@ result is a written table write it under the session's shared folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from precinct.operators import cleaning, evaluation, features, pages, summaries
+from precinct.operators import cleaning, evaluation, features, forest, model_prep, pages, summaries
+from precinct.session import materialize
 from precinct.sources.files import read_table
 
 
@@ -214,3 +216,50 @@ def refreshed_incident_features(spark: SparkSession, tables_dir: str) -> DataFra
 def refreshed_district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = _merged(spark, tables_dir).drop("origin")
     return summaries.crime_by_district(cleaning.clean_incidents(merged))
+
+
+# Model inputs, split and preprocessing.
+
+def _inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(model_prep.model_inputs(_features(spark, tables_dir)))
+
+
+def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_prep.model_inputs(_features(spark, tables_dir))
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split = model_prep.stratified_split(_inputs(spark, tables_dir))
+    return split.select("id", F.col(model_prep.TARGET).alias("label"), "is_test")
+
+
+def median_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_prep.median_fill_values(model_prep.model_inputs(_features(spark, tables_dir)))
+
+
+def approx_median_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_prep.median_fill_values(
+        model_prep.model_inputs(_features(spark, tables_dir)), approx=True
+    )
+
+
+def mode_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_prep.mode_fill_values(model_prep.model_inputs(_features(spark, tables_dir)))
+
+
+def standardized_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_prep.standardized_inputs(_inputs(spark, tables_dir))
+
+
+def one_hot_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_prep.one_hot_inputs(_inputs(spark, tables_dir))
+
+
+def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_prep.balanced_weights(model_prep.model_inputs(_features(spark, tables_dir)))
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    split = model_prep.stratified_split(_inputs(spark, tables_dir))
+    model = forest.train_risk_model(split.where(~F.col("is_test")))
+    return forest.feature_importance(model, spark)

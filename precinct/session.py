@@ -40,3 +40,14 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, kind: str) -> str:
     """A new, unique folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Cut the lineage of ``df`` by checkpointing it into the shared folder.
+
+    Later passes (histograms, statistics, training) read the checkpoint
+    instead of recomputing the plan, and a lost executor costs no
+    recomputation of earlier stages.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
