@@ -134,7 +134,12 @@ def api_page_ingest(pages: DataFrame) -> DataFrame:
 
 def malformed_page_lines(pages: DataFrame) -> DataFrame:
     """Data records of 'ok' pages whose field count differs from the header's."""
-    recs = _data_records(classify_pages(pages))
+    return malformed_records(classify_pages(pages))
+
+
+def malformed_records(classified: DataFrame) -> DataFrame:
+    """Quarantine rows of classified pages: records whose field count differs from the header's."""
+    recs = _data_records(classified)
     return recs.where(F.size("fields") != F.size("header")).select(
         "page_id", "line_number", F.size("fields").cast("int").alias("n_fields"), "record"
     )

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct.operators import cleaning, evaluation, features, forest, model_prep, pages, summaries
-from precinct.session import materialize
-from precinct.sources.files import read_table
+from precinct.plans import jobs
+from precinct.session import fresh_dir, materialize, shared_root
+from precinct.sources.files import read_table, write_table
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,3 +264,38 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = model_prep.stratified_split(_inputs(spark, tables_dir))
     model = forest.train_risk_model(split.where(~F.col("is_test")))
     return forest.feature_importance(model, spark)
+
+
+# Whole jobs: they write under a fresh folder in the shared root.
+
+def clean_and_summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.clean_and_summarize(spark, _raw(spark, tables_dir), fresh_dir(spark, "clean_and_summarize"))
+
+
+def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "build_features")
+    write_table(cleaning.clean_incidents(_raw(spark, tables_dir)), f"{out}/input/cleaned")
+    return jobs.build_features(spark, f"{out}/input/cleaned", out)
+
+
+def cleaned_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return jobs.cleaned_csv_export(spark, _raw(spark, tables_dir), fresh_dir(spark, "cleaned_csv_export"))
+
+
+def risk_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "risk_model_run")
+    write_table(_features(spark, tables_dir), f"{out}/input/features")
+    return jobs.risk_model_run(spark, f"{out}/input/features", out)
+
+
+def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "dashboard_export")
+    write_table(_features(spark, tables_dir), f"{out}/input/features")
+    jobs.risk_model_run(spark, f"{out}/input/features", f"{out}/model")
+    return jobs.dashboard_export(spark, f"{out}/input/features", f"{out}/model/predictions", out)
+
+
+def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    key = jobs.run_key(tables_dir, *sorted(raw.inputFiles()))
+    return jobs.full_refresh_run(spark, raw, f"{shared_root(spark)}/full_refresh_run/{key}")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from precinct import schemas
 
@@ -30,7 +30,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# When reading, a quoted empty field comes back as this marker and is turned
+# into empty text afterwards; an unquoted empty field is null.
+EMPTY_MARKER = "\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": EMPTY_MARKER}
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "quoteAll": "false", "escapeQuotes": "true"}
 
 TABLE_SCHEMAS: dict[str, StructType] = {
@@ -57,9 +60,9 @@ def read_incidents(spark: SparkSession, path: str, schema: StructType | None = s
     if fmt == "parquet":
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
-    reader = spark.read.options(**CSV_READ_OPTIONS)
-    reader = reader.option("inferSchema", "true") if schema is None else reader.schema(schema)
-    return reader.csv(path)
+    if schema is not None:
+        return read_csv_table(spark, path, schema)
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
@@ -76,8 +79,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: st
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read headered CSV files written by ``write_table`` with the declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    """Read headered CSV files written by ``write_table`` with the declared schema.
+
+    Null stays null and empty text stays empty: the writer leaves a null
+    field empty and quotes empty text as "".
+    """
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields
+    ])
 
 
 def write_summary(df: DataFrame, path: str, order: Sequence[tuple[str, bool]] = ()) -> None:
