@@ -20,12 +20,19 @@ def exact_mean(value: Column, digits: int, scale: int = 0) -> Column:
     integers, 3 for a score in thousandths, 9 for coordinates. Nulls are
     skipped; an empty group gives null.
     """
-    if digits > 8:
-        raise ValueError("at most 8 decimals")
     # 19 integer digits cover any bigint; the sum adds 10 more digits of headroom.
     precision = min(19 + scale, 28)
-    total = F.sum(value.cast(f"decimal({precision},{scale})"))
-    n = F.count(value)
+    return rounded_ratio(F.sum(value.cast(f"decimal({precision},{scale})")), F.count(value), digits)
+
+
+def rounded_ratio(total: Column, n: Column, digits: int) -> Column:
+    """``total / n`` rounded half away from zero to ``digits`` decimals, exactly.
+
+    ``total`` is an exact integral or decimal sum (for example a running sum
+    kept as streaming state) and ``n`` a count; n = 0 gives null.
+    """
+    if digits > 8:
+        raise ValueError("at most 8 decimals")
     # floor((2*|S|*10^d + n) / (2n)) is |S|/n rounded half up at d decimals;
     # ``div`` on decimals is an exact integral division.
     numer = F.abs(total) * F.lit(2 * 10 ** digits) + n

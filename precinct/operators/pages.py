@@ -56,28 +56,43 @@ def header_names(body: Column) -> Column:
     return F.split(F.regexp_extract(body, r"^([^\r\n]*)", 1), ",")
 
 
-def classify_pages(pages: DataFrame) -> DataFrame:
+def body_hash(body: Column) -> Column:
+    """SHA-256 of a page body, used to recognise retries across micro-batches."""
+    return F.sha2(body, 256)
+
+
+def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None) -> DataFrame:
     """Pages with outcome, header names and data records.
 
     outcome is 'http_error' (status not 200 or no body), else
     'missing_columns' (the header lacks a raw column), else 'retry' (a page
     with a smaller page_id has the same request offset and body), else 'ok'.
+    ``known_keys`` (request_offset, body_hash, page_id) lists pages seen
+    before, for a stream; retries among ``pages`` themselves are found with
+    one window partitioned by request offset and body.
     """
     usable = (F.col("status") == 200) & F.col("body").isNotNull()
     header = F.when(usable, header_names(F.col("body")))
     required = F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    by_request = Window.partitionBy("request_offset", "body")
-    first_page = F.min("page_id").over(by_request)
+    first_here = F.min("page_id").over(Window.partitionBy("request_offset", "body"))
+    staged = pages.withColumn("header", header).withColumn("_first_page", first_here)
+    if known_keys is not None:
+        earlier = known_keys.groupBy("request_offset", "body_hash").agg(
+            F.min("page_id").alias("_first_known")
+        )
+        staged = (
+            staged.withColumn("body_hash", body_hash(F.col("body")))
+            .join(earlier, ["request_offset", "body_hash"], "left")
+            .withColumn("_first_page", F.least("_first_page", "_first_known"))
+            .drop("_first_known", "body_hash")
+        )
     outcome = (
         F.when(~usable, "http_error")
         .when(F.size(F.array_except(required, F.col("header"))) > 0, "missing_columns")
         .when(F.col("page_id") > F.col("_first_page"), "retry")
         .otherwise("ok")
     )
-    with_header = pages.withColumn("header", header).withColumn(
-        "_first_page", F.when(usable, first_page)
-    )
-    classified = with_header.withColumn("outcome", outcome)
+    classified = staged.withColumn("outcome", outcome)
     records = F.when(F.col("outcome").isin("ok", "retry"), csv_records(F.col("body")))
     return classified.withColumn("records", records).drop("_first_page")
 

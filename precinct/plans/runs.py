@@ -16,6 +16,8 @@ from precinct.operators import cleaning, evaluation, features, forest, model_pre
 from precinct.plans import jobs
 from precinct.session import fresh_dir, materialize, shared_root
 from precinct.sources.files import read_table, write_table
+from precinct.streaming import pages as stream_pages
+from precinct.streaming import summaries as stream_summaries
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,3 +301,34 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     key = jobs.run_key(tables_dir, *sorted(raw.inputFiles()))
     return jobs.full_refresh_run(spark, raw, f"{shared_root(spark)}/full_refresh_run/{key}")
+
+
+# Streams: each run processes the files present now, with its checkpoint
+# and sink in a fresh folder under the shared root.
+
+def _summary_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    out = fresh_dir(spark, f"streaming_{name}")
+    return stream_summaries.keep_summary_current(
+        spark, tables_dir, name, out, file_pattern="incidents.parquet"
+    )
+
+
+def streaming_crime_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _summary_stream(spark, tables_dir, "crime_by_district")
+
+
+def streaming_crime_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _summary_stream(spark, tables_dir, "crime_by_hour")
+
+
+def streaming_crime_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _summary_stream(spark, tables_dir, "crime_hotspots")
+
+
+def streaming_risk_summary_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _summary_stream(spark, tables_dir, "risk_summary_by_district")
+
+
+def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "streaming_page_ingest")
+    return stream_pages.ingest_page_stream(spark, tables_dir, out, file_pattern="incident_pages.parquet")
