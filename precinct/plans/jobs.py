@@ -227,3 +227,71 @@ def run_key(*parts: str) -> str:
     for p in parts:
         h.update(p.encode())
     return h.hexdigest()[:16]
+
+
+# Reference SQL (DuckDB dialect) over a table named ``incidents`` for the
+# row counts the jobs report.
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS output, CAST(count(*) AS BIGINT) AS n_rows FROM ({sql})"
+
+
+def _cleaned_summary_sqls() -> dict[str, str]:
+    return {
+        "crime_by_type": summaries.CRIME_BY_TYPE_SQL,
+        "crime_by_hour": summaries.CRIME_BY_HOUR_SQL,
+        "crime_by_district": summaries.CRIME_BY_DISTRICT_SQL,
+        "crime_by_time_bucket": summaries.CRIME_BY_TIME_BUCKET_SQL,
+        "crime_hotspots": summaries.CRIME_HOTSPOTS_SQL,
+    }
+
+
+def _risk_summary_sqls() -> dict[str, str]:
+    return {
+        "risk_summary_by_district": summaries.RISK_SUMMARY_BY_DISTRICT_SQL,
+        "risk_summary_by_hour": summaries.RISK_SUMMARY_BY_HOUR_SQL,
+        "risk_summary_by_type": summaries.RISK_SUMMARY_BY_TYPE_SQL,
+    }
+
+
+def _dashboard_summary_sqls() -> dict[str, str]:
+    return {
+        "dashboard_district_summary": summaries.DASHBOARD_DISTRICT_SUMMARY_SQL,
+        "dashboard_hour_summary": summaries.DASHBOARD_HOUR_SUMMARY_SQL,
+        "dashboard_type_summary": summaries.DASHBOARD_TYPE_SUMMARY_SQL,
+    }
+
+
+_TEST_ROWS_SQL = (
+    f"SELECT 'predictions' AS output, CAST(ceil(count(*) * 0.2) AS BIGINT) AS n_rows "
+    f"FROM ({model_prep.MODEL_INPUTS_SQL})"
+)
+
+CLEAN_AND_SUMMARIZE_SQL = "\nUNION ALL\n".join(
+    [_count_sql("cleaned", cleaning.CLEANED_INCIDENTS_SQL)]
+    + [_count_sql(n, s) for n, s in _cleaned_summary_sqls().items()]
+)
+
+BUILD_FEATURES_SQL = "\nUNION ALL\n".join(
+    [_count_sql("features", features.INCIDENT_FEATURES_SQL)]
+    + [_count_sql(n, s) for n, s in _risk_summary_sqls().items()]
+)
+
+DASHBOARD_EXPORT_SQL = "\nUNION ALL\n".join(
+    [_count_sql("features", features.INCIDENT_FEATURES_SQL), _TEST_ROWS_SQL]
+    + [_count_sql(n, s) for n, s in _dashboard_summary_sqls().items()]
+)
+
+FULL_REFRESH_RUN_SQL = "\nUNION ALL\n".join(
+    [CLEAN_AND_SUMMARIZE_SQL, BUILD_FEATURES_SQL, _TEST_ROWS_SQL]
+    + [_count_sql(n, s) for n, s in _dashboard_summary_sqls().items()]
+)
+
+SUMMARY_RECONCILIATION_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS summary, CAST(sum(crime_count) AS BIGINT) AS total, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM ({cleaning.CLEANED_INCIDENTS_SQL})"
+    f"{' WHERE community_area IS NOT NULL' if n == 'crime_hotspots' else ''}) AS expected, "
+    f"CAST(sum(crime_count) AS BIGINT) = (SELECT count(*) FROM ({cleaning.CLEANED_INCIDENTS_SQL})"
+    f"{' WHERE community_area IS NOT NULL' if n == 'crime_hotspots' else ''}) AS balanced FROM ({s})"
+    for n, s in {**_cleaned_summary_sqls(), **_risk_summary_sqls(), **_dashboard_summary_sqls()}.items()
+)
