@@ -83,7 +83,7 @@ def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskMode
         featuresCol="features", labelCol=prep.TARGET, weightCol=WEIGHT,
         numTrees=config.num_trees, maxDepth=config.max_depth, seed=config.seed,
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-        maxMemoryInMB=1024,
+        maxMemoryInMB=1024, cacheNodeIds=True,
     )
     prepare = Pipeline(stages=[SQLTransformer(statement=preprocessing_statement(fitted)),
                                indexer, encoder, assembler]).fit(weighted)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from precinct.config import CATEGORICAL_INPUTS, DEFAULT, MODEL_INPUTS, NUMERIC_INPUTS
-from precinct.operators.selection import at_or_below, lexicographic_cuts
+from precinct.operators.selection import at_or_below, group_sizes, lexicographic_cuts
 
 TARGET = "target"
 
@@ -70,16 +70,14 @@ def holdout_flag(inputs: DataFrame, label: str = TARGET, test_share: float = DEF
     test rows are those with the smallest (hash, id). All classes are cut in
     the same histogram passes.
     """
-    counted = inputs.groupBy(label).count().limit(max_classes + 1).collect()
-    if len(counted) > max_classes:
-        raise ValueError("too many classes for a stratified split")
-    quotas = class_quotas({r[label]: r["count"] for r in counted}, test_share)
     hashed = inputs.select(label, "id", split_hash(seed).alias("_h"))
+    sizes = group_sizes(hashed, label, "_h", max_classes)
+    quotas = class_quotas({c: n for c, (_, _, n) in sizes.items()}, test_share)
     wanted = {c: q for c, q in quotas.items() if q > 0}
-    cuts = lexicographic_cuts(hashed, label, ["_h", "id"], wanted)
+    cuts = lexicographic_cuts(hashed, label, ["_h", "id"], wanted, sizes=sizes)
     flag = F.lit(False)
-    for c, cut in cuts.items():
-        within = F.lit(True) if cut is None else at_or_below([split_hash(seed), F.col("id")], cut)
+    for c, found in cuts.items():
+        within = F.lit(True) if found is None else at_or_below([split_hash(seed), F.col("id")], found[0])
         flag = flag | ((F.col(label) == c) & within)
     return flag
 

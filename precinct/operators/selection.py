@@ -2,12 +2,14 @@
 
 Finding "the n smallest ids" or "the q smallest hashes of each class" with
 ``orderBy().limit()`` or a window per class funnels rows into one task. Here
-the cut value is found by a few histogram passes instead: each pass counts
-rows per bucket of the remaining key range (a partial aggregate with a tiny
-shuffle), and the bucket holding the k-th row becomes the next range. All
-groups (for example the classes of a split) advance in the same passes. A
-64-bit key needs at most four passes of 65,536 buckets; a dense id range
-needs one or two. Only bucket counts ever reach the driver.
+the cut is found in a few passes instead. The first pass gives each
+group's key range and size; each next pass counts rows per bucket of the
+remaining range (a partial aggregate with a tiny shuffle) and narrows the
+range to the bucket holding the k-th row. As soon as that bucket holds at
+most ``buckets`` rows, their key tuples are fetched and the cut is read off
+them directly. All groups (for example the classes of a split) advance in
+the same passes. Only bucket counts and at most ``buckets`` key tuples per
+group ever reach the driver.
 """
 
 from __future__ import annotations
@@ -25,39 +27,61 @@ def _group_is(group: str, g) -> Column:
     return F.col(group).isNull() if g is None else F.col(group) == F.lit(g)
 
 
-def kth_smallest_by_group(
-    df: DataFrame, group: str, key: str, ks: Mapping[Hashable, int], buckets: int = BUCKETS
-) -> dict[Hashable, tuple[int, int] | None]:
-    """Per group g, ``(v, below)`` with ``count(key < v) == below < k_g <= count(key <= v)``.
+def group_sizes(df: DataFrame, group: str, key: str, max_groups: int = 10_000) -> dict:
+    """Per group: row count and the range of ``key`` (one pass)."""
+    col = F.col(key)
+    rows = (
+        df.groupBy(group)
+        .agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count("*").alias("n"))
+        .limit(max_groups + 1)
+        .collect()
+    )
+    if len(rows) > max_groups:
+        raise ValueError("too many groups to select in")
+    return {r[group]: (int(r["lo"]), int(r["hi"]), r["n"]) for r in rows}
+
 
-    ``key`` must be a non-null integral column. A group with fewer than k_g
-    rows maps to None: all its rows are within the cut.
+def lexicographic_cuts(
+    df: DataFrame,
+    group: str,
+    keys: Sequence[str],
+    ks: Mapping[Hashable, int],
+    buckets: int = BUCKETS,
+    sizes: dict | None = None,
+) -> dict[Hashable, tuple | None]:
+    """Per group g, ``(cut, below)``: the key tuple of its k_g-th smallest row
+    under the order of ``keys``, and the number of rows strictly below it.
+
+    The first key must be a non-null integral column. When key tuples are
+    unique, ``at_or_below`` with the cut selects exactly k_g rows; with
+    repeated tuples, k_g - below copies of the cut tuple complete them.
+    None for a group with fewer than k_g rows (all rows are within the cut).
     """
-    col = F.col(key)
-    stats = df.groupBy(group).agg(
-        F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")
-    ).collect()
-    found = {r[group]: r for r in stats}
+    lead = F.col(keys[0])
+    sizes = sizes if sizes is not None else group_sizes(df, group, keys[0])
     state: dict = {}
     result: dict = {}
     for g, k in ks.items():
         if k <= 0:
             raise ValueError("k must be positive")
-        r = found.get(g)
-        if r is None or r["n"] < k:
+        lo, hi, n = sizes.get(g, (0, 0, 0))
+        if n < k:
             result[g] = None
         else:
-            state[g] = {"lo": int(r["lo"]), "hi": int(r["hi"]), "below": 0, "need": k}
-    while True:
-        active = {g: s for g, s in state.items() if s["lo"] < s["hi"]}
-        if not active:
-            break
+            state[g] = {"lo": lo, "hi": hi, "need": k, "k": k, "count": n}
+    while state:
+        small = {g: s for g, s in state.items() if s["count"] <= buckets or s["lo"] == s["hi"]}
+        if small:
+            _read_off(df, group, keys, small, result)
+            for g in small:
+                del state[g]
+            continue
         cond, bucket = None, None
-        for g, s in active.items():
+        for g, s in state.items():
             s["width"] = -(-(s["hi"] - s["lo"] + 1) // buckets)
-            in_range = _group_is(group, g) & col.between(s["lo"], s["hi"])
+            in_range = _group_is(group, g) & lead.between(s["lo"], s["hi"])
             b = F.call_function(
-                "div", col.cast("decimal(20,0)") - F.lit(s["lo"]).cast("decimal(20,0)"), F.lit(s["width"])
+                "div", lead.cast("decimal(20,0)") - F.lit(s["lo"]).cast("decimal(20,0)"), F.lit(s["width"])
             )
             cond = in_range if cond is None else cond | in_range
             bucket = F.when(_group_is(group, g), b) if bucket is None else bucket.when(_group_is(group, g), b)
@@ -65,58 +89,55 @@ def kth_smallest_by_group(
         per_group: dict = {}
         for row in hist:
             per_group.setdefault(row["g"], []).append((int(row["b"]), row["count"]))
-        for g, s in active.items():
+        for g, s in state.items():
             seen = 0
             for b, count in sorted(per_group.get(g, [])):
                 if seen + count >= s["need"]:
                     break
                 seen += count
-            s["below"] += seen
             s["need"] -= seen
+            s["count"] = count
             lo = s["lo"] + b * s["width"]
             s["lo"], s["hi"] = lo, min(s["hi"], lo + s["width"] - 1)
-    for g, s in state.items():
-        result[g] = (s["lo"], s["below"])
     return result
 
 
-def kth_smallest(df: DataFrame, key: str, k: int, buckets: int = BUCKETS) -> tuple[int, int] | None:
-    """``(v, below)`` with ``count(key < v) == below < k <= count(key <= v)``; None if fewer rows."""
-    one = df.withColumn(_ALL, F.lit(0))
-    return kth_smallest_by_group(one, _ALL, key, {0: k}, buckets)[0]
+def _read_off(df: DataFrame, group: str, keys: Sequence[str], small: dict, result: dict) -> None:
+    """Fetch the key tuples of each group's remaining range and pick the cut."""
+    lead = F.col(keys[0])
+    cond = None
+    for g, s in small.items():
+        c = _group_is(group, g) & lead.between(s["lo"], s["hi"])
+        cond = c if cond is None else cond | c
+    if all(s["lo"] == s["hi"] for s in small.values()) and len(keys) == 1:
+        for g, s in small.items():
+            result[g] = ((s["lo"],), s["k"] - s["need"])
+        return
+    rows = df.where(cond).select(F.col(group).alias("g"), *keys).collect()
+    tuples: dict = {}
+    for r in rows:
+        tuples.setdefault(r["g"], []).append(tuple(r[k] for k in keys))
+    for g, s in small.items():
+        ordered = sorted(tuples[g])
+        cut = ordered[s["need"] - 1]
+        result[g] = (cut, s["k"] - s["need"] + sum(1 for t in ordered if t < cut))
 
 
-def lexicographic_cuts(
-    df: DataFrame, group: str, keys: Sequence[str], ks: Mapping[Hashable, int]
-) -> dict[Hashable, list[int] | None]:
-    """Per group, the key tuple of its k-th smallest row under the lexicographic order of ``keys``.
+def kth_smallest(df: DataFrame, key: str, k: int, buckets: int = BUCKETS) -> tuple[int, int] | None:
+    """``(v, below)`` with ``count(key < v) == below < k <= count(key <= v)``; None if fewer rows.
 
-    None for a group with fewer than k rows.
+    For a key with repeats, ``below`` tells how many copies of ``v`` complete
+    the k rows.
     """
-    cuts: dict = {g: [] for g in ks}
-    need = dict(ks)
-    frame = df
-    for key in keys:
-        live = {g: k for g, k in need.items() if cuts[g] is not None}
-        if not live:
-            break
-        found = kth_smallest_by_group(frame, group, key, live)
-        restrict = None
-        for g, hit in found.items():
-            if hit is None:
-                cuts[g] = None
-                continue
-            value, below = hit
-            cuts[g].append(value)
-            need[g] -= below
-            cond = _group_is(group, g) & (F.col(key) == value)
-            restrict = cond if restrict is None else restrict | cond
-        if restrict is not None:
-            frame = frame.where(restrict)
-    return cuts
-
-
-def at_or_below(keys: Sequence[Column], cut: Sequence[int]) -> Column:
+    one = df.select(F.lit(0).alias(_ALL), F.col(key))
+    found = lexicographic_cuts(one, _ALL, [key], {0: k}, buckets)[0]
+    if found is None:
+        return None
+    cut, below = found
+    return cut[0], below
+
+
+def at_or_below(keys: Sequence[Column], cut: Sequence) -> Column:
     """Predicate: the row's key tuple is lexicographically at or below ``cut``."""
     cond = keys[-1] <= cut[-1]
     for key, value in zip(reversed(keys[:-1]), reversed(cut[:-1])):
