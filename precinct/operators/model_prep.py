@@ -29,11 +29,12 @@ def model_inputs(features: DataFrame) -> DataFrame:
     primary_type, severity_score, risk_score and the frequency counts are
     never inputs: they give the target away or grow with the table.
     """
+    # Repeats of an id are whole-row copies, so ``distinct`` keeps one row per
+    # id; it is a hash aggregate on the row, pre-aggregated in every task.
     return (
-        features.select("id", *MODEL_INPUTS, F.col("high_severity_target").alias(TARGET))
+        features.select("id", *MODEL_INPUTS, F.col("high_severity_target").cast("int").alias(TARGET))
         .where(F.col(TARGET).isNotNull())
-        .dropDuplicates(["id"])
-        .withColumn(TARGET, F.col(TARGET).cast("int"))
+        .distinct()
     )
 
 

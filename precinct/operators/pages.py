@@ -69,23 +69,28 @@ def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None) -> Dat
     with a smaller page_id has the same request offset and body), else 'ok'.
     ``known_keys`` (request_offset, body_hash, page_id) lists pages seen
     before, for a stream; retries among ``pages`` themselves are found with
-    one window partitioned by request offset and body.
+    one window partitioned by request offset and body digest (SHA-256).
     """
     usable = (F.col("status") == 200) & F.col("body").isNotNull()
     header = F.when(usable, header_names(F.col("body")))
     required = F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    first_here = F.min("page_id").over(Window.partitionBy("request_offset", "body"))
-    staged = pages.withColumn("header", header).withColumn("_first_page", first_here)
+    # The window sorts on a fixed-width digest of the body, not the body itself.
+    first_here = F.min("page_id").over(Window.partitionBy("request_offset", "body_hash"))
+    staged = (
+        pages.withColumn("header", header)
+        .withColumn("body_hash", body_hash(F.col("body")))
+        .withColumn("_first_page", first_here)
+    )
     if known_keys is not None:
         earlier = known_keys.groupBy("request_offset", "body_hash").agg(
             F.min("page_id").alias("_first_known")
         )
         staged = (
-            staged.withColumn("body_hash", body_hash(F.col("body")))
-            .join(earlier, ["request_offset", "body_hash"], "left")
+            staged.join(earlier, ["request_offset", "body_hash"], "left")
             .withColumn("_first_page", F.least("_first_page", "_first_known"))
-            .drop("_first_known", "body_hash")
+            .drop("_first_known")
         )
+    staged = staged.drop("body_hash")
     outcome = (
         F.when(~usable, "http_error")
         .when(F.size(F.array_except(required, F.col("header"))) > 0, "missing_columns")
