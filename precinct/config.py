@@ -62,7 +62,7 @@ class RiskConfig:
     max_depth: int = 12
     # Largest key count of a frequency or category table that is broadcast;
     # beyond it the join shuffles.
-    max_broadcast_keys: int = 1_000_000
+    max_broadcast_keys: int = 100_000
 
 
 DEFAULT = RiskConfig()

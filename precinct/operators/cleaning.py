@@ -19,6 +19,7 @@ from precinct.functions import (
     bool_flag, day_of_week, day_of_week_sunday_first, high_severity_target,
     is_weekend, parse_timestamp, severity_score, time_bucket,
 )
+from precinct.operators.lookup import broadcast_if_small
 from precinct.operators.selection import kth_smallest
 
 
@@ -264,3 +265,37 @@ WHERE year >= 2023 AND latitude IS NOT NULL AND longitude IS NOT NULL
 """
 
 CAPPED_EXTRACT_SQL = f"SELECT * FROM ({SOURCE_EXTRACT_SQL}) ORDER BY id LIMIT 50000"
+
+
+def district_area_mismatch(cleaned: DataFrame, max_areas: int = DEFAULT.max_broadcast_keys) -> DataFrame:
+    """Incidents whose district differs from the usual district of their community area.
+
+    The usual district of an area is its most frequent non-null district
+    (smallest on a tie), from one grouped ``mode`` over the cleaned table.
+    Rows with a null district or area are not compared. Repeats stay.
+    """
+    usual = (
+        cleaned.where(F.col("community_area").isNotNull())
+        .groupBy(F.col("community_area").alias("_area"))
+        .agg(F.mode(F.col("district"), True).alias("usual_district"))
+    )
+    usual = broadcast_if_small(usual, max_areas)
+    return (
+        cleaned.join(usual, cleaned["community_area"] == usual["_area"], "inner")
+        .where(F.col("district").isNotNull() & F.col("usual_district").isNotNull()
+               & (F.col("district") != F.col("usual_district")))
+        .select("id", "date_ts", "community_area", "district", "usual_district")
+    )
+
+
+DISTRICT_AREA_MISMATCH_SQL = f"""
+WITH cleaned AS ({CLEANED_INCIDENTS_SQL}),
+counts AS (SELECT community_area, district, count(*) AS n FROM cleaned
+           WHERE community_area IS NOT NULL AND district IS NOT NULL GROUP BY 1, 2),
+usual AS (SELECT community_area, district AS usual_district FROM (
+            SELECT *, row_number() OVER (PARTITION BY community_area ORDER BY n DESC, district) AS rk
+            FROM counts) WHERE rk = 1)
+SELECT c.id, c.date_ts, c.community_area, c.district, u.usual_district
+FROM cleaned c JOIN usual u ON c.community_area = u.community_area
+WHERE c.district IS NOT NULL AND c.district <> u.usual_district
+"""

@@ -87,8 +87,19 @@ def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskMode
     )
     prepare = Pipeline(stages=[SQLTransformer(statement=preprocessing_statement(fitted)),
                                indexer, encoder, assembler]).fit(weighted)
-    vectors = prepare.transform(weighted).select("features", prep.TARGET, WEIGHT)
-    vectors = vectors.withColumn(prep.TARGET, F.col(prep.TARGET).cast("double"))
+    # The forest makes many passes over its input, each as parallel as the
+    # input's partitioning: spread the vectors over every core of the
+    # cluster, by id and sorted, so bagging draws are the same on every run.
+    spark = train.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    vectors = (
+        prepare.transform(weighted)
+        .select("id", "features", F.col(prep.TARGET).cast("double").alias(prep.TARGET), WEIGHT)
+        .repartition(parts, "id")
+        .sortWithinPartitions("id")
+        .drop("id")
+    )
     vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         forest_model = forest.fit(vectors)

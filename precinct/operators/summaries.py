@@ -356,3 +356,55 @@ SELECT 'raw' AS stage, CAST(count(*) AS BIGINT) AS n_rows, 14 AS n_columns FROM
 UNION ALL SELECT 'cleaned', CAST(count(*) AS BIGINT), 24 FROM ({_cleaned_sql()})
 UNION ALL SELECT 'features', CAST(count(*) AS BIGINT), 30 FROM ({_features_sql()})
 """
+
+
+# Dashboard views beyond the published summaries.
+
+def weekday_hour_heatmap(features: DataFrame) -> DataFrame:
+    """Count and high-severity rate (3 decimals) per ISO weekday and hour, for a heatmap panel."""
+    agg = features.groupBy("crime_dayofweek", "crime_hour").agg(
+        _n(), _int_mean("high_severity_target", 3).alias("high_severity_rate"),
+    )
+    return agg.orderBy("crime_dayofweek", "crime_hour")
+
+
+def monthly_district_trend(cleaned: DataFrame) -> DataFrame:
+    """Incidents per district and calendar month, with the change against a year earlier.
+
+    The year-earlier count comes from a self-join of the aggregated table
+    (one row per district and month), so no incident row is shuffled for
+    it. prior_year_count and change are null when the district had no
+    incidents in that month a year earlier.
+    """
+    monthly = cleaned.groupBy("district", "crime_year", "crime_month").agg(_n())
+    prior = monthly.select(
+        F.col("district").alias("p_district"), (F.col("crime_year") + 1).alias("p_year"),
+        F.col("crime_month").alias("p_month"), F.col("crime_count").alias("prior_year_count"),
+    )
+    # Null districts are one group, so they match a year earlier too.
+    matched = monthly.join(
+        prior,
+        F.col("district").eqNullSafe(F.col("p_district"))
+        & (F.col("crime_year") == F.col("p_year")) & (F.col("crime_month") == F.col("p_month")),
+        "left",
+    )
+    return matched.select(
+        "district", "crime_year", "crime_month", "crime_count", "prior_year_count",
+        (F.col("crime_count") - F.col("prior_year_count")).alias("change"),
+    ).orderBy(F.col("district").asc_nulls_last(), "crime_year", "crime_month")
+
+
+WEEKDAY_HOUR_HEATMAP_SQL = f"""
+SELECT crime_dayofweek, crime_hour, CAST(count(*) AS BIGINT) AS crime_count,
+       {_sql_mean("high_severity_target", 3)} AS high_severity_rate
+FROM ({_features_sql()}) GROUP BY crime_dayofweek, crime_hour
+"""
+
+MONTHLY_DISTRICT_TREND_SQL = f"""
+WITH m AS (SELECT district, crime_year, crime_month, CAST(count(*) AS BIGINT) AS crime_count
+           FROM ({_cleaned_sql()}) GROUP BY district, crime_year, crime_month)
+SELECT m.district, m.crime_year, m.crime_month, m.crime_count, p.crime_count AS prior_year_count,
+       m.crime_count - p.crime_count AS change
+FROM m LEFT JOIN m p ON m.district IS NOT DISTINCT FROM p.district
+  AND m.crime_year = p.crime_year + 1 AND m.crime_month = p.crime_month
+"""

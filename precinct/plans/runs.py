@@ -332,3 +332,17 @@ def streaming_risk_summary_by_district(spark: SparkSession, tables_dir: str) ->
 def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "streaming_page_ingest")
     return stream_pages.ingest_page_stream(spark, tables_dir, out, file_pattern="incident_pages.parquet")
+
+
+# Dashboard views beyond the published summaries.
+
+def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.weekday_hour_heatmap(_features(spark, tables_dir))
+
+
+def monthly_district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.monthly_district_trend(_cleaned(spark, tables_dir))
+
+
+def district_area_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.district_area_mismatch(_cleaned(spark, tables_dir))
