@@ -63,20 +63,13 @@ def capped_extract(extract: DataFrame, n: int = DEFAULT.extract_cap) -> DataFram
     )
 
 
-def _clean_columns(ts: Column) -> dict[str, Column]:
-    hour = F.hour(ts)
-    dow = day_of_week(ts)
+def calendar_parts(ts: Column) -> dict[str, Column]:
+    """crime_year, crime_month, crime_day and crime_hour of a timestamp."""
     return {
-        "date_ts": ts,
         "crime_year": F.year(ts).cast("int"),
         "crime_month": F.month(ts).cast("int"),
         "crime_day": F.dayofmonth(ts).cast("int"),
-        "crime_hour": hour.cast("int"),
-        "crime_dayofweek": dow,
-        "time_bucket": time_bucket(hour),
-        "arrest_flag": bool_flag(F.col("arrest")),
-        "domestic_flag": bool_flag(F.col("domestic")),
-        "severity_score": severity_score(F.col("primary_type")),
+        "crime_hour": F.hour(ts).cast("int"),
     }
 
 
@@ -85,6 +78,16 @@ def _has_coordinates() -> Column:
     return lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
 
 
+def is_complete(ts: Column) -> Column:
+    """The row has a valid timestamp, a category and non-null, non-NaN coordinates."""
+    return ts.isNotNull() & F.col("primary_type").isNotNull() & _has_coordinates()
+
+
+def drop_incomplete(df: DataFrame) -> DataFrame:
+    """Keep rows whose date_ts, primary_type and coordinates are present (NaN counts as missing)."""
+    return df.where(is_complete(F.col("date_ts")))
+
+
 def clean_incidents(raw: DataFrame) -> DataFrame:
     """Parse the date, drop incomplete rows, derive calendar parts, bucket, flags, severity.
 
@@ -93,12 +96,16 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
     pass unchanged.
     """
     require_columns(raw, ("date",))
-    base = select_source_columns(raw)
-    ts = parse_timestamp(F.col("date"))
-    kept = base.where(ts.isNotNull() & F.col("primary_type").isNotNull() & _has_coordinates())
-    return kept.withColumns(_clean_columns(parse_timestamp(F.col("date")))).select(
-        *schemas.names(schemas.CLEANED)
-    )
+    parsed = select_source_columns(raw).withColumn("date_ts", parse_timestamp(F.col("date")))
+    ts = F.col("date_ts")
+    derived = drop_incomplete(parsed).withColumns(calendar_parts(ts)).withColumns({
+        "crime_dayofweek": day_of_week(ts),
+        "time_bucket": time_bucket(F.col("crime_hour")),
+        "arrest_flag": bool_flag(F.col("arrest")),
+        "domestic_flag": bool_flag(F.col("domestic")),
+        "severity_score": severity_score(F.col("primary_type")),
+    })
+    return derived.select(*schemas.names(schemas.CLEANED))
 
 
 def rejected_incidents(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -86,10 +86,8 @@ def add_frequencies(
 def incident_features(cleaned: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
     """Weekend, night-risk, target and area-frequency features plus the risk score.
 
-    risk_score = (500 * severity + 1000 * high_risk_time + district_count
-    + area_count) / 1000 with the default weights: an exact integer number of
-    thousandths, divided once into the nearest double. Counts cover the whole
-    cleaned table, so they are computed after cleaning.
+    The risk score is ``risk_score(config)``. Counts cover the whole cleaned
+    table, so they are computed after cleaning.
     """
     flagged = cleaned.withColumns({
         "is_weekend": is_weekend(F.col("crime_dayofweek"), config.weekend_days),
@@ -101,14 +99,22 @@ def incident_features(cleaned: DataFrame, config: RiskConfig = DEFAULT) -> DataF
         ),
     })
     counted = add_frequencies(flagged, max_broadcast_keys=config.max_broadcast_keys)
+    return counted.withColumn("risk_score", risk_score(config)).select(*schemas.names(schemas.FEATURES))
+
+
+def risk_score(config: RiskConfig = DEFAULT) -> Column:
+    """(500 * severity + 1000 * high_risk_time + district count + area count) / 1000.
+
+    With the default weights the numerator is an exact integer number of
+    thousandths, divided once into the nearest double.
+    """
     thousandths = (
         F.col("severity_score").cast("bigint") * config.severity_weight_thousandths
         + F.col("high_risk_time").cast("bigint") * config.time_weight_thousandths
         + F.col("district_crime_count")
         + F.col("community_crime_count")
     )
-    score = thousandths.cast("double") / F.lit(float(config.risk_divisor))
-    return counted.withColumn("risk_score", score).select(*schemas.names(schemas.FEATURES))
+    return thousandths.cast("double") / F.lit(float(config.risk_divisor))
 
 
 # Reference SQL (DuckDB dialect) over a table named ``incidents``.

@@ -1,10 +1,9 @@
 """The class-weighted random forest that flags high-severity incidents.
 
-Preprocessing statistics are fitted on the training rows only
-(``model_prep.fit_inputs``) and applied as a ``SQLTransformer`` projection;
-categories are indexed and one-hot encoded by MLlib; the forest is MLlib's
-``RandomForestClassifier``, which trains distributed over the rows. The
-assembled training vectors are persisted once for the forest's many passes.
+Preprocessing (``ml_stages.preprocessing_pipeline``) is fitted on the
+training rows only; the forest is MLlib's ``RandomForestClassifier``, which
+trains distributed over the rows. The assembled training vectors are
+persisted once for the forest's many passes.
 """
 
 from __future__ import annotations
@@ -12,81 +11,40 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from precinct.config import CATEGORICAL_INPUTS, DEFAULT, MODEL_INPUTS, NUMERIC_INPUTS, RiskConfig
+from precinct.config import DEFAULT, MODEL_INPUTS, RiskConfig
+from precinct.operators import ml_stages
 from precinct.operators import model_prep as prep
 from precinct.operators.evaluation import predicted
 
 WEIGHT = "weight"
 
 
-def _sql_literal(v) -> str:
-    if v is None:
-        return "NULL"
-    if isinstance(v, str):
-        return "'" + v.replace("'", "''") + "'"
-    return repr(float(v)) if isinstance(v, float) else str(v)
-
-
-def preprocessing_statement(fitted: prep.FittedInputs) -> str:
-    """SQL of the fitted fill-and-scale step, applied to ``__THIS__``."""
-    parts = ["*"]
-    for c in NUMERIC_INPUTS:
-        m = fitted.medians[c] if fitted.medians[c] is not None else 0.0
-        parts.append(
-            f"(coalesce(CAST({c} AS DOUBLE), {float(m)!r}) - {fitted.means[c]!r}) / {fitted.scales[c]!r}"
-            f" AS `num__{c}`"
-        )
-    for c in CATEGORICAL_INPUTS:
-        parts.append(f"CAST(coalesce({c}, {_sql_literal(fitted.modes[c])}) AS STRING) AS `_cat_{c}`")
-    return "SELECT " + ", ".join(parts) + " FROM __THIS__"
-
-
 @dataclass
 class RiskModel:
-    """A fitted pipeline with its slot names and training statistics."""
+    """A fitted pipeline (preprocessing and forest) with its slot names."""
 
     pipeline: PipelineModel
-    fitted: prep.FittedInputs
     slots: list[str]
 
 
 def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskModel:
     """Fit preprocessing and the weighted forest on the training rows only."""
-    fitted = prep.fit_inputs(train)
     weights = prep.class_weights(train)
     weighted = train.withColumn(WEIGHT, prep.weight_column(weights))
-    indexer = StringIndexer(
-        inputCols=[f"_cat_{c}" for c in CATEGORICAL_INPUTS],
-        outputCols=[f"_idx_{c}" for c in CATEGORICAL_INPUTS],
-        handleInvalid="keep",
-        stringOrderType="alphabetAsc",
-    )
-    encoder = OneHotEncoder(
-        inputCols=[f"_idx_{c}" for c in CATEGORICAL_INPUTS],
-        outputCols=[f"_vec_{c}" for c in CATEGORICAL_INPUTS],
-        dropLast=True,
-        handleInvalid="error",
-    )
-    assembler = VectorAssembler(
-        inputCols=[f"num__{c}" for c in NUMERIC_INPUTS] + [f"_vec_{c}" for c in CATEGORICAL_INPUTS],
-        outputCol="features",
-    )
+    prepared = ml_stages.preprocessing_pipeline().fit(weighted)
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=prep.TARGET, weightCol=WEIGHT,
         numTrees=config.num_trees, maxDepth=config.max_depth, seed=config.seed,
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
         maxMemoryInMB=1024, cacheNodeIds=True,
     )
-    prepare = Pipeline(stages=[SQLTransformer(statement=preprocessing_statement(fitted)),
-                               indexer, encoder, assembler]).fit(weighted)
     # The forest makes many passes over its input, each as parallel as the
     # input's partitioning: spread the vectors over every core of the
     # cluster, by id and sorted, so bagging draws are the same on every run.
@@ -94,7 +52,7 @@ def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskMode
     parts = max(spark.sparkContext.defaultParallelism,
                 int(spark.conf.get("spark.sql.shuffle.partitions")))
     vectors = (
-        prepare.transform(weighted)
+        prepared.transform(weighted)
         .select("id", "features", F.col(prep.TARGET).cast("double").alias(prep.TARGET), WEIGHT)
         .repartition(parts, "id")
         .sortWithinPartitions("id")
@@ -105,14 +63,10 @@ def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskMode
         forest_model = forest.fit(vectors)
     finally:
         vectors.unpersist()
-    pipeline = PipelineModel(stages=list(prepare.stages) + [forest_model])
-    index_model = prepare.stages[1]
-    slots = [f"num__{c}" for c in NUMERIC_INPUTS]
-    for c, labels in zip(CATEGORICAL_INPUTS, index_model.labelsArray):
-        slots += [prep.slot_name(c, v) for v in labels]
+    slots = ml_stages.slot_names(prepared)
     if len(slots) != forest_model.numFeatures:
         raise RuntimeError("feature slot names do not match the encoded vector")
-    return RiskModel(pipeline, fitted, slots)
+    return RiskModel(PipelineModel(stages=list(prepared.stages) + [forest_model]), slots)
 
 
 def score(model: RiskModel, df: DataFrame, threshold: float = DEFAULT.threshold) -> DataFrame:

@@ -1,8 +1,8 @@
 """Model input table, exact stratified split, and the learned preprocessing.
 
-Statistics are fitted with one aggregate pass each and come back to the
-driver as a handful of numbers (medians, means, deviations, modes, category
-labels); applying them is a map-only projection. The split needs no window
+Fill values, scales and category labels are learned by the estimators of
+``ml_stages``, each with one aggregate pass; only those numbers come back to
+the driver, and applying them is a map-only projection. The split needs no window
 per label (which would run on two tasks): each class's test rows are the
 ones with the smallest seeded hash, and the cut hash is found by histogram
 passes (see ``selection``).
@@ -11,13 +11,15 @@ passes (see ``selection``).
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from precinct.config import CATEGORICAL_INPUTS, DEFAULT, MODEL_INPUTS, NUMERIC_INPUTS
+from precinct.operators import ml_stages
 from precinct.operators.selection import at_or_below, group_sizes, lexicographic_cuts
 
 TARGET = "target"
@@ -89,112 +91,15 @@ def stratified_split(inputs: DataFrame, label: str = TARGET, test_share: float =
     return inputs.withColumn("is_test", holdout_flag(inputs, label, test_share, seed))
 
 
-# Fitted preprocessing.
-
-@dataclass(frozen=True)
-class FittedInputs:
-    """Statistics learned from the training rows."""
-
-    medians: dict[str, float]
-    numeric_nulls: dict[str, int]
-    means: dict[str, float]
-    scales: dict[str, float]
-    modes: dict[str, object]
-    categorical_nulls: dict[str, int]
-    categories: dict[str, list]
-
+# Published views of the fitted statistics.
 
 def _median_exprs(col: str, approx: bool) -> Column:
     if approx:
+        # Rank error at most 1/10,000 of the count.
         return F.percentile_approx(F.col(col), 0.5, 10_000).cast("double")
     return F.median(F.col(col)).cast("double")
 
 
-def fit_inputs(train: DataFrame, approx_median: bool = False,
-               max_categories: int = DEFAULT.max_broadcast_keys) -> FittedInputs:
-    """Learn medians, means, deviations, modes and category labels from ``train``.
-
-    One aggregate gives, per numeric input, the median, the null count and
-    exact decimal sums of values and squares; the mean and population
-    deviation of the median-filled column follow from them without a second
-    pass. A second aggregate gives the mode of each categorical input; the
-    labels come from one grouping-sets count, checked against
-    ``max_categories``.
-    """
-    aggs = []
-    for c in NUMERIC_INPUTS:
-        x = F.col(c).cast("decimal(38,0)")
-        aggs += [
-            _median_exprs(c, approx_median).alias(f"m_{c}"),
-            F.count_if(F.col(c).isNull()).alias(f"k_{c}"),
-            F.count("*").alias(f"n_{c}"),
-            F.sum(x).alias(f"s_{c}"),
-            F.sum(x * x).alias(f"q_{c}"),
-        ]
-    for c in CATEGORICAL_INPUTS:
-        aggs += [F.mode(F.col(c), True).alias(f"mode_{c}"), F.count_if(F.col(c).isNull()).alias(f"k_{c}")]
-    row = train.agg(*aggs).first()
-    medians, nulls, means, scales = {}, {}, {}, {}
-    for c in NUMERIC_INPUTS:
-        m = row[f"m_{c}"]
-        k, n = row[f"k_{c}"], row[f"n_{c}"]
-        s = Fraction(int(row[f"s_{c}"] or 0))
-        q = Fraction(int(row[f"q_{c}"] or 0))
-        mf = Fraction(m) if m is not None else Fraction(0)
-        mean = (s + k * mf) / n if n else Fraction(0)
-        var = (q + k * mf * mf) / n - mean * mean if n else Fraction(0)
-        sd = math.sqrt(var) if var > 0 else 0.0
-        medians[c], nulls[c] = m, k
-        means[c], scales[c] = float(mean), (sd if sd > 0 else 1.0)
-    modes = {c: row[f"mode_{c}"] for c in CATEGORICAL_INPUTS}
-    cat_nulls = {c: row[f"k_{c}"] for c in CATEGORICAL_INPUTS}
-    filled = train.select(*[F.coalesce(F.col(c), F.lit(modes[c])).alias(c) for c in CATEGORICAL_INPUTS])
-    labels = (
-        filled.groupingSets([[c] for c in CATEGORICAL_INPUTS], *CATEGORICAL_INPUTS)
-        .agg(*[F.grouping(c).alias(f"g_{c}") for c in CATEGORICAL_INPUTS])
-        .limit(len(CATEGORICAL_INPUTS) * max_categories + 1)
-        .collect()
-    )
-    if len(labels) > len(CATEGORICAL_INPUTS) * max_categories:
-        raise ValueError("too many category labels to encode")
-    categories = {
-        c: sorted({r[c] for r in labels if r[f"g_{c}"] == 0 and r[c] is not None}, key=_label_key)
-        for c in CATEGORICAL_INPUTS
-    }
-    return FittedInputs(medians, nulls, means, scales, modes, cat_nulls, categories)
-
-
-def _label_key(v):
-    return (0, v, "") if isinstance(v, (int, float)) else (1, 0, str(v))
-
-
-def filled_numeric(fitted: FittedInputs, c: str) -> Column:
-    m = fitted.medians[c]
-    return F.coalesce(F.col(c).cast("double"), F.lit(m if m is not None else 0.0))
-
-
-def scaled_numeric(fitted: FittedInputs, c: str) -> Column:
-    return (filled_numeric(fitted, c) - F.lit(fitted.means[c])) / F.lit(fitted.scales[c])
-
-
-def filled_category(fitted: FittedInputs, c: str) -> Column:
-    return F.coalesce(F.col(c), F.lit(fitted.modes[c]))
-
-
-def slot_name(column: str, value) -> str:
-    return f"cat__{column}_{value}"
-
-
-def feature_slots(fitted: FittedInputs) -> list[str]:
-    """Names of all encoded slots, numerics first, then each category's labels."""
-    names = [f"num__{c}" for c in NUMERIC_INPUTS]
-    for c in CATEGORICAL_INPUTS:
-        names += [slot_name(c, v) for v in fitted.categories[c]]
-    return names
-
-
-# Published views of the fitted statistics.
-
 def median_fill_values(inputs: DataFrame, approx: bool = False) -> DataFrame:
     """One row per numeric input: its median fill value and the nulls it fills."""
     aggs = []
@@ -220,35 +125,33 @@ def mode_fill_values(inputs: DataFrame) -> DataFrame:
     return inputs.agg(F.array(*aggs).alias("rows")).select(F.inline("rows"))
 
 
-def standardized_inputs(inputs: DataFrame, fitted: FittedInputs | None = None) -> DataFrame:
-    """id and the seven numeric inputs, median-filled and scaled to (x - mean) / sd."""
-    fitted = fitted or fit_inputs(inputs)
-    return inputs.select("id", *[scaled_numeric(fitted, c).alias(c) for c in NUMERIC_INPUTS])
+def standardized_inputs(inputs: DataFrame, fit_rows: DataFrame | None = None) -> DataFrame:
+    """id and the seven numeric inputs, median-filled and scaled to (x - mean) / sd.
+
+    Medians, means and deviations are learned from ``fit_rows`` (default:
+    the inputs themselves).
+    """
+    stages = ml_stages.preprocessing_pipeline().getStages()[:2]
+    fitted = Pipeline(stages=stages).fit(fit_rows if fit_rows is not None else inputs)
+    return fitted.transform(inputs).select(
+        "id", *[F.col(f"num__{c}").alias(c) for c in NUMERIC_INPUTS]
+    )
 
 
-def one_hot_inputs(inputs: DataFrame, fitted: FittedInputs | None = None) -> DataFrame:
+def one_hot_inputs(inputs: DataFrame, fit_rows: DataFrame | None = None) -> DataFrame:
     """Encoded feature vectors as named non-zero entries ``(id, feature, value)``.
 
     Scaled numerics are named num__<column>; a category value seen when
     fitting sets its slot cat__<column>_<value> to 1, an unseen value sets
-    nothing.
+    nothing. The encoding is the model's own preprocessing pipeline.
     """
-    fitted = fitted or fit_inputs(inputs)
-    entries = [
-        F.struct(F.lit(f"num__{c}").alias("feature"), scaled_numeric(fitted, c).alias("value"))
-        for c in NUMERIC_INPUTS
-    ]
-    for c in CATEGORICAL_INPUTS:
-        value = filled_category(fitted, c)
-        seen = F.array(*[F.lit(v) for v in fitted.categories[c]]) if fitted.categories[c] else None
-        known = F.array_contains(seen, value) if seen is not None else F.lit(False)
-        entries.append(F.struct(
-            F.concat(F.lit(f"cat__{c}_"), value.cast("string")).alias("feature"),
-            F.when(known, F.lit(1.0)).otherwise(F.lit(0.0)).alias("value"),
-        ))
+    fitted = ml_stages.preprocessing_pipeline().fit(fit_rows if fit_rows is not None else inputs)
+    names = F.array(*[F.lit(n) for n in ml_stages.slot_names(fitted)])
+    dense = fitted.transform(inputs).select("id", vector_to_array(F.col("features")).alias("v"))
     return (
-        inputs.select("id", F.inline(F.array(*entries)))
+        dense.select("id", F.posexplode("v").alias("pos", "value"))
         .where(F.col("value") != 0)
+        .select("id", F.element_at(names, F.col("pos") + 1).alias("feature"), "value")
     )
 
 

@@ -22,7 +22,7 @@ from precinct import schemas
 from precinct.config import DEFAULT, RiskConfig
 from precinct.operators import cleaning, evaluation, features, forest, model_prep, pages, summaries
 from precinct.session import materialize
-from precinct.sources.files import read_csv_table, write_summary, write_table
+from precinct.sources.files import read_csv_table, write_summaries, write_summary, write_table
 
 OUTPUT_SCHEMA = "output string, n_rows bigint"
 
@@ -52,8 +52,7 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 
 
 def _write_summaries(frames: dict[str, DataFrame], root: str) -> None:
-    for name, df in frames.items():
-        write_summary(df, f"{root}/{name}", summaries.SUMMARY_ORDER[name])
+    write_summaries(frames, root, summaries.SUMMARY_ORDER)
 
 
 # Stage 1: clean and summarise.
@@ -104,14 +103,20 @@ def risk_model_run(spark: SparkSession, features_path: str, out: str, config: Ri
     scored = forest.score(model, split.where(F.col("is_test")), config.threshold)
     write_table(forest.prediction_table(scored), f"{out}/predictions")
     predictions = read_committed(spark, f"{out}/predictions", schemas.PREDICTIONS)
-    metrics = evaluation.rounded_metrics(evaluation.binary_metrics(predictions, config.threshold))
+    write_model_outputs(spark, model, predictions, out, config.threshold)
+    return predictions
+
+
+def write_model_outputs(spark: SparkSession, model: forest.RiskModel, predictions: DataFrame,
+                        out: str, threshold: float = DEFAULT.threshold) -> None:
+    """Write metrics (4 decimals), confusion matrix, per-class report and importances."""
+    metrics = evaluation.rounded_metrics(evaluation.binary_metrics(predictions, threshold))
     write_summary(metrics, f"{out}/metrics")
-    write_summary(evaluation.confusion_matrix(predictions, config.threshold), f"{out}/confusion_matrix",
+    write_summary(evaluation.confusion_matrix(predictions, threshold), f"{out}/confusion_matrix",
                   [("actual", False), ("predicted", False)])
-    write_summary(evaluation.classification_report(predictions, config.threshold), f"{out}/classification_report")
+    write_summary(evaluation.classification_report(predictions, threshold), f"{out}/classification_report")
     write_summary(forest.feature_importance(model, spark), f"{out}/feature_importance",
                   [("importance", True), ("feature", False)])
-    return predictions
 
 
 # Stage 4: dashboard export.

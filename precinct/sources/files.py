@@ -104,3 +104,10 @@ def write_summary(df: DataFrame, path: str, order: Sequence[tuple[str, bool]] =
     if cols:
         one = one.sortWithinPartitions(*cols)
     one.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def write_summaries(tables: dict[str, DataFrame], folder: str,
+                    orders: dict[str, Sequence[tuple[str, bool]]] | None = None) -> None:
+    """Write each named summary as ``folder/<name>``, one sorted CSV file with a header."""
+    for name, df in tables.items():
+        write_summary(df, f"{folder.rstrip('/')}/{name}", (orders or {}).get(name, ()))

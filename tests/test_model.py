@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from precinct.operators import cleaning, features, model_prep
+from precinct.operators import cleaning, features, forest, model_prep
 from precinct.plans import jobs
 from precinct.sources.files import read_table, write_table
 
@@ -68,8 +68,11 @@ def test_preprocessing_is_fitted_on_training_rows_only(spark, model_run):
     _, feats, _ = model_run
     split = model_prep.stratified_split(model_prep.model_inputs(feats))
     train = split.where(~F.col("is_test"))
-    fitted = model_prep.fit_inputs(train)
-    med = {r.feature: r.median for r in model_prep.median_fill_values(train).collect()}
-    assert fitted.medians == med
+    model = forest.train_risk_model(train)
+    medians = {r.feature: r.median for r in model_prep.median_fill_values(train).collect()}
+    learned = model.pipeline.stages[0]
+    assert [float(v) for v in learned.getOrDefault(learned.values)] == [
+        medians[c] for c in learned.getInputCols()]
     modes = {r.feature: r.mode for r in model_prep.mode_fill_values(train).collect()}
-    assert {c: str(v) for c, v in fitted.modes.items()} == modes
+    learned = model.pipeline.stages[2]
+    assert learned.getOrDefault(learned.values) == [modes[c] for c in learned.getInputCols()]

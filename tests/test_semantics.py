@@ -170,11 +170,11 @@ def test_fill_values_and_scaling(spark):
     assert math.isclose(scaled[1].crime_hour, -1.5)
     four = model_prep.standardized_inputs(df.where("id <= 4"))
     assert math.isclose(four.where("id = 1").first().crime_hour, -1.5 / 1.118033988749895)
-    fitted = model_prep.fit_inputs(df.where("id <= 3"))
-    enc = model_prep.one_hot_inputs(df, fitted)
-    slots = {(r.id, r.feature) for r in enc.where(F.col("feature").startswith("cat__time")).collect()}
-    assert (3, "cat__time_bucket_c") in slots
-    assert not any(i == 4 and f == "cat__time_bucket_zz" for i, f in slots)
+    enc = model_prep.one_hot_inputs(df, fit_rows=df.where("id <= 3"))
+    slots = {(r.id, r.feature) for r in enc.where(F.col("feature").startswith("cat__")).collect()}
+    assert (3, "cat__time_bucket_c") in slots and (5, "cat__time_bucket_a") in slots
+    # Area 7 was not seen when fitting: it sets no slot.
+    assert not any(i == 5 and f.startswith("cat__community_area") for i, f in slots)
 
 
 def test_approx_median_within_rank_error(spark):
