@@ -43,12 +43,17 @@ def csv_records(body: Column) -> Column:
 
 
 def csv_fields(record: Column) -> Column:
-    """Array of a record's fields, unquoted, inner doubled quotes undone."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.when(
+    """Array of a record's fields, unquoted, inner doubled quotes undone.
+
+    A record without any quote (most of them) is split on commas directly;
+    only quoted records go through the field pattern.
+    """
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
+    unquoted = F.transform(quoted, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"'),
     ).otherwise(f))
+    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(unquoted)
 
 
 def header_names(body: Column) -> Column:

@@ -208,7 +208,10 @@ def upsert_incidents_from_pages(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def api_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.capped_extract(cleaning.source_extract(_latest(spark, tables_dir)))
+    # The cut takes a few passes; checkpoint the filtered latest versions so
+    # that the pages are parsed once.
+    kept = materialize(cleaning.source_extract(_latest(spark, tables_dir)))
+    return cleaning.capped_extract(kept)
 
 
 def refreshed_incident_features(spark: SparkSession, tables_dir: str) -> DataFrame:
