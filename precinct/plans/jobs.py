@@ -51,8 +51,18 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(rows, OUTPUT_SCHEMA)
 
 
-def _write_summaries(frames: dict[str, DataFrame], root: str) -> None:
+def _written_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
+    """Row count of a committed output (Parquet counts come from file metadata)."""
+    if fmt == "csv":
+        return spark.read.options(header=True).csv(path).count()
+    return spark.read.parquet(path).count()
+
+
+def _write_summaries(frames: dict[str, DataFrame], root: str) -> list[tuple[str, int]]:
+    """Write each summary as one sorted CSV file; return the row counts written."""
     write_summaries(frames, root, summaries.SUMMARY_ORDER)
+    spark = next(iter(frames.values())).sparkSession
+    return [(name, _written_rows(spark, f"{root}/{name}", "csv")) for name in frames]
 
 
 # Stage 1: clean and summarise.
@@ -63,14 +73,10 @@ def clean_and_summarize(spark: SparkSession, raw: DataFrame, out: str) -> DataFr
     Fails at once when the raw table has no date column. Each summary is one
     sorted CSV file with a header, computed from the stored cleaned table.
     """
-    cleaned = cleaning.clean_incidents(raw)
-    write_table(cleaned, f"{out}/cleaned", partition_by="crime_year")
+    write_table(cleaning.clean_incidents(raw), f"{out}/cleaned", partition_by="crime_year")
     stored = read_committed(spark, f"{out}/cleaned", schemas.CLEANED)
     frames = {name: fn(stored) for name, fn in summaries.CLEANED_SUMMARIES.items()}
-    _write_summaries(frames, out)
-    rows = [("cleaned", stored.count())]
-    rows += [(n, spark.read.options(header=True).csv(f"{out}/{n}").count()) for n in frames]
-    return _counts(spark, rows)
+    return _counts(spark, [("cleaned", stored.count())] + _write_summaries(frames, out))
 
 
 # Stage 2: features.
@@ -81,10 +87,7 @@ def build_features(spark: SparkSession, cleaned_path: str, out: str, config: Ris
     write_table(features.incident_features(cleaned, config), f"{out}/features")
     stored = read_committed(spark, f"{out}/features", schemas.FEATURES)
     frames = {name: fn(stored) for name, fn in summaries.RISK_SUMMARIES.items()}
-    _write_summaries(frames, out)
-    rows = [("features", stored.count())]
-    rows += [(n, spark.read.options(header=True).csv(f"{out}/{n}").count()) for n in frames]
-    return _counts(spark, rows)
+    return _counts(spark, [("features", stored.count())] + _write_summaries(frames, out))
 
 
 # Stage 3: model.
@@ -130,16 +133,12 @@ def dashboard_export(spark: SparkSession, features_path: str, predictions_path:
         raise RuntimeError("predictions are not written yet; run the model job first")
     feats = read_committed(spark, features_path, schemas.FEATURES)
     preds = read_committed(spark, predictions_path, schemas.PREDICTIONS)
-    write_table(feats, f"{out}/features", fmt="csv")
-    write_table(preds, f"{out}/predictions", fmt="csv")
+    rows = []
+    for name, df in (("features", feats), ("predictions", preds)):
+        write_table(df, f"{out}/{name}", fmt="csv")
+        rows.append((name, read_committed(spark, f"{out}/{name}", df.schema, "csv").count()))
     frames = {name: fn(feats) for name, fn in summaries.DASHBOARD_SUMMARIES.items()}
-    _write_summaries(frames, out)
-    rows = [
-        ("features", read_committed(spark, f"{out}/features", schemas.FEATURES, "csv").count()),
-        ("predictions", read_committed(spark, f"{out}/predictions", schemas.PREDICTIONS, "csv").count()),
-    ]
-    rows += [(n, spark.read.options(header=True).csv(f"{out}/{n}").count()) for n in frames]
-    return _counts(spark, rows)
+    return _counts(spark, rows + _write_summaries(frames, out))
 
 
 # The full refresh, resumable.
