@@ -24,6 +24,8 @@ from precinct.operators import model_prep as prep
 from precinct.operators.evaluation import predicted
 
 WEIGHT = "weight"
+IMPORTANCE_SCHEMA = StructType([StructField("feature", StringType()), StructField("importance", DoubleType())])
+IMPORTANCE_ORDER = [("importance", True), ("feature", False)]
 
 
 @dataclass
@@ -95,9 +97,8 @@ def feature_importance(model: RiskModel, spark: SparkSession) -> DataFrame:
     driver from the fitted forest.
     """
     values = model.pipeline.stages[-1].featureImportances.toArray().tolist()
-    schema = StructType([StructField("feature", StringType()), StructField("importance", DoubleType())])
     rows = list(zip(model.slots, [float(v) for v in values]))
-    return spark.createDataFrame(rows, schema).orderBy(F.col("importance").desc(), F.col("feature"))
+    return spark.createDataFrame(rows, IMPORTANCE_SCHEMA).orderBy(F.col("importance").desc(), F.col("feature"))
 
 
 def split_inputs(features: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:

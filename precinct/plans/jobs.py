@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from precinct import schemas
 from precinct.config import DEFAULT, RiskConfig
@@ -119,7 +120,7 @@ def write_model_outputs(spark: SparkSession, model: forest.RiskModel, prediction
                   [("actual", False), ("predicted", False)])
     write_summary(evaluation.classification_report(predictions, threshold), f"{out}/classification_report")
     write_summary(forest.feature_importance(model, spark), f"{out}/feature_importance",
-                  [("importance", True), ("feature", False)])
+                  forest.IMPORTANCE_ORDER)
 
 
 # Stage 4: dashboard export.
@@ -219,6 +220,36 @@ def ingest_pages(spark: SparkSession, raw_pages: DataFrame, out: str) -> DataFra
     return read_committed(spark, f"{out}/rows", schemas.PAGE_ROWS)
 
 
+MERGED = StructType(schemas.RAW.fields + [StructField("origin", StringType())])
+
+
+def refresh_from_pages(spark: SparkSession, extract: DataFrame, raw_pages: DataFrame, out: str) -> dict:
+    """Merge newly fetched page versions into the incident table and rebuild what depends on it.
+
+    Writes, under ``out``: the merged incident table (updated and inserted
+    by id; rerunning with the same pages gives the same table), the cleaned
+    and feature tables (every row's risk score changes when its district or
+    area gained or lost rows), and the district summary. Returns the stored
+    tables by name.
+    """
+    latest = pages.latest_incident_versions(pages.api_page_ingest(raw_pages))
+    write_table(pages.upsert_incidents(extract, latest), f"{out}/incidents")
+    merged = read_committed(spark, f"{out}/incidents", MERGED)
+    write_table(cleaning.clean_incidents(merged.drop("origin")), f"{out}/cleaned")
+    cleaned = read_committed(spark, f"{out}/cleaned", schemas.CLEANED)
+    write_table(features.incident_features(cleaned), f"{out}/features")
+    district = summaries.crime_by_district(cleaned)
+    order = summaries.SUMMARY_ORDER["crime_by_district"]
+    write_summary(district, f"{out}/crime_by_district", order)
+    back = read_committed(spark, f"{out}/crime_by_district", StructType(district.schema.fields), "csv")
+    return {
+        "incidents": merged,
+        "cleaned": cleaned,
+        "features": read_committed(spark, f"{out}/features", schemas.FEATURES),
+        "crime_by_district": summaries.order_summary(back, order),
+    }
+
+
 def run_key(*parts: str) -> str:
     """A stable folder name for a run over the given inputs with this code."""
     h = hashlib.sha1()

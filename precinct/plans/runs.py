@@ -11,15 +11,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from precinct import schemas
 from precinct.operators import cleaning, evaluation, features, forest, model_prep, pages, summaries
 from precinct.plans import jobs
 from precinct.session import fresh_dir, materialize, shared_root
-from precinct.sources.files import read_table, write_table
+from precinct.sources.files import read_table, write_summary, write_table
 from precinct.streaming import pages as stream_pages
 from precinct.streaming import summaries as stream_summaries
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a detail table under a fresh folder of the shared root; return the stored table."""
+    out = fresh_dir(spark, name)
+    write_table(df, out)
+    return jobs.read_committed(spark, out, StructType(df.schema.fields))
+
+
+def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a summary as one sorted CSV file with a header; return it, read back and sorted."""
+    out = fresh_dir(spark, name)
+    write_summary(df, out, summaries.SUMMARY_ORDER[name])
+    back = jobs.read_committed(spark, out, StructType(df.schema.fields), "csv")
+    return summaries.order_summary(back, summaries.SUMMARY_ORDER[name])
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incidents")
 
@@ -39,11 +56,11 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaning.
 
 def clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cleaned(spark, tables_dir)
+    return _stored(spark, "clean_incidents", _cleaned(spark, tables_dir))
 
 
 def rejected_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.rejected_incidents(_raw(spark, tables_dir))
+    return _stored(spark, "rejected_incidents", cleaning.rejected_incidents(_raw(spark, tables_dir)))
 
 
 def parse_incident_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,63 +80,64 @@ def severity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.source_extract(_raw(spark, tables_dir))
+    return _stored(spark, "source_extract", cleaning.source_extract(_raw(spark, tables_dir)))
 
 
 def capped_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.capped_extract(cleaning.source_extract(_raw(spark, tables_dir)))
+    capped = cleaning.capped_extract(cleaning.source_extract(_raw(spark, tables_dir)))
+    return _stored(spark, "capped_extract", capped)
 
 
 # Summaries of the cleaned table.
 
 def crime_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.crime_by_type(_cleaned(spark, tables_dir))
+    return _published(spark, "crime_by_type", summaries.crime_by_type(_cleaned(spark, tables_dir)))
 
 
 def crime_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.crime_by_hour(_cleaned(spark, tables_dir))
+    return _published(spark, "crime_by_hour", summaries.crime_by_hour(_cleaned(spark, tables_dir)))
 
 
 def crime_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.crime_by_district(_cleaned(spark, tables_dir))
+    return _published(spark, "crime_by_district", summaries.crime_by_district(_cleaned(spark, tables_dir)))
 
 
 def crime_by_time_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.crime_by_time_bucket(_cleaned(spark, tables_dir))
+    return _published(spark, "crime_by_time_bucket", summaries.crime_by_time_bucket(_cleaned(spark, tables_dir)))
 
 
 def crime_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.crime_hotspots(_cleaned(spark, tables_dir))
+    return _published(spark, "crime_hotspots", summaries.crime_hotspots(_cleaned(spark, tables_dir)))
 
 
 # Features and their summaries.
 
 def incident_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(spark, tables_dir)
+    return _stored(spark, "incident_features", _features(spark, tables_dir))
 
 
 def risk_summary_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.risk_summary_by_district(_features(spark, tables_dir))
+    return _published(spark, "risk_summary_by_district", summaries.risk_summary_by_district(_features(spark, tables_dir)))
 
 
 def risk_summary_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.risk_summary_by_hour(_features(spark, tables_dir))
+    return _published(spark, "risk_summary_by_hour", summaries.risk_summary_by_hour(_features(spark, tables_dir)))
 
 
 def risk_summary_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.risk_summary_by_type(_features(spark, tables_dir))
+    return _published(spark, "risk_summary_by_type", summaries.risk_summary_by_type(_features(spark, tables_dir)))
 
 
 def dashboard_district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.dashboard_district_summary(_features(spark, tables_dir))
+    return _published(spark, "dashboard_district_summary", summaries.dashboard_district_summary(_features(spark, tables_dir)))
 
 
 def dashboard_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.dashboard_hour_summary(_features(spark, tables_dir))
+    return _published(spark, "dashboard_hour_summary", summaries.dashboard_hour_summary(_features(spark, tables_dir)))
 
 
 def dashboard_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.dashboard_type_summary(_features(spark, tables_dir))
+    return _published(spark, "dashboard_type_summary", summaries.dashboard_type_summary(_features(spark, tables_dir)))
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +172,9 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return evaluation.binary_metrics(_scores(spark, tables_dir))
+    metrics = evaluation.binary_metrics(_scores(spark, tables_dir))
+    write_summary(evaluation.rounded_metrics(metrics), fresh_dir(spark, "binary_metrics"))
+    return metrics
 
 
 def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,11 +212,11 @@ def page_header_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.api_page_ingest(_pages(spark, tables_dir))
+    return jobs.ingest_pages(spark, _pages(spark, tables_dir), fresh_dir(spark, "api_page_ingest"))
 
 
 def malformed_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pages.malformed_page_lines(_pages(spark, tables_dir))
+    return _stored(spark, "malformed_page_lines", pages.malformed_page_lines(_pages(spark, tables_dir)))
 
 
 def latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,24 +224,26 @@ def latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_incidents_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _merged(spark, tables_dir)
+    return _stored(spark, "upsert_incidents_from_pages", _merged(spark, tables_dir))
 
 
 def api_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The cut takes a few passes; checkpoint the filtered latest versions so
     # that the pages are parsed once.
     kept = materialize(cleaning.source_extract(_latest(spark, tables_dir)))
-    return cleaning.capped_extract(kept)
+    return _stored(spark, "api_extract", cleaning.capped_extract(kept))
 
 
 def refreshed_incident_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = _merged(spark, tables_dir).drop("origin")
-    return features.incident_features(cleaning.clean_incidents(merged))
+    out = fresh_dir(spark, "refreshed_incident_features")
+    stored = jobs.refresh_from_pages(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out)
+    return stored["features"]
 
 
 def refreshed_district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = _merged(spark, tables_dir).drop("origin")
-    return summaries.crime_by_district(cleaning.clean_incidents(merged))
+    out = fresh_dir(spark, "refreshed_district_summary")
+    stored = jobs.refresh_from_pages(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out)
+    return stored["crime_by_district"]
 
 
 # Model inputs, split and preprocessing.
@@ -268,7 +290,10 @@ def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = model_prep.stratified_split(_inputs(spark, tables_dir))
     model = forest.train_risk_model(split.where(~F.col("is_test")))
-    return forest.feature_importance(model, spark)
+    out = fresh_dir(spark, "feature_importance")
+    write_summary(forest.feature_importance(model, spark), out, forest.IMPORTANCE_ORDER)
+    back = jobs.read_committed(spark, out, forest.IMPORTANCE_SCHEMA, "csv")
+    return summaries.order_summary(back, forest.IMPORTANCE_ORDER)
 
 
 # Whole jobs: they write under a fresh folder in the shared root.
