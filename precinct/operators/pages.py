@@ -170,9 +170,11 @@ def malformed_records(classified: DataFrame) -> DataFrame:
     )
 
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """Pages that add no rows, with their outcome as the reason."""
-    return page_header_validation(pages).where(F.col("outcome") != "ok")
+def rejected_pages(classified: DataFrame) -> DataFrame:
+    """Quarantine rows of classified pages: pages that add no rows, with their outcome as reason."""
+    return classified.where(F.col("outcome") != "ok").select(
+        "page_id", "status", F.col("outcome").alias("reason")
+    )
 
 
 def latest_incident_versions(rows: DataFrame) -> DataFrame:

@@ -212,10 +212,7 @@ def ingest_pages(spark: SparkSession, raw_pages: DataFrame, out: str) -> DataFra
     """
     classified = materialize(pages.classify_pages(raw_pages))
     write_table(pages.parsed_page_rows(classified), f"{out}/rows")
-    write_table(
-        classified.where(F.col("outcome") != "ok").select("page_id", "status", F.col("outcome").alias("reason")),
-        f"{out}/rejected_pages",
-    )
+    write_table(pages.rejected_pages(classified), f"{out}/rejected_pages")
     write_table(pages.malformed_records(classified), f"{out}/malformed_records")
     return read_committed(spark, f"{out}/rows", schemas.PAGE_ROWS)
 

@@ -54,11 +54,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     classified = pages.classify_pages(batch, known_keys=known).persist()
     try:
         _write(pages.parsed_page_rows(classified), f"{out}/rows", batch_id)
-        _write(
-            classified.where(F.col("outcome") != "ok").select(
-                "page_id", "status", F.col("outcome").alias("reason")),
-            f"{out}/rejected_pages", batch_id,
-        )
+        _write(pages.rejected_pages(classified), f"{out}/rejected_pages", batch_id)
         _write(pages.malformed_records(classified), f"{out}/malformed_records", batch_id)
         _write(
             classified.where(F.col("body").isNotNull()).select(

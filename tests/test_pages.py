@@ -74,6 +74,7 @@ HEADER = ",".join(RAW_COLUMNS)
 
 
 def test_quoting_line_endings_and_outcomes(spark):
+    # Invented page bodies for the test, including a cut-short record.
     body = (
         HEADER + "\r\n"
         + '7,2024-01-01T10:00:00.000,THEFT,"says ""hi"", then\nleaves",CAFÉ,true,false,0411,004,1,25,2024,NaN,-87.6\r\n'
@@ -140,3 +141,22 @@ def test_latest_version_and_upsert(spark):
     assert got == {1: ("BATTERY", "page"), 2: ("ASSAULT", "page"), 3: ("THEFT", "extract")}
     again = P.upsert_incidents(merged.drop("origin"), P.latest_incident_versions(full))
     assert {r.id: r.primary_type for r in again.collect()} == {k: v[0] for k, v in got.items()}
+
+
+def test_ingest_job_quarantines_pages_and_records(spark, tables_root):
+    import tempfile
+
+    from precinct.plans import jobs
+
+    raw_pages = read_table(spark, os.path.join(tables_root, "odd"), "incident_pages")
+    out = tempfile.mkdtemp(prefix="precinct-ingest-")
+    n_rows = jobs.ingest_pages(spark, raw_pages, out).count()
+    assert n_rows == P.api_page_ingest(raw_pages).count()
+    rejected = {r.page_id: r.reason for r in spark.read.parquet(f"{out}/rejected_pages").collect()}
+    validation = {r.page_id: r.outcome for r in P.page_header_validation(raw_pages).collect()
+                  if r.outcome != "ok"}
+    assert rejected == validation
+    malformed = spark.read.parquet(f"{out}/malformed_records")
+    assert malformed.count() == P.malformed_page_lines(raw_pages).count()
+    # Running the job again replaces its outputs: nothing is repeated.
+    assert jobs.ingest_pages(spark, raw_pages, out).count() == n_rows

@@ -96,6 +96,7 @@ def test_exact_mean_rounds_half_away_from_zero(spark):
 
 
 def _expanded(spark, tn, fp, fn, tp):
+    # Invented scores: one row per cell member, probability 0.1 or 0.9.
     rows = [(0, 0.1)] * tn + [(0, 0.9)] * fp + [(1, 0.1)] * fn + [(1, 0.9)] * tp
     return spark.createDataFrame(
         [(i, a, p) for i, (a, p) in enumerate(rows)], schemas.RISK_SCORES
