@@ -286,7 +286,7 @@ def district_area_mismatch(cleaned: DataFrame, max_areas: int = DEFAULT.max_broa
         .groupBy(F.col("community_area").alias("_area"))
         .agg(F.mode(F.col("district"), True).alias("usual_district"))
     )
-    usual = broadcast_if_small(usual, max_areas)
+    usual, _ = broadcast_if_small(usual, max_areas)
     return (
         cleaned.join(usual, cleaned["community_area"] == usual["_area"], "inner")
         .where(F.col("district").isNotNull() & F.col("usual_district").isNotNull()

@@ -3,10 +3,11 @@
 The two frequency features attach a whole-table count per district and per
 community area to every row. Both counts come from one grouping-sets
 aggregate over the two key columns (a single scan with map-side partial
-aggregation). The count tables have one row per key value; once their size
-is checked against ``max_broadcast_keys`` they are broadcast, so the large
-side is never shuffled. Beyond that bound the join falls back to a shuffle
-join, which adaptive execution splits when a key is skewed.
+aggregation), checkpointed once in the shared folder so that no row passes
+through the driver. The count tables have one row per key value; once
+their size is checked against ``max_broadcast_keys`` they are broadcast, so
+the large side is never shuffled. Beyond that bound the join falls back to
+a shuffle join, which adaptive execution splits when a key is skewed.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from precinct import schemas
 from precinct.config import DEFAULT, RiskConfig
 from precinct.functions import high_risk_time, high_severity_target, is_weekend
 from precinct.operators.cleaning import CLEANED_INCIDENTS_SQL
+from precinct.session import materialize
 
 FREQUENCY_KEYS: Mapping[str, str] = {
     "district": "district_crime_count",
@@ -37,19 +38,6 @@ def _grouped_counts(df: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     )
 
 
-def frequency_tables(
-    df: DataFrame, keys: Mapping[str, str] = FREQUENCY_KEYS
-) -> dict[str, DataFrame]:
-    """Lazy count tables ``(key, count_name)`` per non-null key value, from one scan."""
-    counts = _grouped_counts(df, keys)
-    return {
-        c: counts.where((F.col(f"_g_{c}") == 0) & F.col(c).isNotNull()).select(
-            c, F.col("_n").alias(name)
-        )
-        for c, name in keys.items()
-    }
-
-
 def add_frequencies(
     df: DataFrame,
     keys: Mapping[str, str] = FREQUENCY_KEYS,
@@ -58,26 +46,19 @@ def add_frequencies(
     """Attach, to every row, the number of rows sharing each key; 0 for a null key.
 
     A null key matches nothing (plain equi-join), so its count is 0, not the
-    size of the null group. The row count is preserved.
+    size of the null group. The row count is preserved. Both count tables
+    come from one checkpointed grouping-sets aggregate; each is broadcast
+    when it has at most ``max_broadcast_keys`` rows.
     """
-    cols = list(keys)
-    # One pass computes every count table; fetching at most one row more than
-    # the bound per key is the size check for broadcasting.
-    limit = len(cols) * (max_broadcast_keys + 1)
-    probe = _grouped_counts(df, keys).limit(limit + 1).collect()
-    small = len(probe) <= limit
-    tables = None if small else frequency_tables(df, keys)
+    counts = materialize(_grouped_counts(df, keys))
     out = df
     for c, name in keys.items():
         key = f"_k_{c}"
-        rows = [(r[c], r["_n"]) for r in probe if r[f"_g_{c}"] == 0 and r[c] is not None]
-        if small and len(rows) <= max_broadcast_keys:
-            schema = StructType([StructField(key, df.schema[c].dataType), StructField(name, LongType())])
-            table = F.broadcast(df.sparkSession.createDataFrame(rows, schema))
-        else:
-            if tables is None:
-                tables = frequency_tables(df, keys)
-            table = tables[c].withColumnRenamed(c, key)
+        table = counts.where((F.col(f"_g_{c}") == 0) & F.col(c).isNotNull()).select(
+            F.col(c).alias(key), F.col("_n").alias(name)
+        )
+        if table.count() <= max_broadcast_keys:
+            table = F.broadcast(table)
         out = out.join(table, out[c] == table[key], "left").drop(key)
         out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
     return out

@@ -1,10 +1,10 @@
 """Size-checked broadcast of small lookup tables.
 
-A lookup (one row per key) is broadcast only after its size is known to be
-within a bound: at most ``max_rows + 1`` rows are fetched, and a table that
-fits is rebuilt as a local relation and hinted for broadcast. Past the bound
-the caller keeps the lazy table and joins with a shuffle, which adaptive
-execution splits on skewed keys.
+A lookup (one row per key) is first written once as a reliable checkpoint
+in the shared folder, so its rows never pass through the driver and later
+reads do not recompute it. Its row count is then known exactly; a table
+within the bound is hinted for broadcast, a larger one is joined with a
+shuffle, which adaptive execution splits on skewed keys.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from precinct.session import materialize
 
-def broadcast_if_small(table: DataFrame, max_rows: int) -> DataFrame:
-    """``table`` as a broadcast local relation when it has at most ``max_rows`` rows, else as is."""
-    rows = table.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+
+def broadcast_if_small(table: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """``(table, broadcast)``: the checkpointed table, hinted for broadcast if it has at most ``max_rows`` rows."""
+    stored = materialize(table)
+    if stored.count() <= max_rows:
+        return F.broadcast(stored), True
+    return stored, False
