@@ -241,15 +241,19 @@ SELECT min(predicted_probability) AS min_probability, max(predicted_probability)
 FROM risk_scores
 """
 
+def _sweep_row_sql(k: int) -> str:
+    t = f"CAST({k} AS DOUBLE) / 20"
+    return f"""
+SELECT {t} AS threshold,
+       count(*) FILTER (WHERE actual_target = 1 AND predicted_probability > {t}) AS tp,
+       count(*) FILTER (WHERE actual_target = 0 AND predicted_probability > {t}) AS fp,
+       count(*) FILTER (WHERE actual_target = 1 AND NOT predicted_probability > {t}) AS fn,
+       count(*) FILTER (WHERE actual_target = 0 AND NOT predicted_probability > {t}) AS tn
+FROM {_DISTINCT_SCORES}"""
+
+
 THRESHOLD_SWEEP_SQL = f"""
-WITH t AS (SELECT CAST(k AS DOUBLE) / 20 AS threshold FROM range(21) r(k)),
-c AS (
-  SELECT t.threshold,
-         count(s.id) FILTER (WHERE s.actual_target = 1 AND s.predicted_probability > t.threshold) AS tp,
-         count(s.id) FILTER (WHERE s.actual_target = 0 AND s.predicted_probability > t.threshold) AS fp,
-         count(s.id) FILTER (WHERE s.actual_target = 1 AND NOT s.predicted_probability > t.threshold) AS fn,
-         count(s.id) FILTER (WHERE s.actual_target = 0 AND NOT s.predicted_probability > t.threshold) AS tn
-  FROM t, {_DISTINCT_SCORES} s GROUP BY t.threshold),
+WITH c AS ({" UNION ALL ".join(_sweep_row_sql(k) for k in range(21))}),
 m AS (
   SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS p,
             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r

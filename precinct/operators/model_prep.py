@@ -203,9 +203,9 @@ MODEL_INPUTS_SQL = _model_inputs_sql()
 STRATIFIED_SPLIT_SQL = f"""
 WITH inputs AS ({MODEL_INPUTS_SQL}),
 c AS (SELECT target, count(*) AS n FROM inputs GROUP BY target),
-t AS (SELECT CAST(ceil(sum(n) * 0.2) AS BIGINT) AS total, sum(n) AS n_all FROM c),
-q AS (SELECT c.target, (t.total * c.n) // t.n_all AS base, (t.total * c.n) % t.n_all AS rem,
-             t.total, t.n_all FROM c, t),
+t AS (SELECT target, n, sum(n) OVER () AS n_all,
+             CAST(ceil(sum(n) OVER () * 0.2) AS BIGINT) AS total FROM c),
+q AS (SELECT target, (total * n) // n_all AS base, (total * n) % n_all AS rem, total FROM t),
 r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, target) AS rk,
              total - sum(base) OVER () AS missing FROM q),
 quota AS (SELECT target, base + CASE WHEN rk <= missing THEN 1 ELSE 0 END AS k FROM r),
@@ -231,38 +231,34 @@ MODE_FILL_VALUES_SQL = "\nUNION ALL\n".join(
 )
 
 
-def _scaled_sql(c: str) -> str:
-    return (
-        f"(coalesce(CAST({c} AS DOUBLE), (SELECT median({c}) FROM inputs)) - s.mean_{c}) "
-        f"/ CASE WHEN s.sd_{c} = 0 THEN 1 ELSE s.sd_{c} END"
-    )
+def _filled_sql(c: str) -> str:
+    return f"coalesce(CAST({c} AS DOUBLE), (SELECT median({c}) FROM inputs))"
 
 
-_FILLED_STATS = ", ".join(
-    f"avg(coalesce(CAST({c} AS DOUBLE), (SELECT median({c}) FROM inputs))) AS mean_{c}, "
-    f"stddev_pop(coalesce(CAST({c} AS DOUBLE), (SELECT median({c}) FROM inputs))) AS sd_{c}"
-    for c in NUMERIC_INPUTS
-)
+def _scaled_sql(c: str) -> str:
+    f = _filled_sql(c)
+    sd = f"stddev_pop({f}) OVER ()"
+    return f"({f} - avg({f}) OVER ()) / CASE WHEN {sd} = 0 THEN 1 ELSE {sd} END"
+
 
 STANDARDIZED_INPUTS_SQL = f"""
-WITH inputs AS ({MODEL_INPUTS_SQL}),
-s AS (SELECT {_FILLED_STATS} FROM inputs)
+WITH inputs AS ({MODEL_INPUTS_SQL})
 SELECT id, {", ".join(f"{_scaled_sql(c)} AS {c}" for c in NUMERIC_INPUTS)}
-FROM inputs, s
+FROM inputs
 """
 
-_MODES = ", ".join(
-    f"(SELECT {c} FROM inputs WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS mode_{c}"
-    for c in CATEGORICAL_INPUTS
-)
+
+def _mode_sql(c: str) -> str:
+    return (f"(SELECT {c} FROM inputs WHERE {c} IS NOT NULL GROUP BY {c} "
+            f"ORDER BY count(*) DESC, {c} LIMIT 1)")
+
 
 ONE_HOT_INPUTS_SQL = f"""
 WITH inputs AS ({MODEL_INPUTS_SQL}),
-s AS (SELECT {_FILLED_STATS} FROM inputs),
-m AS (SELECT {_MODES}),
+scaled AS (SELECT id, {", ".join(f"{_scaled_sql(c)} AS {c}" for c in NUMERIC_INPUTS)} FROM inputs),
 entries AS (
-{" UNION ALL ".join(f"SELECT id, 'num__{c}' AS feature, {_scaled_sql(c)} AS value FROM inputs, s" for c in NUMERIC_INPUTS)}
-UNION ALL {" UNION ALL ".join(f"SELECT id, 'cat__{c}_' || CAST(coalesce({c}, m.mode_{c}) AS VARCHAR), 1.0 FROM inputs, m" for c in CATEGORICAL_INPUTS)})
+{" UNION ALL ".join(f"SELECT id, 'num__{c}' AS feature, {c} AS value FROM scaled" for c in NUMERIC_INPUTS)}
+UNION ALL {" UNION ALL ".join(f"SELECT id, 'cat__{c}_' || CAST(coalesce({c}, {_mode_sql(c)}) AS VARCHAR), 1.0 FROM inputs" for c in CATEGORICAL_INPUTS)})
 SELECT id, feature, CAST(value AS DOUBLE) AS value FROM entries WHERE value <> 0
 """
 
