@@ -1,8 +1,8 @@
 """Turning raw API pages (HTTP responses holding CSV) into typed incident rows.
 
 A page is validated from its status and header line, retries (a later page
-with the same request offset and body) are recognised with one window over
-the pages, and each accepted body is split into RFC 4180 records and fields
+with the same request offset and body) are recognised with one grouped
+minimum over (offset, body digest) joined back, and each accepted body is split into RFC 4180 records and fields
 with JVM regular expressions: no Python runs per page or per row. Records
 are exploded map-side, so parsing scales with the number of pages and never
 shuffles incident rows; only the latest-version step groups rows by id,
@@ -14,7 +14,7 @@ The record pattern uses possessive quantifiers, so a long quoted field
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from precinct import schemas
@@ -73,29 +73,21 @@ def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None) -> Dat
     'missing_columns' (the header lacks a raw column), else 'retry' (a page
     with a smaller page_id has the same request offset and body), else 'ok'.
     ``known_keys`` (request_offset, body_hash, page_id) lists pages seen
-    before, for a stream; retries among ``pages`` themselves are found with
-    one window partitioned by request offset and body digest (SHA-256).
+    before, for a stream. Bodies are compared by SHA-256 digest.
     """
     usable = (F.col("status") == 200) & F.col("body").isNotNull()
     header = F.when(usable, header_names(F.col("body")))
     required = F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    # The window sorts on a fixed-width digest of the body, not the body itself.
-    first_here = F.min("page_id").over(Window.partitionBy("request_offset", "body_hash"))
-    staged = (
-        pages.withColumn("header", header)
-        .withColumn("body_hash", body_hash(F.col("body")))
-        .withColumn("_first_page", first_here)
-    )
+    hashed = pages.withColumn("header", header).withColumn("body_hash", body_hash(F.col("body")))
+    # First page per (request offset, body digest): a grouped min, combined
+    # in every task before the shuffle, so even a page retried very many
+    # times costs one row per task; the join back is split by adaptive
+    # execution if one key still dominates.
+    keys = hashed.where(F.col("body").isNotNull()).select("request_offset", "body_hash", "page_id")
     if known_keys is not None:
-        earlier = known_keys.groupBy("request_offset", "body_hash").agg(
-            F.min("page_id").alias("_first_known")
-        )
-        staged = (
-            staged.join(earlier, ["request_offset", "body_hash"], "left")
-            .withColumn("_first_page", F.least("_first_page", "_first_known"))
-            .drop("_first_known")
-        )
-    staged = staged.drop("body_hash")
+        keys = keys.unionByName(known_keys.select("request_offset", "body_hash", "page_id"))
+    first = keys.groupBy("request_offset", "body_hash").agg(F.min("page_id").alias("_first_page"))
+    staged = hashed.join(first, ["request_offset", "body_hash"], "left").drop("body_hash")
     outcome = (
         F.when(~usable, "http_error")
         .when(F.size(F.array_except(required, F.col("header"))) > 0, "missing_columns")
