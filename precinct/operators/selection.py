@@ -72,7 +72,7 @@ def lexicographic_cuts(
     while state:
         small = {g: s for g, s in state.items() if s["count"] <= buckets or s["lo"] == s["hi"]}
         if small:
-            _read_off(df, group, keys, small, result)
+            _read_off(df, group, keys, small, result, buckets)
             for g in small:
                 del state[g]
             continue
@@ -102,9 +102,25 @@ def lexicographic_cuts(
     return result
 
 
-def _read_off(df: DataFrame, group: str, keys: Sequence[str], small: dict, result: dict) -> None:
-    """Fetch the key tuples of each group's remaining range and pick the cut."""
+def _read_off(df: DataFrame, group: str, keys: Sequence[str], small: dict, result: dict,
+              buckets: int = BUCKETS) -> None:
+    """Fetch the key tuples of each group's remaining range and pick the cut.
+
+    A group whose range is a single lead value shared by more rows than
+    ``buckets`` is resolved on the next key instead, so no more than
+    ``buckets`` tuples per group are ever fetched.
+    """
     lead = F.col(keys[0])
+    crowded = {g: s for g, s in small.items()
+               if s["lo"] == s["hi"] and s["count"] > buckets and len(keys) > 1}
+    for g, s in crowded.items():
+        rest = df.where(_group_is(group, g) & (lead == s["lo"]))
+        found = lexicographic_cuts(rest, group, keys[1:], {g: s["need"]}, buckets)[g]
+        cut, below = found
+        result[g] = ((s["lo"],) + tuple(cut), s["k"] - s["need"] + below)
+    small = {g: s for g, s in small.items() if g not in crowded}
+    if not small:
+        return
     cond = None
     for g, s in small.items():
         c = _group_is(group, g) & lead.between(s["lo"], s["hi"])

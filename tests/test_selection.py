@@ -33,3 +33,14 @@ def test_lexicographic_cuts_per_group(spark):
         assert cuts[g][0] == want
         picked = df.where((F.col("g") == g) & at_or_below([F.col("h"), F.col("id")], want)).count()
         assert picked == k
+
+
+def test_crowded_lead_value_resolves_on_next_key(spark):
+    # A third of the rows share one lead value; the cut falls inside them.
+    rows = [(0, 7, i) for i in range(300)] + [(0, i % 5, 1000 + i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, h bigint, id bigint")
+    for k in (50, 400, 700, 900):
+        found = lexicographic_cuts(df, "g", ["h", "id"], {0: k}, buckets=16)[0]
+        want = sorted((h, i) for _, h, i in rows)[k - 1]
+        assert found[0] == want
+        assert found[1] == k - 1
