@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from precinct import schemas
-from precinct.config import RAW_COLUMNS
+from precinct.config import DEFAULT, RAW_COLUMNS
+from precinct.operators.lookup import broadcast_if_small
 
 # A CSV field: quoted (inner quotes doubled, line breaks allowed), or
 # unquoted text up to the next comma or line end, or empty.
@@ -66,7 +67,8 @@ def body_hash(body: Column) -> Column:
     return F.sha2(body, 256)
 
 
-def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None) -> DataFrame:
+def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None,
+                   max_broadcast_pages: int = DEFAULT.max_broadcast_keys) -> DataFrame:
     """Pages with outcome, header names and data records.
 
     outcome is 'http_error' (status not 200 or no body), else
@@ -81,13 +83,20 @@ def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None) -> Dat
     hashed = pages.withColumn("header", header).withColumn("body_hash", body_hash(F.col("body")))
     # First page per (request offset, body digest): a grouped min, combined
     # in every task before the shuffle, so even a page retried very many
-    # times costs one row per task; the join back is split by adaptive
-    # execution if one key still dominates.
+    # times costs one row per task.
     keys = hashed.where(F.col("body").isNotNull()).select("request_offset", "body_hash", "page_id")
     if known_keys is not None:
         keys = keys.unionByName(known_keys.select("request_offset", "body_hash", "page_id"))
     first = keys.groupBy("request_offset", "body_hash").agg(F.min("page_id").alias("_first_page"))
+    # One row per distinct page: broadcast when its checked size allows,
+    # otherwise a shuffle join. A broadcast leaves the pages where the scan
+    # put them; since their number is then bounded, they are spread over
+    # every core by page_id so that parsing runs in parallel even when the
+    # input is one file or row group.
+    first, small = broadcast_if_small(first, max_broadcast_pages)
     staged = hashed.join(first, ["request_offset", "body_hash"], "left").drop("body_hash")
+    if small:
+        staged = staged.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
     outcome = (
         F.when(~usable, "http_error")
         .when(F.size(F.array_except(required, F.col("header"))) > 0, "missing_columns")
