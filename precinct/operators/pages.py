@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from precinct import schemas
 from precinct.config import DEFAULT, RAW_COLUMNS
+from precinct.operators.cleaning import clean_incidents
 from precinct.operators.lookup import broadcast_if_small
+from precinct.operators.summaries import crime_hotspots
 
 # A CSV field: quoted (inner quotes doubled, line breaks allowed), or
 # unquoted text up to the next comma or line end, or empty.
@@ -214,3 +216,40 @@ def upsert_incidents(extract: DataFrame, latest: DataFrame) -> DataFrame:
         .agg(F.max_by(payload, F.col("_prio")).alias("v"))
         .select("id", *[F.col(f"v.{c}").alias(c) for c in raw if c != "id"], F.col("v.origin").alias("origin"))
     )
+
+
+def hotspot_drift(rows: DataFrame, window_days: int = 30) -> DataFrame:
+    """Change of each community area's hotspot figures over the last fetch window.
+
+    Compares the hotspot table of the latest page versions known
+    ``window_days`` before the last fetch with that of the latest versions
+    known now: count before and after, their change, and the shift of the
+    area's mean position. Both sides are small aggregates (one row per
+    area), joined with a full outer join on the area.
+    """
+    # The last fetch time travels as zone-free text, so no time zone shifts it.
+    last = rows.agg(F.max("fetched_at").cast("string")).first()[0]
+    cutoff = F.lit(last).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(window_days)} DAYS")
+
+    def hotspots(part: DataFrame, suffix: str) -> DataFrame:
+        latest = latest_incident_versions(part).select(*schemas.names(schemas.RAW))
+        return crime_hotspots(clean_incidents(latest)).select(
+            "community_area",
+            F.col("crime_count").alias(f"count_{suffix}"),
+            F.col("center_latitude").alias(f"lat_{suffix}"),
+            F.col("center_longitude").alias(f"lon_{suffix}"),
+        )
+
+    before = hotspots(rows.where(F.col("fetched_at") <= cutoff), "before")
+    after = hotspots(rows, "after")
+    joined = before.join(after, "community_area", "full")
+    n_before = F.coalesce(F.col("count_before"), F.lit(0).cast("bigint"))
+    n_after = F.coalesce(F.col("count_after"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "community_area",
+        n_before.alias("count_before"),
+        n_after.alias("count_after"),
+        (n_after - n_before).alias("count_change"),
+        F.round(F.col("lat_after") - F.col("lat_before"), 6).alias("latitude_shift"),
+        F.round(F.col("lon_after") - F.col("lon_before"), 6).alias("longitude_shift"),
+    ).orderBy(F.abs(F.col("count_change")).desc(), F.col("community_area").asc_nulls_last())

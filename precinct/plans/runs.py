@@ -374,3 +374,7 @@ def monthly_district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_area_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.district_area_mismatch(_cleaned(spark, tables_dir))
+
+
+def hotspot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.hotspot_drift(materialize(pages.api_page_ingest(_pages(spark, tables_dir))))

@@ -160,3 +160,26 @@ def test_ingest_job_quarantines_pages_and_records(spark, tables_root):
     assert malformed.count() == P.malformed_page_lines(raw_pages).count()
     # Running the job again replaces its outputs: nothing is repeated.
     assert jobs.ingest_pages(spark, raw_pages, out).count() == n_rows
+
+
+def test_hotspot_drift_matches_its_two_hotspot_tables(spark, tables_root):
+    from datetime import timedelta
+
+    from precinct.operators import cleaning, summaries
+
+    rows = P.api_page_ingest(read_table(spark, os.path.join(tables_root, "sf0.01"), "incident_pages"))
+    drift = {r.community_area: r for r in P.hotspot_drift(rows).collect()}
+    last = rows.agg(F.max("fetched_at")).first()[0]
+
+    def counts(part):
+        latest = P.latest_incident_versions(part).select(*RAW_COLUMNS)
+        return {r.community_area: r.crime_count
+                for r in summaries.crime_hotspots(cleaning.clean_incidents(latest)).collect()}
+
+    cutoff = (last - timedelta(days=30)).isoformat(sep=" ")
+    before = counts(rows.where(F.col("fetched_at") <= F.lit(cutoff).cast("timestamp_ntz")))
+    after = counts(rows)
+    assert set(drift) == set(before) | set(after)
+    for area, r in drift.items():
+        assert (r.count_before, r.count_after) == (before.get(area, 0), after.get(area, 0))
+        assert r.count_change == r.count_after - r.count_before
