@@ -39,7 +39,7 @@ def incident_stream(spark: SparkSession, folder: str, file_pattern: str = "incid
     return reader.parquet(folder)
 
 
-def _lat(c: str) -> F.Column:
+def _coordinate_sum(c: str) -> F.Column:
     return F.sum(F.col(c).cast("decimal(28,9)"))
 
 
@@ -72,8 +72,8 @@ def hotspot_state(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("community_area").isNotNull()).groupBy("community_area").agg(
         F.count("*").alias("crime_count"),
         F.sum(F.col("severity_score").cast("bigint")).alias("sev_sum"),
-        _lat("latitude").alias("lat_sum"),
-        _lat("longitude").alias("lon_sum"),
+        _coordinate_sum("latitude").alias("lat_sum"),
+        _coordinate_sum("longitude").alias("lon_sum"),
     )
 
 
