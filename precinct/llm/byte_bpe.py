@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from precinct.llm.piece_splitter import PieceCache, packed, pair_merger, read_ranks, split_pieces
 from precinct.llm.texts import blocks, id_and_text, read_documents
 
+BLOCK_BYTES = 1 << 20
+DECODED_ROWS = 64
+
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tuple[PieceCache, np.ndarray]:
@@ -22,7 +25,7 @@ def _encoder(path: str) -> tuple[PieceCache, np.ndarray]:
     merge = pair_merger(ranks)
     lengths = np.zeros(max(ranks.values()) + 1, np.int32)
     lengths[list(ranks.values())] = [len(token) for token in ranks]
-    return PieceCache(lambda piece: packed(merge(piece.encode()))), lengths
+    return PieceCache(lambda piece: packed(merge(piece.encode())), limit=200_000), lengths
 
 
 @lru_cache(maxsize=2)
@@ -38,7 +41,7 @@ def _lists(parts: list[np.ndarray]) -> pa.ListArray:
 def _encode(path: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache, lengths = _encoder(path)
-        for block in blocks(batches):
+        for block in blocks(batches, BLOCK_BYTES):
             ids = [np.frombuffer(b"".join(map(cache.__getitem__, pieces)), "<u4")
                    for pieces in split_pieces(block.column("text").to_pylist())]
             offsets = [np.cumsum(lengths[x]) - lengths[x] for x in ids]
@@ -61,7 +64,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_
 def _decode(path: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(path)
-        for batch in batches:
+        for batch in (b.slice(at, DECODED_ROWS) for b in batches for at in range(0, b.num_rows, DECODED_ROWS)):
             texts = [b"".join(map(tokens.__getitem__, x.values.to_numpy().tolist())) if x.is_valid else None
                      for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays(
