@@ -9,7 +9,7 @@ from precinct.config import FALLBACK_BUCKET, TIME_BUCKETS
 
 # Whole-text shape of an accepted local time: date, 'T' or one space, time,
 # optional fraction. Calendar validity is left to the cast.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -279,10 +279,11 @@ def district_area_mismatch(cleaned: DataFrame, max_areas: int = DEFAULT.max_broa
 
     The usual district of an area is its most frequent non-null district
     (smallest on a tie), from one grouped ``mode`` over the cleaned table.
-    Rows with a null district or area are not compared. Repeats stay.
+    Rows with a null district or area, or in area 0, which means unassigned,
+    are not compared. Repeats stay.
     """
     usual = (
-        cleaned.where(F.col("community_area").isNotNull())
+        cleaned.where(F.col("community_area") != 0)
         .groupBy(F.col("community_area").alias("_area"))
         .agg(F.mode(F.col("district"), True).alias("usual_district"))
     )
@@ -298,7 +299,7 @@ def district_area_mismatch(cleaned: DataFrame, max_areas: int = DEFAULT.max_broa
 DISTRICT_AREA_MISMATCH_SQL = f"""
 WITH cleaned AS ({CLEANED_INCIDENTS_SQL}),
 counts AS (SELECT community_area, district, count(*) AS n FROM cleaned
-           WHERE community_area IS NOT NULL AND district IS NOT NULL GROUP BY 1, 2),
+           WHERE community_area <> 0 AND district IS NOT NULL GROUP BY 1, 2),
 usual AS (SELECT community_area, district AS usual_district FROM (
             SELECT *, row_number() OVER (PARTITION BY community_area ORDER BY n DESC, district) AS rk
             FROM counts) WHERE rk = 1)

@@ -2,8 +2,7 @@
 
 Every metric is a handful of conditional counts computed in a single pass
 (partial aggregation per task, one tiny shuffle), then reshaped with
-``stack``/``inline``. No per-row Python and no join: the sweep over 21
-thresholds is one aggregate of 42 counters.
+``stack``/``inline``. No per-row Python and no join.
 """
 
 from __future__ import annotations
@@ -137,15 +136,21 @@ def probability_range(scores: DataFrame) -> DataFrame:
 def threshold_sweep(scores: DataFrame, thresholds: tuple[float, ...] = SWEEP_THRESHOLDS) -> DataFrame:
     """Confusion counts, precision, recall, F1 and flagged share at each threshold.
 
-    One aggregate computes, per threshold, the positives among actual 1 and
-    actual 0; the rest follows from the class totals.
+    Each id is grouped by its label and the number of thresholds it exceeds, so the counters per
+    threshold only read that small table.
     """
-    a, p = F.col(ACTUAL), F.col(PROB)
-    counters = [F.count("*").alias("n"), F.count_if(a == 1).alias("pos")]
+    level = sum(((F.col(PROB) > F.lit(t)).cast("int") for t in thresholds), F.lit(0))
+    grouped = one_per_id(scores).groupBy(F.col(ACTUAL).alias("a"), level.alias("level")).agg(F.count("*").alias("k"))
+    a = F.col("a")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("k"))), F.lit(0).cast("bigint"))
+
+    counters = [total(F.lit(True)).alias("n"), total(a == 1).alias("pos")]
     for i, t in enumerate(thresholds):
-        counters.append(F.count_if((p > F.lit(t)) & (a == 1)).alias(f"tp{i}"))
-        counters.append(F.count_if((p > F.lit(t)) & (a == 0)).alias(f"fp{i}"))
-    agg = one_per_id(scores).agg(*counters)
+        above = F.col("level") > sorted(thresholds).index(t)
+        counters += [total(above & (a == 1)).alias(f"tp{i}"), total(above & (a == 0)).alias(f"fp{i}")]
+    agg = grouped.agg(*counters)
     n, pos = F.col("n"), F.col("pos")
     rows = []
     for i, t in enumerate(thresholds):
@@ -173,6 +178,21 @@ def recall_target_threshold(scores: DataFrame, target_recall: float = 0.95) -> D
     )
 
 
+def quality_by_district(scores: DataFrame, incidents: DataFrame, threshold: float = DEFAULT.threshold) -> DataFrame:
+    """Confusion counts, precision, recall and flagged share of the scored ids per police district.
+
+    An id's district is that of its incident, null when the incident is missing or names none.
+    """
+    places = incidents.select("id", "district").dropDuplicates(["id"])
+    a, p = F.col(ACTUAL) == 1, F.col(PROB) > F.lit(threshold)
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    cells = one_per_id(scores).join(places, "id", "left").groupBy("district").agg(
+        F.count("*").alias("n_scored"), F.count_if(a & p).alias("tp"), F.count_if(~a & p).alias("fp"),
+        F.count_if(a & ~p).alias("fn"), F.count_if(~a & ~p).alias("tn"))
+    return cells.select("*", _ratio(tp, tp + fp).alias("precision"), _ratio(tp, tp + fn).alias("recall"),
+                        _ratio(tp + fp, F.col("n_scored")).alias("flagged_share"))
+
+
 # Reference SQL (DuckDB dialect) over a table named ``risk_scores``.
 
 _DISTINCT_SCORES = "(SELECT DISTINCT id, actual_target, predicted_probability FROM risk_scores)"
@@ -269,3 +289,17 @@ RECALL_TARGET_THRESHOLD_SQL = f"""
 SELECT threshold, precision, recall, f1, flagged_share
 FROM ({THRESHOLD_SWEEP_SQL}) WHERE recall >= 0.95 ORDER BY threshold DESC LIMIT 1
 """
+
+QUALITY_BY_DISTRICT_SQL = f"""
+WITH cells AS (
+  SELECT i.district, count(*) AS n_scored,
+         count(*) FILTER (WHERE actual_target = 1 AND predicted_probability > 0.3) AS tp,
+         count(*) FILTER (WHERE actual_target = 0 AND predicted_probability > 0.3) AS fp,
+         count(*) FILTER (WHERE actual_target = 1 AND NOT predicted_probability > 0.3) AS fn,
+         count(*) FILTER (WHERE actual_target = 0 AND NOT predicted_probability > 0.3) AS tn
+  FROM {_DISTINCT_SCORES} s LEFT JOIN (SELECT DISTINCT id, district FROM incidents) i ON s.id = i.id
+  GROUP BY i.district)
+SELECT *, CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall, (tp + fp) / n_scored AS flagged_share
+FROM cells
+"""

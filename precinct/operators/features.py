@@ -64,13 +64,9 @@ def add_frequencies(
     return out
 
 
-def incident_features(cleaned: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
-    """Weekend, night-risk, target and area-frequency features plus the risk score.
-
-    The risk score is ``risk_score(config)``. Counts cover the whole cleaned
-    table, so they are computed after cleaning.
-    """
-    flagged = cleaned.withColumns({
+def row_flags(cleaned: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Weekend, night-risk and high-severity flags: the features that need no other row."""
+    return cleaned.withColumns({
         "is_weekend": is_weekend(F.col("crime_dayofweek"), config.weekend_days),
         "high_risk_time": high_risk_time(
             F.col("crime_hour"), config.high_risk_start_hour, config.high_risk_end_hour
@@ -79,7 +75,15 @@ def incident_features(cleaned: DataFrame, config: RiskConfig = DEFAULT) -> DataF
             F.col("severity_score"), config.high_severity_minimum
         ),
     })
-    counted = add_frequencies(flagged, max_broadcast_keys=config.max_broadcast_keys)
+
+
+def incident_features(cleaned: DataFrame, config: RiskConfig = DEFAULT) -> DataFrame:
+    """Weekend, night-risk, target and area-frequency features plus the risk score.
+
+    The risk score is ``risk_score(config)``. Counts cover the whole cleaned
+    table, so they are computed after cleaning.
+    """
+    counted = add_frequencies(row_flags(cleaned, config), max_broadcast_keys=config.max_broadcast_keys)
     return counted.withColumn("risk_score", risk_score(config)).select(*schemas.names(schemas.FEATURES))
 
 

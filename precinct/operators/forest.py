@@ -36,6 +36,15 @@ class RiskModel:
     slots: list[str]
 
 
+def partition_count(rows: int, cores: int, rows_per_partition: int = 500_000) -> int:
+    """Partitions of the training vectors: one per core, more once they would grow too large to cache.
+
+    Every pass of the forest merges one block of node statistics per partition, so small inputs
+    get no more partitions than there are cores.
+    """
+    return max(cores, -(-rows // rows_per_partition))
+
+
 def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskModel:
     """Fit preprocessing and the weighted forest on the training rows only."""
     weights = prep.class_weights(train)
@@ -47,13 +56,8 @@ def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskMode
         impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
         maxMemoryInMB=1024, cacheNodeIds=True,
     )
-    # The forest makes many passes over its input; each pass runs one task
-    # per partition and then merges one block of node statistics per
-    # partition. One partition per core of the cluster keeps every core busy
-    # without extra merges (at sf0.1 on 8 cores: 28 s against 48 s with 16
-    # partitions). Rows go by id and sorted, so bagging draws repeat.
-    spark = train.sparkSession
-    parts = spark.sparkContext.defaultParallelism
+    # Rows go by id and sorted, so bagging draws repeat.
+    parts = partition_count(train.count(), train.sparkSession.sparkContext.defaultParallelism)
     vectors = (
         prepared.transform(weighted)
         .select("id", "features", F.col(prep.TARGET).cast("double").alias(prep.TARGET), WEIGHT)

@@ -23,12 +23,16 @@ from precinct.operators.cleaning import clean_incidents
 from precinct.operators.lookup import broadcast_if_small
 from precinct.operators.summaries import crime_hotspots
 
-# A CSV field: quoted (inner quotes doubled, line breaks allowed), or
-# unquoted text up to the next comma or line end, or empty.
+# A CSV field: quoted (inner quotes doubled, line breaks allowed), or text up
+# to the next comma or line end, maybe empty. A line ends in LF or CRLF; a lone
+# CR is text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_QUOTED}|[^,"\r\n][^,\r\n]*+|)'
-# A record and its line ending (LF or CRLF); the last record may lack one.
-RECORD_PATTERN = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r\n|\n|\r|$)"
+_LINE_END = r"(?:\r?\n|\z)"
+_FIELD = rf'(?:{_QUOTED}|(?!")[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+)'
+_RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+# A record and its line ending, from where the last one ended. A line that is no
+# record, as after a stray quote, is taken whole.
+RECORD_PATTERN = rf"\G({_RECORD}(?={_LINE_END})|[^\r\n]*+(?:\r(?!\n)[^\r\n]*+)*+){_LINE_END}"
 # Each field preceded by a comma, applied to ',' + record.
 FIELD_PATTERN = rf'(?s),({_QUOTED}|[^,"][^,]*+|)'
 
@@ -39,24 +43,27 @@ def csv_records(body: Column) -> Column:
     """Array of the body's records, line endings removed.
 
     The pattern's final match is always the empty text at the end of the
-    body, which is not a record; a trailing empty line therefore adds none.
+    body, which is not a record; neither is an empty line before it.
     """
     found = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1)
-    return F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0)))
+    blank = F.when(F.try_element_at(found, F.lit(-2)) == "", 2).otherwise(1)
+    return F.slice(found, 1, F.greatest(F.size(found) - blank, F.lit(0)))
 
 
 def csv_fields(record: Column) -> Column:
     """Array of a record's fields, unquoted, inner doubled quotes undone.
 
     A record without any quote (most of them) is split on commas directly;
-    only quoted records go through the field pattern.
+    only quoted records go through the field pattern. A line that is no
+    record is one field.
     """
     quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     unquoted = F.transform(quoted, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"'),
     ).otherwise(f))
-    return F.when(F.instr(record, '"') == 0, F.split(record, ",", -1)).otherwise(unquoted)
+    return (F.when(F.instr(record, '"') == 0, F.split(record, ",", -1))
+            .when(record.rlike(rf"\A{_RECORD}\z"), unquoted).otherwise(F.array(record)))
 
 
 def header_names(body: Column) -> Column:
@@ -89,16 +96,13 @@ def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None,
     keys = hashed.where(F.col("body").isNotNull()).select("request_offset", "body_hash", "page_id")
     if known_keys is not None:
         keys = keys.unionByName(known_keys.select("request_offset", "body_hash", "page_id"))
-    first = keys.groupBy("request_offset", "body_hash").agg(F.min("page_id").alias("_first_page"))
-    # One row per distinct page: broadcast when its checked size allows,
-    # otherwise a shuffle join. A broadcast leaves the pages where the scan
-    # put them; since their number is then bounded, they are spread over
-    # every core by page_id so that parsing runs in parallel even when the
-    # input is one file or row group.
-    first, small = broadcast_if_small(first, max_broadcast_pages)
+    first = (keys.groupBy("request_offset", "body_hash")
+             .agg(F.min("page_id").alias("_first_page"), F.count("*").alias("_times"))
+             .where("_times > 1").drop("_times"))
+    # Only retried pages are looked up, so the table is small and the pages
+    # stay where the scan put them.
+    first, _ = broadcast_if_small(first, max_broadcast_pages)
     staged = hashed.join(first, ["request_offset", "body_hash"], "left").drop("body_hash")
-    if small:
-        staged = staged.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
     outcome = (
         F.when(~usable, "http_error")
         .when(F.size(F.array_except(required, F.col("header"))) > 0, "missing_columns")

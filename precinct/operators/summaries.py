@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from precinct.functions import exact_mean
 from precinct.operators.cleaning import CLEANED_INCIDENTS_SQL
 from precinct.operators.features import INCIDENT_FEATURES_SQL
+from precinct.session import materialize
 
 def _n() -> Column:
     return F.count("*").alias("crime_count")
@@ -48,6 +49,8 @@ SUMMARY_ORDER: Mapping[str, Sequence[tuple[str, bool]]] = {
     "dashboard_district_summary": [("district", False)],
     "dashboard_hour_summary": [("crime_hour", False)],
     "dashboard_type_summary": [("crime_count", True), ("primary_type", False)],
+    "beat_hotspots": [("crime_count", True), ("beat", False)],
+    "arrest_rate_by_type": [("primary_type", False), ("crime_year", False)],
 }
 
 
@@ -408,3 +411,77 @@ SELECT m.district, m.crime_year, m.crime_month, m.crime_count, p.crime_count AS
 FROM m LEFT JOIN m p ON m.district IS NOT DISTINCT FROM p.district
   AND m.crime_year = p.crime_year + 1 AND m.crime_month = p.crime_month
 """
+
+
+def beat_hotspots(flagged: DataFrame) -> DataFrame:
+    """Count, high-severity rate and mean position per non-null patrol beat."""
+    agg = flagged.where(F.col("beat").isNotNull()).groupBy("beat").agg(
+        _n(),
+        _int_mean("high_severity_target", 3).alias("high_severity_rate"),
+        exact_mean(F.col("latitude"), 6, scale=9).alias("center_latitude"),
+        exact_mean(F.col("longitude"), 6, scale=9).alias("center_longitude"),
+    )
+    return _sorted("beat_hotspots", agg)
+
+
+BEAT_HOTSPOTS_SQL = f"""
+SELECT beat, CAST(count(*) AS BIGINT) AS crime_count, {_sql_mean("high_severity_target", 3)} AS high_severity_rate,
+       {_sql_mean("latitude", 6, 9)} AS center_latitude, {_sql_mean("longitude", 6, 9)} AS center_longitude
+FROM ({_features_sql()}) WHERE beat IS NOT NULL GROUP BY beat
+"""
+
+
+def arrest_rate_by_type(cleaned: DataFrame) -> DataFrame:
+    """Count, arrest rate and domestic share (3 decimals) per exact category text and year."""
+    agg = cleaned.groupBy("primary_type", "crime_year").agg(
+        _n(), _int_mean("arrest_flag", 3).alias("arrest_rate"), _int_mean("domestic_flag", 3).alias("domestic_share"))
+    return _sorted("arrest_rate_by_type", agg)
+
+
+ARREST_RATE_BY_TYPE_SQL = f"""
+SELECT primary_type, crime_year, CAST(count(*) AS BIGINT) AS crime_count, {_sql_mean("arrest_flag", 3)} AS arrest_rate,
+       {_sql_mean("domestic_flag", 3)} AS domestic_share
+FROM ({_cleaned_sql()}) GROUP BY primary_type, crime_year
+"""
+
+
+def district_spike_alerts(cleaned: DataFrame, days: int = 28, deviations: int = 3, least: int = 3) -> DataFrame:
+    """Days on which a district had far more incidents than in the ``days`` days before.
+
+    An alert has at least ``least`` incidents and exceeds the earlier daily mean by more than
+    ``deviations`` population standard deviations, compared in whole numbers. Each id counts once,
+    days without incidents count 0, and days without a full baseline raise no alert. Incidents are
+    counted per district and day first, so the window only sees one row per district and day.
+    """
+    daily = materialize(
+        cleaned.where(F.col("district").isNotNull())
+        .select("id", "district", F.col("date_ts").cast("date").alias("day")).distinct()
+        .groupBy("district", "day").agg(_n()))
+    first = daily.agg(F.min("day")).first()[0]
+    before = Window.partitionBy("district").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    n = F.col("crime_count")
+    totals = daily.withColumns({
+        "total": F.coalesce(F.sum(n).over(before), F.lit(0)),
+        "squares": F.coalesce(F.sum(n * n).over(before), F.lit(0)),
+    })
+    excess = days * n - F.col("total")
+    spread = days * F.col("squares") - F.col("total") * F.col("total")
+    return (
+        totals.where((F.datediff("day", F.lit(first)) >= days) & (n >= least) & (excess > 0)
+                     & (excess * excess > deviations * deviations * spread))
+        .select("district", "day", "crime_count", (F.col("total") / days).alias("expected_count"))
+    )
+
+
+DISTRICT_SPIKE_ALERTS_SQL = f"""
+WITH daily AS (SELECT district, day, count(*) AS n FROM (
+                 SELECT DISTINCT id, district, CAST(date_ts AS DATE) AS day FROM ({_cleaned_sql()})
+                 WHERE district IS NOT NULL) GROUP BY ALL),
+days AS (SELECT d.district, d.day, d.n, CAST(coalesce(sum(b.n), 0) AS BIGINT) AS s,
+                CAST(coalesce(sum(b.n * b.n), 0) AS BIGINT) AS q
+         FROM daily d LEFT JOIN daily b ON b.district = d.district AND b.day BETWEEN d.day - 28 AND d.day - 1
+         GROUP BY ALL)
+SELECT district, day, CAST(n AS BIGINT) AS crime_count, s / 28 AS expected_count FROM days
+WHERE n >= 3 AND 28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)
+  AND day - (SELECT min(day) FROM daily) >= 28
+"""

@@ -4,14 +4,14 @@ A job writes every output under one output folder. Spark marks a finished
 write with a ``_SUCCESS`` file, written at job commit, and readers here
 only read outputs that carry it, so a half-written output is never read. A
 multi-stage run records each finished stage in a small marker table under
-``_stages``; started again after a stop, it skips the stages already
-recorded and resumes from the first unfinished one.
+``_runs``; started again after a stop, it skips the stages already
+recorded and resumes from the first unfinished one. A finished run is never
+resumed: the next one replaces its outputs.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -23,7 +23,7 @@ from precinct import schemas
 from precinct.config import DEFAULT, RiskConfig
 from precinct.operators import cleaning, evaluation, features, forest, model_prep, pages, summaries
 from precinct.session import materialize
-from precinct.sources.files import read_csv_table, write_summaries, write_summary, write_table
+from precinct.sources.files import CSV_READ_OPTIONS, read_csv_table, write_summaries, write_summary, write_table
 
 OUTPUT_SCHEMA = "output string, n_rows bigint"
 
@@ -55,7 +55,7 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
 def _written_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
     """Row count of a committed output (Parquet counts come from file metadata)."""
     if fmt == "csv":
-        return spark.read.options(header=True).csv(path).count()
+        return spark.read.options(**CSV_READ_OPTIONS).csv(path).count()
     return spark.read.parquet(path).count()
 
 
@@ -147,16 +147,29 @@ def dashboard_export(spark: SparkSession, features_path: str, predictions_path:
 STAGES = ("clean_and_summarize", "build_features", "risk_model_run", "dashboard_export")
 
 
-def _stage_marker(root: str, stage: str) -> str:
-    return f"{root}/_stages/{stage}"
+def _open_run(spark: SparkSession, root: str, state: str) -> str:
+    """The marker folder of the first run over this input state that has not finished."""
+    number = 0
+    while is_committed(spark, f"{root}/_runs/{state}-{number}/finished"):
+        number += 1
+    return f"{root}/_runs/{state}-{number}"
 
 
-def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str, config: RiskConfig = DEFAULT) -> DataFrame:
+def input_state(df: DataFrame) -> str:
+    """A text that changes with the path, size or modification time of any file that ``df`` reads."""
+    files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    total = files.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha1(str(total).encode()).hexdigest()[:16]
+
+
+def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str, config: RiskConfig = DEFAULT,
+                     state: str = "run") -> DataFrame:
     """Run cleaning, features, model and export in order, resuming after a stop.
 
     Each stage reads what the one before wrote. A stage counts as done only
     when its marker table is committed, and the marker is written after all
-    of the stage's outputs. Returns one row per sized output.
+    of the stage's outputs. Only an unfinished run over the same input
+    ``state`` resumes. Returns one row per sized output.
     """
     clean_dir, feat_dir, model_dir, export_dir = (f"{root}/{s}" for s in STAGES)
     steps: dict[str, Callable[[], DataFrame]] = {
@@ -167,15 +180,17 @@ def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str, config: Ris
         "dashboard_export": lambda: dashboard_export(
             spark, f"{feat_dir}/features", f"{model_dir}/predictions", export_dir),
     }
+    run = _open_run(spark, root, state)
     for stage in STAGES:
-        marker = _stage_marker(root, stage)
+        marker = f"{run}/{stage}"
         if is_committed(spark, marker):
             continue
         counts = steps[stage]()
         counts.coalesce(1).write.mode("overwrite").parquet(marker)
     shapes = _stage_shapes(spark, raw, clean_dir, feat_dir)
     shapes.coalesce(1).write.mode("overwrite").parquet(f"{root}/stage_shapes")
-    parts = [read_committed(spark, _stage_marker(root, s)) for s in STAGES]
+    shapes.coalesce(1).write.mode("overwrite").parquet(f"{run}/finished")
+    parts = [read_committed(spark, f"{run}/{s}") for s in STAGES]
     # The export republishes features and predictions; they are counted once.
     parts[-1] = parts[-1].where(F.col("output").startswith("dashboard_"))
     everything = parts[0]
@@ -220,45 +235,28 @@ def ingest_pages(spark: SparkSession, raw_pages: DataFrame, out: str) -> DataFra
 MERGED = StructType(schemas.RAW.fields + [StructField("origin", StringType())])
 
 
-def refresh_from_pages(spark: SparkSession, extract: DataFrame, raw_pages: DataFrame, out: str) -> dict:
+def refresh_from_pages(spark: SparkSession, extract: DataFrame, raw_pages: DataFrame, out: str,
+                       table: str) -> DataFrame:
     """Merge newly fetched page versions into the incident table and rebuild what depends on it.
 
-    Writes, under ``out``: the merged incident table (updated and inserted
-    by id; rerunning with the same pages gives the same table), the cleaned
-    and feature tables (every row's risk score changes when its district or
-    area gained or lost rows), and the district summary. Returns the stored
-    tables by name.
+    Writes, under ``out``, the merged incident table (updated and inserted
+    by id; rerunning with the same pages gives the same table), its cleaned
+    rows, and the ``table`` asked for, which it returns: ``features`` (every
+    row's risk score changes when its district or area gained or lost rows)
+    or ``crime_by_district``. ``out`` must not hold the extract itself.
     """
     latest = pages.latest_incident_versions(pages.api_page_ingest(raw_pages))
     write_table(pages.upsert_incidents(extract, latest), f"{out}/incidents")
     merged = read_committed(spark, f"{out}/incidents", MERGED)
     write_table(cleaning.clean_incidents(merged.drop("origin")), f"{out}/cleaned")
     cleaned = read_committed(spark, f"{out}/cleaned", schemas.CLEANED)
-    write_table(features.incident_features(cleaned), f"{out}/features")
-    district = summaries.crime_by_district(cleaned)
-    order = summaries.SUMMARY_ORDER["crime_by_district"]
+    if table == "features":
+        write_table(features.incident_features(cleaned), f"{out}/features")
+        return read_committed(spark, f"{out}/features", schemas.FEATURES)
+    district, order = summaries.crime_by_district(cleaned), summaries.SUMMARY_ORDER["crime_by_district"]
     write_summary(district, f"{out}/crime_by_district", order)
     back = read_committed(spark, f"{out}/crime_by_district", StructType(district.schema.fields), "csv")
-    return {
-        "incidents": merged,
-        "cleaned": cleaned,
-        "features": read_committed(spark, f"{out}/features", schemas.FEATURES),
-        "crime_by_district": summaries.order_summary(back, order),
-    }
-
-
-def run_key(*parts: str) -> str:
-    """A stable folder name for a run over the given inputs with this code."""
-    h = hashlib.sha1()
-    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for dirpath, _, files in sorted(os.walk(here)):
-        for f in sorted(files):
-            if f.endswith(".py"):
-                with open(os.path.join(dirpath, f), "rb") as fh:
-                    h.update(fh.read())
-    for p in parts:
-        h.update(p.encode())
-    return h.hexdigest()[:16]
+    return summaries.order_summary(back, order)
 
 
 # Reference SQL (DuckDB dialect) over a table named ``incidents`` for the

@@ -9,6 +9,8 @@ result is a written table write it under the session's shared folder (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -49,6 +51,11 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.incident_features(_cleaned(spark, tables_dir))
 
 
+def _flagged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows with the flags that need no whole-table count."""
+    return features.row_flags(_cleaned(spark, tables_dir))
+
+
 def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "risk_scores")
 
@@ -157,8 +164,8 @@ def stage_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cleaned = _cleaned(spark, tables_dir)
-    return summaries.summary_reconciliation(cleaned, features.incident_features(cleaned))
+    stored = materialize(_features(spark, tables_dir))  # eleven summaries read it
+    return summaries.summary_reconciliation(stored, stored)
 
 
 # Evaluation of stored scores.
@@ -236,24 +243,23 @@ def api_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refreshed_incident_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "refreshed_incident_features")
-    stored = jobs.refresh_from_pages(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out)
-    return stored["features"]
+    return jobs.refresh_from_pages(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out, "features")
 
 
 def refreshed_district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "refreshed_district_summary")
-    stored = jobs.refresh_from_pages(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out)
-    return stored["crime_by_district"]
+    return jobs.refresh_from_pages(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out,
+                                   "crime_by_district")
 
 
 # Model inputs, split and preprocessing.
 
 def _inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return materialize(model_prep.model_inputs(_features(spark, tables_dir)))
+    return materialize(model_prep.model_inputs(_flagged(spark, tables_dir)))
 
 
 def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_prep.model_inputs(_features(spark, tables_dir))
+    return model_prep.model_inputs(_flagged(spark, tables_dir))
 
 
 def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,17 +268,17 @@ def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def median_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_prep.median_fill_values(model_prep.model_inputs(_features(spark, tables_dir)))
+    return model_prep.median_fill_values(model_prep.model_inputs(_flagged(spark, tables_dir)))
 
 
 def approx_median_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_prep.median_fill_values(
-        model_prep.model_inputs(_features(spark, tables_dir)), approx=True
+        model_prep.model_inputs(_flagged(spark, tables_dir)), approx=True
     )
 
 
 def mode_fill_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_prep.mode_fill_values(model_prep.model_inputs(_features(spark, tables_dir)))
+    return model_prep.mode_fill_values(model_prep.model_inputs(_flagged(spark, tables_dir)))
 
 
 def standardized_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +290,7 @@ def one_hot_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_prep.balanced_weights(model_prep.model_inputs(_features(spark, tables_dir)))
+    return model_prep.balanced_weights(model_prep.model_inputs(_flagged(spark, tables_dir)))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,8 +333,9 @@ def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
-    key = jobs.run_key(tables_dir, *sorted(raw.inputFiles()))
-    return jobs.full_refresh_run(spark, raw, f"{shared_root(spark)}/full_refresh_run/{key}")
+    folder = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    return jobs.full_refresh_run(spark, raw, f"{shared_root(spark)}/full_refresh_run/{folder}",
+                                 state=jobs.input_state(raw))
 
 
 # Streams: each run processes the files present now, with its checkpoint
@@ -365,7 +372,7 @@ def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Dashboard views beyond the published summaries.
 
 def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return summaries.weekday_hour_heatmap(_features(spark, tables_dir))
+    return summaries.weekday_hour_heatmap(_flagged(spark, tables_dir))
 
 
 def monthly_district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,3 +385,19 @@ def district_area_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hotspot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.hotspot_drift(materialize(pages.api_page_ingest(_pages(spark, tables_dir))))
+
+
+def beat_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _published(spark, "beat_hotspots", summaries.beat_hotspots(_flagged(spark, tables_dir)))
+
+
+def arrest_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _published(spark, "arrest_rate_by_type", summaries.arrest_rate_by_type(_cleaned(spark, tables_dir)))
+
+
+def risk_quality_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return evaluation.quality_by_district(_scores(spark, tables_dir), _raw(spark, tables_dir))
+
+
+def district_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return summaries.district_spike_alerts(_cleaned(spark, tables_dir))

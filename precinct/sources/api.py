@@ -55,7 +55,10 @@ def http_fetch(url: str, timeout: float) -> tuple[int, str | None]:
 
 
 def file_fetch(folder: str, offset: int) -> tuple[int, str | None]:
-    """A recorded response: ``<folder>/<offset>.csv`` with status 200, else 404."""
+    """A recorded response: ``<folder>/<offset>.csv`` with status 200, else 404.
+
+    Every executor opens the folder itself, so it must be mounted on all of them.
+    """
     path = os.path.join(folder, f"{offset}.csv")
     if not os.path.exists(path):
         return 404, None
@@ -70,7 +73,8 @@ class _Reader(DataSourceReader):
         self.columns = options.get("columns", ",".join(RAW_COLUMNS))
         self.where = options.get("where", "")
         self.order = options.get("order", "id")
-        self.limit = int(options.get("limit", DEFAULT.extract_cap))
+        self.limit = int(options["limit"])
+        self.first_page_id = int(options.get("firstpageid", 0))
         self.page_size = int(options.get("pagesize", 1000))
         self.timeout = float(options.get("timeout", 60))
         self.fetch = options.get("fetch", "http")
@@ -94,7 +98,8 @@ class _Reader(DataSourceReader):
             )
         if self.fail_on_error and status != 200:
             raise RuntimeError(f"page at offset {partition.offset} failed with status {status}")
-        yield (partition.index, partition.offset, dt.datetime.now(), status, body)
+        fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        yield (self.first_page_id + partition.index, partition.offset, fetched_at, status, body)
 
 
 class IncidentApiSource(DataSource):
@@ -114,22 +119,27 @@ class IncidentApiSource(DataSource):
 def read_api(
     spark: SparkSession,
     url: str,
+    limit: int,
     columns: Sequence[str] = RAW_COLUMNS,
     where: str = f"year >= {DEFAULT.min_year} AND latitude IS NOT NULL AND longitude IS NOT NULL",
-    limit: int = DEFAULT.extract_cap,
     page_size: int = 1000,
     timeout: float = 60,
     fetch: str = "http",
     folder: str = "",
     fail_on_error: bool = False,
+    first_page_id: int = 0,
 ) -> DataFrame:
-    """Raw pages of a paged pull of the incident feed, fetched on the executors."""
+    """Raw pages of a paged pull of at most ``limit`` incidents, fetched on the executors.
+
+    Page ids count up from ``first_page_id``: a pull that is appended to an earlier one starts
+    after its largest id. ``fetched_at`` is in UTC.
+    """
     spark.dataSource.register(IncidentApiSource)
     return (
         spark.read.format("incident_api")
         .option("url", url).option("columns", ",".join(columns)).option("where", where)
         .option("limit", str(limit)).option("pageSize", str(page_size)).option("timeout", str(timeout))
         .option("fetch", fetch).option("folder", folder)
-        .option("failOnError", str(fail_on_error).lower())
+        .option("failOnError", str(fail_on_error).lower()).option("firstPageId", str(first_page_id))
         .load()
     )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from precinct import schemas
 
@@ -55,14 +55,18 @@ def read_incidents(spark: SparkSession, path: str, schema: StructType | None = s
     """Read a raw incident extract; CSV with a header by default.
 
     With ``schema=None`` the CSV types are inferred, as an exploratory
-    option; jobs always pass a schema.
+    option; jobs always pass a schema. Times stay text, so that no session
+    time zone shifts them.
     """
     if fmt == "parquet":
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(path)
     if schema is not None:
         return read_csv_table(spark, path, schema)
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
+    inferred = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path).schema
+    times = (DateType, TimestampType, TimestampNTZType)
+    return read_csv_table(spark, path, StructType([
+        StructField(f.name, StringType() if isinstance(f.dataType, times) else f.dataType) for f in inferred]))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:

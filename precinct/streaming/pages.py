@@ -76,8 +76,14 @@ def start_page_ingest(stream: DataFrame, out: str, available_now: bool = True):
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
-    """All parsed rows appended so far, in the raw page-row schema."""
-    return spark.read.parquet(f"{out}/rows").select(*schemas.names(schemas.PAGE_ROWS))
+    """All parsed rows appended so far, in the raw page-row schema; none if no page gave a row."""
+    try:
+        rows = spark.read.schema(schemas.PAGE_ROWS).parquet(f"{out}/rows")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schemas.PAGE_ROWS)
+    return rows.select(*schemas.names(schemas.PAGE_ROWS))
 
 
 def ingest_page_stream(spark: SparkSession, source_folder: str, out: str,

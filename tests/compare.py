@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from datetime import date, datetime
 
 import duckdb
 import pandas as pd
@@ -34,6 +35,8 @@ def _norm(v):
         return _norm(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if isinstance(v, date) and not isinstance(v, datetime):
+        return datetime(v.year, v.month, v.day)  # DuckDB gives dates as midnights
     return v
 
 

@@ -83,7 +83,7 @@ def test_full_refresh_resumes_after_a_stop(spark, tables_root):
     root = os.path.join(_out(), "run")
     # A stop after the first stage: only its outputs and marker exist.
     jobs.clean_and_summarize(spark, raw, f"{root}/clean_and_summarize").write.parquet(
-        f"{root}/_stages/clean_and_summarize")
+        f"{root}/_runs/run-0/clean_and_summarize")
     first = {r.output: r.n_rows for r in jobs.full_refresh_run(spark, raw, root).collect()}
     again = {r.output: r.n_rows for r in jobs.full_refresh_run(spark, raw, root).collect()}
     assert first == again
