@@ -59,24 +59,29 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id"
     return id_and_text(docs, id_col, text_col).mapInArrow(_fingerprints(shingle_words), "doc_id long, bits long")
 
 
-def _anchors() -> F.Column:
-    """All codewords of the Hamming code on the low 63 bits that lie within two bits of ``bits``.
+def _to_anchors(distinct: DataFrame) -> DataFrame:
+    """Each fingerprint with all codewords of the Hamming code that lie within two bits of its low 63 bits.
 
     Position i (from 1) of the code is bit i - 1. The syndrome is the exclusive or of the set
-    positions; it is 0 for a codeword. Flipping positions whose exclusive or is the syndrome gives
-    a codeword.
+    positions, 0 for a codeword. Flipping positions whose exclusive or is the syndrome gives a
+    codeword; position 0 stands for no flip.
     """
     low = F.col("bits").bitwiseAND(F.lit((1 << CODE_BITS) - 1))
     syndrome = F.lit(0)
     for k in range(6):
         mask = sum(1 << (i - 1) for i in range(1, CODE_BITS + 1) if i >> k & 1)
         syndrome = syndrome + F.bit_count(low.bitwiseAND(F.lit(mask))) % 2 * (1 << k)
-    return F.when(syndrome == 0, F.array(low)).otherwise(F.transform(
-        F.filter(F.sequence(F.lit(1), F.lit(CODE_BITS)), lambda i: i.bitwiseXOR(syndrome) < i),
-        lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), i - 1)
-        .bitwiseXOR(F.when(i == syndrome, F.lit(0).cast("long")).otherwise(
-            F.call_function("shiftleft", F.lit(1).cast("long"), i.bitwiseXOR(syndrome) - 1)))
-        .bitwiseXOR(low)))
+
+    def flip(position: F.Column) -> F.Column:
+        return F.when(position > 0, F.call_function("shiftleft", F.lit(1).cast("long"), position - 1)).otherwise(
+            F.lit(0).cast("long"))
+
+    one, two = F.col("one"), F.col("two")
+    return (distinct.select("bits", syndrome.alias("syndrome"),
+                            F.explode(F.sequence(F.lit(0), F.lit(CODE_BITS))).alias("one"))
+            .withColumn("two", one.bitwiseXOR(F.col("syndrome")))
+            .where((two < one) | ((one == 0) & (two == 0)))
+            .select(low.bitwiseXOR(flip(one)).bitwiseXOR(flip(two)).alias("anchor"), "bits"))
 
 
 def _compare(max_bits: int):
@@ -119,8 +124,7 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("the anchors cover differences of at most 2 bits")
-    spread = distinct.select(F.explode(_anchors()).alias("anchor"), "bits")
-    return (spread.repartition("anchor").sortWithinPartitions("anchor")
+    return (_to_anchors(distinct).repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(_compare(max_bits), "a long, b long"))
 
 
