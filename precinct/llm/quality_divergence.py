@@ -43,19 +43,21 @@ def _prepared(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> Dat
 
 
 def _frequent(min_share: float):
-    """Per task and language: the words that have at least ``min_share`` of all words there."""
+    """Per block and language: counts of the words with at least ``min_share`` of all, and of all words (no item)."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            languages = np.array(block.column("lang").to_pylist(), object)
+            languages = np.array([x or "" for x in block.column("lang").to_pylist()])
             data, offsets = utf8(block.column("text"))
             starts, ends, bounds = word_bounds(data, offsets)
             codes = word_codes(data, starts, ends)
             of = np.repeat(languages, np.diff(bounds))
-            for language in {x for x in languages if x is not None}:
+            for language in np.unique(of[of != ""]):
                 values, counts = np.unique(codes[of == language], return_counts=True)
-                kept = values[counts >= min_share * counts.sum()]
-                if len(kept):
-                    yield pa.RecordBatch.from_arrays([pa.array(kept.view(np.int64))], ["item"])
+                often = counts >= min_share * counts.sum()
+                items = pa.array([None, *values[often].view(np.int64).tolist()], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([language] * len(items)), items, pa.array([counts.sum(), *counts[often]], pa.int64())],
+                    ["lang", "item", "n"])
     return run
 
 
@@ -93,12 +95,18 @@ def language_references(docs: DataFrame, min_share: float = 0.002, id_col: str =
                         lang_col: str = "lang") -> References:
     """Histograms of each language over all documents that name one.
 
-    A common word has at least ``min_share`` of its language's words, so there are at most
-    1 / ``min_share`` per language. A first pass finds every word that reaches that share in some
-    block of documents, a second counts those exactly; only these counts reach Spark's driver.
+    A common word has at least ``min_share`` of its language's words. The first pass adds up the
+    words that have half that share in a block of documents. What a word loses in other blocks is
+    under half the share, so every common word keeps half of it in the sum, and at most
+    2 / ``min_share`` words per language do. The second pass counts those exactly. Only these
+    counts reach Spark's driver.
     """
     rows = _prepared(docs, id_col, text_col, lang_col)
-    seen = rows.mapInArrow(_frequent(min_share), "item long").groupBy("item").count()
+    sums = (rows.mapInArrow(_frequent(min_share / 2), "lang string, item long, n long")
+            .groupBy("lang", "item").agg(F.sum("n").alias("n")))
+    totals = sums.where("item is null").select("lang", F.col("n").alias("total"))
+    seen = (sums.where("item is not null").join(totals, "lang")
+            .where(F.col("n") >= F.col("total") * (min_share / 2)).select("item").distinct())
     blocks_seen = np.array([r.item for r in seen.collect()], np.int64)
     common = np.sort(blocks_seen.view(np.uint64))
     counts = rows.mapInArrow(_tally(common), "lang string, item long, n long").groupBy("lang", "item").agg(
