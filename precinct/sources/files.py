@@ -70,8 +70,12 @@ def read_incidents(spark: SparkSession, path: str, schema: StructType | None = s
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
-    """Overwrite a detail table at ``path`` as Parquet or headered CSV."""
-    writer = df.write.mode("overwrite")
+    """Overwrite a detail table at ``path`` as Parquet or headered CSV.
+
+    With ``partition_by`` the rows of one value are gathered first, and large
+    values split, so that a task does not write a small file for each value.
+    """
+    writer = (df.hint("rebalance", F.col(partition_by)) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     if fmt == "parquet":
