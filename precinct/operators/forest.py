@@ -76,6 +76,17 @@ def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskMode
     return RiskModel(PipelineModel(stages=list(prepared.stages) + [forest_model]), slots)
 
 
+def save_model(model: RiskModel, path: str) -> None:
+    """Write the fitted preprocessing and forest to a folder, replacing an earlier model there."""
+    model.pipeline.write().overwrite().save(path)
+
+
+def load_model(path: str) -> RiskModel:
+    """A model written by ``save_model``."""
+    pipeline = PipelineModel.load(path)
+    return RiskModel(pipeline, ml_stages.slot_names(pipeline))
+
+
 def score(model: RiskModel, df: DataFrame, threshold: float = DEFAULT.threshold) -> DataFrame:
     """Rows of ``df`` with the forest's probability of class 1 and the thresholded label."""
     scored = model.pipeline.transform(df)

@@ -253,7 +253,7 @@ def summary_reconciliation(cleaned: DataFrame, features: DataFrame) -> DataFrame
 # the integer sum S of the scaled values as sign(S) * floor((2|S| + u*n) /
 # (2*u*n)) / 10^d with u = 10^(s - d).
 
-def _sql_mean(expr: str, digits: int, scale: int = 0) -> str:
+def sql_mean(expr: str, digits: int, scale: int = 0) -> str:
     scaled = f"CAST(round(({expr}) * {10 ** scale}) AS HUGEINT)" if scale else f"CAST({expr} AS HUGEINT)"
     u = 10 ** (scale - digits) if scale >= digits else None
     s, n = f"sum({scaled})", f"count({expr})"
@@ -274,8 +274,8 @@ def _features_sql() -> str:
     return INCIDENT_FEATURES_SQL
 
 
-_RISK_MEAN = _sql_mean("risk_score", 3, 3)
-_SEV2 = _sql_mean("severity_score", 2)
+_RISK_MEAN = sql_mean("risk_score", 3, 3)
+_SEV2 = sql_mean("severity_score", 2)
 
 CRIME_BY_TYPE_SQL = f"""
 SELECT primary_type, CAST(count(*) AS BIGINT) AS crime_count
@@ -289,7 +289,7 @@ FROM ({_cleaned_sql()}) GROUP BY crime_hour
 
 CRIME_BY_DISTRICT_SQL = f"""
 SELECT district, CAST(count(*) AS BIGINT) AS crime_count,
-       {_SEV2} AS avg_severity, {_sql_mean("arrest_flag", 3)} AS arrest_rate
+       {_SEV2} AS avg_severity, {sql_mean("arrest_flag", 3)} AS arrest_rate
 FROM ({_cleaned_sql()}) GROUP BY district
 """
 
@@ -300,14 +300,14 @@ FROM ({_cleaned_sql()}) GROUP BY time_bucket
 
 CRIME_HOTSPOTS_SQL = f"""
 SELECT community_area, CAST(count(*) AS BIGINT) AS crime_count, {_SEV2} AS avg_severity,
-       {_sql_mean("latitude", 6, 9)} AS center_latitude,
-       {_sql_mean("longitude", 6, 9)} AS center_longitude
+       {sql_mean("latitude", 6, 9)} AS center_latitude,
+       {sql_mean("longitude", 6, 9)} AS center_longitude
 FROM ({_cleaned_sql()}) WHERE community_area IS NOT NULL GROUP BY community_area
 """
 
 RISK_SUMMARY_BY_DISTRICT_SQL = f"""
 SELECT district, CAST(count(*) AS BIGINT) AS crime_count, {_RISK_MEAN} AS avg_risk_score,
-       {_sql_mean("high_severity_target", 3)} AS high_severity_rate
+       {sql_mean("high_severity_target", 3)} AS high_severity_rate
 FROM ({_features_sql()}) GROUP BY district
 """
 
@@ -323,21 +323,21 @@ FROM ({_features_sql()}) GROUP BY primary_type
 
 DASHBOARD_DISTRICT_SUMMARY_SQL = f"""
 SELECT district, CAST(count(*) AS BIGINT) AS crime_count, {_RISK_MEAN} AS avg_risk_score,
-       {_sql_mean("high_severity_target", 3)} AS high_severity_rate,
-       {_sql_mean("arrest_flag", 3)} AS avg_arrest_rate,
-       {_sql_mean("domestic_flag", 3)} AS avg_domestic_rate
+       {sql_mean("high_severity_target", 3)} AS high_severity_rate,
+       {sql_mean("arrest_flag", 3)} AS avg_arrest_rate,
+       {sql_mean("domestic_flag", 3)} AS avg_domestic_rate
 FROM ({_features_sql()}) GROUP BY district
 """
 
 DASHBOARD_HOUR_SUMMARY_SQL = f"""
 SELECT crime_hour, CAST(count(*) AS BIGINT) AS crime_count, {_RISK_MEAN} AS avg_risk_score,
-       {_sql_mean("high_severity_target", 3)} AS high_severity_rate
+       {sql_mean("high_severity_target", 3)} AS high_severity_rate
 FROM ({_features_sql()}) GROUP BY crime_hour
 """
 
 DASHBOARD_TYPE_SUMMARY_SQL = f"""
 SELECT primary_type, CAST(count(*) AS BIGINT) AS crime_count, {_RISK_MEAN} AS avg_risk_score,
-       {_sql_mean("high_severity_target", 3)} AS high_severity_rate
+       {sql_mean("high_severity_target", 3)} AS high_severity_rate
 FROM ({_features_sql()}) GROUP BY primary_type
 """
 
@@ -399,7 +399,7 @@ def monthly_district_trend(cleaned: DataFrame) -> DataFrame:
 
 WEEKDAY_HOUR_HEATMAP_SQL = f"""
 SELECT crime_dayofweek, crime_hour, CAST(count(*) AS BIGINT) AS crime_count,
-       {_sql_mean("high_severity_target", 3)} AS high_severity_rate
+       {sql_mean("high_severity_target", 3)} AS high_severity_rate
 FROM ({_features_sql()}) GROUP BY crime_dayofweek, crime_hour
 """
 
@@ -425,8 +425,8 @@ def beat_hotspots(flagged: DataFrame) -> DataFrame:
 
 
 BEAT_HOTSPOTS_SQL = f"""
-SELECT beat, CAST(count(*) AS BIGINT) AS crime_count, {_sql_mean("high_severity_target", 3)} AS high_severity_rate,
-       {_sql_mean("latitude", 6, 9)} AS center_latitude, {_sql_mean("longitude", 6, 9)} AS center_longitude
+SELECT beat, CAST(count(*) AS BIGINT) AS crime_count, {sql_mean("high_severity_target", 3)} AS high_severity_rate,
+       {sql_mean("latitude", 6, 9)} AS center_latitude, {sql_mean("longitude", 6, 9)} AS center_longitude
 FROM ({_features_sql()}) WHERE beat IS NOT NULL GROUP BY beat
 """
 
@@ -439,8 +439,8 @@ def arrest_rate_by_type(cleaned: DataFrame) -> DataFrame:
 
 
 ARREST_RATE_BY_TYPE_SQL = f"""
-SELECT primary_type, crime_year, CAST(count(*) AS BIGINT) AS crime_count, {_sql_mean("arrest_flag", 3)} AS arrest_rate,
-       {_sql_mean("domestic_flag", 3)} AS domestic_share
+SELECT primary_type, crime_year, CAST(count(*) AS BIGINT) AS crime_count, {sql_mean("arrest_flag", 3)} AS arrest_rate,
+       {sql_mean("domestic_flag", 3)} AS domestic_share
 FROM ({_cleaned_sql()}) GROUP BY primary_type, crime_year
 """
 

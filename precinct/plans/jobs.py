@@ -111,6 +111,26 @@ def risk_model_run(spark: SparkSession, features_path: str, out: str, config: Ri
     return predictions
 
 
+def score_served_incidents(spark: SparkSession, extract: DataFrame, raw_pages: DataFrame, out: str,
+                           config: RiskConfig = DEFAULT) -> DataFrame:
+    """Train the risk model on the extract, save it, and score the incidents that the API serves now.
+
+    The model is the one of ``risk_model_run``. Scoring uses it as saved, so nothing is fitted on page
+    data. Writes ``model`` and ``scored``: the prediction columns, and ``in_extract`` for ids that the
+    extract has too.
+    """
+    def inputs(raw: DataFrame) -> DataFrame:
+        return model_prep.model_inputs(features.row_flags(cleaning.clean_incidents(raw), config))
+
+    split = model_prep.stratified_split(materialize(inputs(extract)), test_share=config.test_share, seed=config.seed)
+    forest.save_model(forest.train_risk_model(split.where(~F.col("is_test")), config), f"{out}/model")
+    served = inputs(pages.latest_incident_versions(pages.api_page_ingest(raw_pages)))
+    scored = forest.prediction_table(forest.score(forest.load_model(f"{out}/model"), served, config.threshold))
+    known = extract.select("id").distinct().withColumn("in_extract", F.lit(True))
+    write_table(scored.join(known, "id", "left").fillna(False, ["in_extract"]), f"{out}/scored")
+    return read_committed(spark, f"{out}/scored")
+
+
 def write_model_outputs(spark: SparkSession, model: forest.RiskModel, predictions: DataFrame,
                         out: str, threshold: float = DEFAULT.threshold) -> None:
     """Write metrics (4 decimals), confusion matrix, per-class report and importances."""
@@ -147,7 +167,7 @@ def dashboard_export(spark: SparkSession, features_path: str, predictions_path:
 STAGES = ("clean_and_summarize", "build_features", "risk_model_run", "dashboard_export")
 
 
-def _open_run(spark: SparkSession, root: str, state: str) -> str:
+def open_run(spark: SparkSession, root: str, state: str) -> str:
     """The marker folder of the first run over this input state that has not finished."""
     number = 0
     while is_committed(spark, f"{root}/_runs/{state}-{number}/finished"):
@@ -180,7 +200,7 @@ def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str, config: Ris
         "dashboard_export": lambda: dashboard_export(
             spark, f"{feat_dir}/features", f"{model_dir}/predictions", export_dir),
     }
-    run = _open_run(spark, root, state)
+    run = open_run(spark, root, state)
     for stage in STAGES:
         marker = f"{run}/{stage}"
         if is_committed(spark, marker):

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from precinct import schemas
-from precinct.operators import cleaning, evaluation, features, forest, model_prep, pages, summaries
-from precinct.plans import jobs
+from precinct.operators import cleaning, evaluation, features, forecast, forest, model_prep, pages, regions, summaries
+from precinct.plans import jobs, pulls
 from precinct.session import fresh_dir, materialize, shared_root
 from precinct.sources.files import read_table, write_summary, write_table
 from precinct.streaming import pages as stream_pages
@@ -338,6 +338,21 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  state=jobs.input_state(raw))
 
 
+def score_served_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "score_served_incidents")
+    return jobs.score_served_incidents(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out)
+
+
+def monthly_pull_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the feed month by month; a run that was stopped goes on where it was."""
+    feed = _pages(spark, tables_dir)
+    folder = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    run = jobs.open_run(spark, f"{shared_root(spark)}/monthly_pull_load/{folder}", jobs.input_state(feed))
+    report = pulls.load_monthly_pulls(spark, feed, run)
+    write_table(report, f"{run}/finished")
+    return report
+
+
 # Streams: each run processes the files present now, with its checkpoint
 # and sink in a fresh folder under the shared root.
 
@@ -401,3 +416,11 @@ def risk_quality_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_spike_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.district_spike_alerts(_cleaned(spark, tables_dir))
+
+
+def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return regions.hotspot_regions(_features(spark, tables_dir))
+
+
+def district_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stored(spark, "district_forecast", forecast.district_forecast(_cleaned(spark, tables_dir)))

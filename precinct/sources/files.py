@@ -31,8 +31,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # When reading, a quoted empty field comes back as this marker and is turned
-# into empty text afterwards; an unquoted empty field is null.
-EMPTY_MARKER = "\u0000"
+# into empty text afterwards; an unquoted empty field is null. No real text
+# is likely to equal it.
+EMPTY_MARKER = "\u0000empty text\u0000"
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": EMPTY_MARKER}
 CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "quoteAll": "false", "escapeQuotes": "true"}
 

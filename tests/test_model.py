@@ -2,12 +2,14 @@
 
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from precinct.operators import cleaning, features, forest, model_prep
+from precinct.config import DEFAULT
+from precinct.operators import cleaning, features, forest, model_prep, pages
 from precinct.plans import jobs
 from precinct.sources.files import read_table, write_table
 
@@ -76,3 +78,18 @@ def test_preprocessing_is_fitted_on_training_rows_only(spark, model_run):
     modes = {r.feature: r.mode for r in model_prep.mode_fill_values(train).collect()}
     learned = model.pipeline.stages[2]
     assert learned.getOrDefault(learned.values) == [modes[c] for c in learned.getInputCols()]
+
+
+def test_saved_model_scores_served_incidents(spark, tables_root, tmp_path):
+    extract, feed = (read_table(spark, f"{tables_root}/sf0.01", t) for t in ("incidents", "incident_pages"))
+    config = replace(DEFAULT, num_trees=20, max_depth=6)
+    scored = jobs.score_served_incidents(spark, extract, feed, f"{tmp_path}/run", config)
+    served = cleaning.clean_incidents(pages.latest_incident_versions(pages.api_page_ingest(feed)))
+    assert scored.count() == served.count() == scored.join(served, "id", "semi").count()
+    known = scored.where("in_extract")
+    assert known.count() == served.join(extract, "id", "semi").count() > 0
+    assert scored.where("not in_extract").join(extract, "id", "semi").count() == 0
+    assert scored.where("predicted_probability between 0 and 1").count() == scored.count()
+    assert scored.where((F.col("predicted_probability") > 0.3) != (F.col("predicted_target") == 1)).count() == 0
+    area = BinaryClassificationEvaluator(rawPredictionCol="predicted_probability", labelCol="actual_target")
+    assert area.evaluate(known.withColumn("actual_target", F.col("actual_target").cast("double"))) > 0.5
