@@ -8,7 +8,8 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from precinct.llm import components, exact_dedup, passage_dedup, simhash
+from precinct.llm import exact_dedup, passage_dedup, simhash
+from precinct.operators import components
 from tests.llm.corpus import odd_documents, sentence, texts_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
