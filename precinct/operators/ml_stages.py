@@ -143,10 +143,14 @@ def preprocessing_pipeline() -> Pipeline:
     ])
 
 
+def category_labels(prepared) -> list[list[str]]:
+    """The values seen when fitting, per categorical input of a fitted ``preprocessing_pipeline``."""
+    return next(s for s in prepared.stages if hasattr(s, "labelsArray")).labelsArray
+
+
 def slot_names(prepared) -> list[str]:
     """Names of the assembled slots of a fitted ``preprocessing_pipeline``."""
-    indexer = next(s for s in prepared.stages if hasattr(s, "labelsArray"))
     names = [f"num__{c}" for c in NUMERIC_INPUTS]
-    for c, labels in zip(CATEGORICAL_INPUTS, indexer.labelsArray):
+    for c, labels in zip(CATEGORICAL_INPUTS, category_labels(prepared)):
         names += [f"cat__{c}_{v}" for v in labels]
     return names

@@ -14,7 +14,6 @@ import math
 from fractions import Fraction
 
 from pyspark.ml import Pipeline
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,13 +146,14 @@ def one_hot_inputs(inputs: DataFrame, fit_rows: DataFrame | None = None) -> Data
     nothing. The encoding is the model's own preprocessing pipeline.
     """
     fitted = ml_stages.preprocessing_pipeline().fit(fit_rows if fit_rows is not None else inputs)
-    names = F.array(*[F.lit(n) for n in ml_stages.slot_names(fitted)])
-    dense = fitted.transform(inputs).select("id", vector_to_array(F.col("features")).alias("v"))
-    return (
-        dense.select("id", F.posexplode("v").alias("pos", "value"))
-        .where(F.col("value") != 0)
-        .select("id", F.element_at(names, F.col("pos") + 1).alias("feature"), "value")
-    )
+    entries = [F.struct(F.lit(f"num__{c}").alias("feature"), F.col(f"num__{c}").alias("value"))
+               for c in NUMERIC_INPUTS]
+    # The indexer numbers unseen values after the seen ones.
+    for c, seen in zip(CATEGORICAL_INPUTS, ml_stages.category_labels(fitted)):
+        entries.append(F.struct(F.concat(F.lit(f"cat__{c}_"), F.col(f"_mode_{c}").cast("string")).alias("feature"),
+                                (F.col(f"_idx_{c}") < len(seen)).cast("double").alias("value")))
+    return (fitted.transform(inputs).select("id", F.explode(F.array(*entries)).alias("entry"))
+            .select("id", "entry.feature", "entry.value").where(F.col("value") != 0))
 
 
 def class_weights(inputs: DataFrame, label: str = TARGET, max_classes: int = 10_000) -> dict:

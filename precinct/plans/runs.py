@@ -10,6 +10,7 @@ result is a written table write it under the session's shared folder (see
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,16 @@ def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return summaries.order_summary(back, summaries.SUMMARY_ORDER[name])
 
 
+def _resumable(spark: SparkSession, tables_dir: str, name: str, source: DataFrame,
+               job: Callable[[str], DataFrame]) -> DataFrame:
+    """Run ``job`` in the folder where a run over the same files stopped, or else in a new one."""
+    folder = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
+    run = jobs.open_run(spark, f"{shared_root(spark)}/{name}/{folder}", jobs.input_state(source))
+    result = job(run)
+    write_table(spark.range(1), f"{run}/finished")
+    return result
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incidents")
 
@@ -346,21 +357,18 @@ def score_served_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_pull_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the feed month by month; a run that was stopped goes on where it was."""
     feed = _pages(spark, tables_dir)
-    folder = hashlib.sha1(tables_dir.encode()).hexdigest()[:16]
-    run = jobs.open_run(spark, f"{shared_root(spark)}/monthly_pull_load/{folder}", jobs.input_state(feed))
-    report = pulls.load_monthly_pulls(spark, feed, run)
-    write_table(report, f"{run}/finished")
-    return report
+    return _resumable(spark, tables_dir, "monthly_pull_load", feed,
+                      lambda run: pulls.load_monthly_pulls(spark, feed, run))
 
 
 # Streams: each run processes the files present now, with its checkpoint
-# and sink in a fresh folder under the shared root.
+# and sink in a folder under the shared root; a stopped run resumes there.
 
 def _summary_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    out = fresh_dir(spark, f"streaming_{name}")
-    return stream_summaries.keep_summary_current(
-        spark, tables_dir, name, out, file_pattern="incidents.parquet"
-    )
+    return _resumable(
+        spark, tables_dir, f"streaming_{name}", _raw(spark, tables_dir),
+        lambda run: stream_summaries.keep_summary_current(
+            spark, tables_dir, name, run, file_pattern="incidents.parquet"))
 
 
 def streaming_crime_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,8 +388,9 @@ def streaming_risk_summary_by_district(spark: SparkSession, tables_dir: str) ->
 
 
 def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "streaming_page_ingest")
-    return stream_pages.ingest_page_stream(spark, tables_dir, out, file_pattern="incident_pages.parquet")
+    return _resumable(
+        spark, tables_dir, "streaming_page_ingest", _pages(spark, tables_dir),
+        lambda run: stream_pages.ingest_page_stream(spark, tables_dir, run, file_pattern="incident_pages.parquet"))
 
 
 # Dashboard views beyond the published summaries.

@@ -51,6 +51,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Classify, parse and write one micro-batch of pages; safe to run again for the same id."""
     spark = batch.sparkSession
     known = _earlier_keys(spark, out, batch_id)
+    if known is not None:
+        # A retry repeats its page's request offset: other offsets are not looked at again.
+        known = known.join(batch.select("request_offset").distinct(), "request_offset", "semi")
     classified = pages.classify_pages(batch, known_keys=known).persist()
     try:
         _write(pages.parsed_page_rows(classified), f"{out}/rows", batch_id)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from precinct.operators import cleaning, features, pages, summaries
+from precinct.plans import runs
 from precinct.sources.files import read_table
 from precinct.streaming import pages as stream_pages
 from precinct.streaming import summaries as stream_summaries
@@ -80,3 +81,22 @@ def test_page_stream_survives_restart_and_replay(spark, tables_root):
     batch = spark.read.parquet(paths[1])
     stream_pages.ingest_batch(batch, 1, out)
     _same(want, stream_pages.ingested_rows(spark, out))
+
+
+def test_stopped_stream_run_resumes_in_its_folder(spark, tables_root, monkeypatch):
+    tables, folders = os.path.join(tables_root, "sf0.001"), []
+    keep = runs.stream_summaries.keep_summary_current
+
+    def stops_once(spark, source, name, out, **options):
+        folders.append(out)
+        result = keep(spark, source, name, out, **options)
+        if len(folders) == 1:
+            raise RuntimeError("stopped")
+        return result
+
+    monkeypatch.setattr(runs.stream_summaries, "keep_summary_current", stops_once)
+    with pytest.raises(RuntimeError, match="stopped"):
+        runs.streaming_crime_by_hour(spark, tables)
+    resumed, fresh = (sorted(map(tuple, runs.streaming_crime_by_hour(spark, tables).collect())) for _ in range(2))
+    assert resumed == fresh == sorted(map(tuple, runs.crime_by_hour(spark, tables).collect()))
+    assert folders[0] == folders[1] != folders[2]
