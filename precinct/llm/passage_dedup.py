@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,39 +14,41 @@ from precinct.llm.texts import blocks, id_and_text, read_documents, utf8, window
 from precinct.session import materialize
 
 MINIMISER_WORDS = 4
+_PLACE_BITS = np.uint64(30)
 NEIGHBOURS = 8
-_SUFFIX = "code long, doc_id long, pos int, around binary"
+_SUFFIX = "code long, doc_id long, pos int, open long, around binary"
 _FOUND = f"{_SUFFIX}, source_id long, start int, end int"
+_NAMES = ["code", "doc_id", "pos", "open", "around", "source_id", "start", "end"]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _slide(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
-    """The smallest or largest of each ``size`` neighbouring values."""
-    out, reach = values, 1
+def _smallest(values: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of each ``size`` neighbouring values."""
+    reach = 1
     while reach < size:
         step = min(reach, size - reach)
-        out = pick(out[:len(out) - step], out[step:])
+        values = np.minimum(values[:len(values) - step], values[step:])
         reach += step
-    return out
+    return values
 
 
-def _kept_positions(codes: np.ndarray, bounds: np.ndarray, window: int, min_words: int) -> np.ndarray:
-    """Positions that hold the smallest word-group code of some window inside a run of ``min_words``.
+def _kept_positions(codes: np.ndarray, bounds: np.ndarray, window: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the kept suffixes, and which runs of ``min_words`` words belong to each.
 
-    Where the same word repeats on and on, every position ties; one in ``window`` stays, from the first.
+    A run belongs to the first of the smallest word-group codes in its first ``window`` positions,
+    which its own words decide. Bit k of a suffix's mask stands for the run that begins k words before it.
     """
-    marks = window_codes(codes, MINIMISER_WORDS)
-    if len(marks) < window:
-        return np.empty(0, np.int64)
-    lowest = _slide(marks, window, np.minimum)
     sizes = np.diff(bounds)
     room = np.repeat(bounds[1:], sizes) - np.arange(len(codes))
-    lowest = np.where(room[:len(lowest)] >= min_words, lowest, np.uint64(0))
-    edge = np.zeros(window - 1, np.uint64)
-    highest = _slide(np.concatenate([edge, lowest, edge]), window, np.maximum)
-    place = np.arange(len(marks))
-    tied = np.concatenate([[False], marks[1:] == marks[:-1]])
-    since = place - np.maximum.accumulate(np.where(tied, 0, place))
-    return np.flatnonzero((highest[:len(marks)] == marks) & (marks > 0) & (since % window == 0))
+    begins = np.flatnonzero(room >= min_words)
+    marks = window_codes(codes, MINIMISER_WORDS)
+    place = np.arange(len(marks), dtype=np.uint64)  # in the low bits, it breaks ties and names the position
+    marks = marks >> _PLACE_BITS << _PLACE_BITS | place
+    owner = (_smallest(marks, window)[begins] & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
+    at, first, count = np.unique(owner, return_index=True, return_counts=True)
+    one = np.int64(1)
+    farthest = at - begins[first]
+    return at, (one << (farthest + 1)) - (one << (farthest - count + 1))
 
 
 def _suffixes(min_words: int, window: int):
@@ -59,17 +62,16 @@ def _suffixes(min_words: int, window: int):
             if len(starts) < min_words:
                 continue
             codes = word_codes(data, starts, ends)
-            at = _kept_positions(codes, bounds, window, min_words)
-            row = np.searchsorted(bounds, at, "right") - 1
-            at, row = (x[at + core <= bounds[row + 1]] for x in (at, row))
+            at, runs = _kept_positions(codes, bounds, window, min_words)
             if not len(at):
                 continue
-            short = (codes >> np.uint64(40)).astype(np.uint8)
+            row = np.searchsorted(bounds, at, "right") - 1
+            short = (codes >> np.uint64(40)).astype("<u2")
             reach = np.concatenate([-1 - np.arange(side), core + np.arange(side)])
             places = at[:, None] + reach
             outside = (places < bounds[row][:, None]) | (places >= bounds[row + 1][:, None])
             around = short[np.clip(places, 0, len(short) - 1)]
-            around = np.hstack([around, np.packbits(outside, axis=1)])
+            around = np.hstack([around.view(np.uint8), np.packbits(outside, axis=1)])
             width = around.shape[1]
             binary = pa.Array.from_buffers(pa.binary(), len(at), [
                 None, pa.py_buffer(np.arange(0, width * len(at) + 1, width, dtype=np.int32)),
@@ -77,7 +79,7 @@ def _suffixes(min_words: int, window: int):
             ids = block.column("doc_id").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(window_codes(codes, core)[at].view(np.int64)), pa.array(ids[row]),
-                 pa.array((at - bounds[row]).astype(np.int32)), binary], ["code", "doc_id", "pos", "around"])
+                 pa.array((at - bounds[row]).astype(np.int32)), pa.array(runs), binary], _NAMES[:5])
     return run
 
 
@@ -87,60 +89,104 @@ def _equal_run(mine: np.ndarray, other: np.ndarray, outside: np.ndarray) -> np.n
     return differs.argmax(1)
 
 
+def _surroundings(column: pa.ChunkedArray | pa.Array, side: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word codes on the left and right of each suffix's core, nearest first, and which lie outside its document."""
+    raw = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    codes = np.ascontiguousarray(raw[:, :4 * side]).view("<u2")
+    return codes, np.unpackbits(raw[:, 4 * side:], axis=1)[:, :2 * side].astype(bool)
+
+
+def _mask(left: np.ndarray, right: np.ndarray, side: int) -> np.ndarray:
+    """Bit k is set if the run that begins k words before the core lies within ``left`` and ``right`` words of it."""
+    one = np.int64(1)
+    return ((one << (left + 1)) - 1) & ~((one << (side - right)) - 1)
+
+
 def _compare_neighbours(min_words: int, window: int):
     """Compare each suffix with its nearest neighbours and the first of its equals; rows come sorted.
 
     A suffix of a later document is a repeat when the shared words before, in and after the core
-    number at least ``min_words``. The first suffix of a task and the last group's ends are also
-    passed on, since their neighbours may lie in another task.
+    number at least ``min_words``. A run of ``min_words`` words is settled once an earlier document is
+    known to have it. Suffixes that have more equals than they were compared with, or equals in
+    another task, are passed on with their open runs. Settled runs show later documents nothing new.
     """
     core = min_words - window + 1
     side = window - 1
 
-    def seam(batch: pa.RecordBatch) -> pa.RecordBatch:
-        none = pa.nulls(batch.num_rows, pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [*batch.columns, none, none.cast(pa.int32()), none.cast(pa.int32())],
-            ["code", "doc_id", "pos", "around", "source_id", "start", "end"])
+    def passed_on(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for batch in table.filter(pc.not_equal(table["open"], 0)).combine_chunks().to_batches():
+            none = pa.nulls(batch.num_rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, none, none.cast(pa.int32()), none.cast(pa.int32())], _NAMES)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, first_code = None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            if held is None:
-                yield seam(batch.slice(0, 1))
             skip = 0 if held is None else held.num_rows
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+            table = pa.Table.from_batches([batch])
+            table = (table if held is None else pa.concat_tables([held, table])).combine_chunks()
             code, doc, pos = (table.column(k).to_numpy() for k in range(3))
+            first_code = code[0] if held is None else first_code
             n = len(code)
-            around = np.frombuffer(b"".join(table.column(3).to_pylist()), np.uint8).reshape(n, -1)
-            outside = np.unpackbits(around[:, 2 * side:], axis=1)[:, :2 * side].astype(bool)
+            left_open = table.column(3).to_numpy().copy()
+            around, outside = _surroundings(table.column(4), side)
             fresh = np.concatenate([[True], code[1:] != code[:-1]])
             head = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-            best = np.zeros((4, n), np.int64)
+            reach, longest, source = np.zeros((2, n), np.int64), np.zeros(n, np.int64), np.zeros(n, np.int64)
             rows = np.arange(skip, n)
             for step in range(NEIGHBOURS + 1):
-                rows = rows[(rows - step >= head[rows]) & (best[0, rows] < core + 2 * side)]
+                rows = rows[(rows - step >= head[rows]) & (left_open[rows] != 0)]
                 other = rows - step if step else head[rows]
                 apart = outside[rows] | outside[other]
-                left = _equal_run(around[rows, :side], around[other, :side], apart[:, :side])
-                right = _equal_run(around[rows, side:2 * side], around[other, side:2 * side], apart[:, side:])
-                total = np.where(doc[other] != doc[rows], left + core + right, 0)
-                longer = total > best[0, rows]
-                best[:, rows[longer]] = np.stack([total, left, right, doc[other]])[:, longer]
-            hit = np.flatnonzero(best[0] >= min_words)
+                ends = np.stack([_equal_run(around[rows, :side], around[other, :side], apart[:, :side]),
+                                 _equal_run(around[rows, side:], around[other, side:], apart[:, side:])])
+                total = np.where(doc[other] != doc[rows], ends.sum(0) + core, 0)
+                shared = total >= min_words
+                reach[:, rows[shared]] = np.maximum(reach[:, rows[shared]], ends[:, shared])
+                longer = shared & (total > longest[rows])
+                longest[rows[longer]], source[rows[longer]] = total[longer], doc[other[longer]]
+                left_open[rows[shared]] &= ~_mask(*ends[:, shared], side)
+            hit = np.flatnonzero(longest)
             if len(hit):
                 nothing = pa.nulls(len(hit), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [nothing, pa.array(doc[hit]), nothing.cast(pa.int32()), pa.nulls(len(hit), pa.binary()),
-                     pa.array(best[3, hit]), pa.array((pos[hit] - best[1, hit]).astype(np.int32)),
-                     pa.array((pos[hit] + core + best[2, hit]).astype(np.int32))],
-                    ["code", "doc_id", "pos", "around", "source_id", "start", "end"])
-            ends = np.unique([head[-1], *range(max(head[-1], n - NEIGHBOURS), n)])
-            held = table.take(pa.array(ends)).combine_chunks().to_batches()[0]
+                    [nothing, pa.array(doc[hit]), nothing.cast(pa.int32()), nothing, pa.nulls(len(hit), pa.binary()),
+                     pa.array(source[hit]), pa.array((pos[hit] - reach[0, hit]).astype(np.int32)),
+                     pa.array((pos[hit] + core + reach[1, hit]).astype(np.int32))], _NAMES)
+            many = np.bincount(np.cumsum(fresh))[np.cumsum(fresh)] > NEIGHBOURS + 1
+            table = table.set_column(3, "open", pa.array(left_open))
+            yield from passed_on(table.filter(pa.array(many | (code == first_code))))
+            last = np.unique([head[-1], *range(max(head[-1], n - NEIGHBOURS), n)])
+            held = table.take(pa.array(last))
         if held is not None:
-            yield seam(held)
+            yield from passed_on(held)
+    return run
+
+
+def _runs(min_words: int, window: int):
+    """A 64-bit code of every open run of ``min_words`` words around a suffix's core."""
+    side = window - 1
+
+    def prefixes(codes: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(codes), side + 1), np.uint64)
+        for k in range(side):
+            out[:, k + 1] = (out[:, k] + codes[:, k] + np.uint64(1)) * _STEP
+        return out ^ (out >> np.uint64(31))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            code, doc, pos = (batch.column(k).to_numpy() for k in range(3))
+            around, _ = _surroundings(batch.column(4), side)
+            is_open = (batch.column(3).to_numpy()[:, None] >> np.arange(side + 1) & 1).astype(bool)
+            runs = ((code.view(np.uint64)[:, None] + prefixes(around[:, :side])) * _STEP
+                    + prefixes(around[:, side:])[:, ::-1])
+            row, left = np.nonzero(is_open)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(runs[is_open].view(np.int64)), pa.array(doc[row]), pa.array((pos[row] - left).astype(np.int32))],
+                ["run", "doc_id", "start"])
     return run
 
 
@@ -152,31 +198,43 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 25, id
     its first word, from 0) and ``n_words``; overlapping passages of a document are one row.
 
     Only suffixes at minimiser positions are kept: those with the smallest code of four words among
-    ``window`` neighbours. Any shared run of ``min_words`` words keeps the same suffix in both
-    documents. Suffixes are sorted by a 64-bit code of their first words, then by document, and
-    compared with the first and the nearest ``NEIGHBOURS`` of their equals; matches are extended left and right word by word. Sorting by
-    range splits a passage that a third of all documents share over many tasks. Words just outside
-    the sorted part are compared by 8-bit codes, so one end in 256 may reach a word too far.
-
-    Repeats inside one document do not count, nor do those between rows of equal id. Null, empty
-    and short texts have no passages. Other columns are ignored.
+    the first ``window`` positions of some run of ``min_words`` words. A run that two documents share
+    keeps the same suffix in both. Suffixes are sorted by a 64-bit code of their first words, then by document, and
+    compared with the first and the nearest ``NEIGHBOURS`` of their equals; matches are extended
+    left and right word by word. Sorting by range splits a passage that a third of all documents
+    share over many tasks.
+
+    Where a suffix has more equals than that, or some in another task, its runs of ``min_words``
+    words without a match are looked up among those of all its equals, so no match is lost in a
+    large group. ``window`` is at most 62, and leaves a core of at least ``MINIMISER_WORDS``. Words
+    outside the sorted part are compared by 16-bit codes: one end in 65,536 may reach a word too far.
+
+    Repeats inside one document do not count, nor do those between rows of equal id. Rows without an
+    id and null, empty and short texts have no passages. Other columns are ignored.
     """
-    suffixes = id_and_text(docs, id_col, text_col).mapInArrow(_suffixes(min_words, window), _SUFFIX)
+    if not 1 < window <= min(62, min_words - MINIMISER_WORDS + 1):
+        raise ValueError(f"no window of {window} words fits passages of {min_words}")
+    suffixes = (id_and_text(docs, id_col, text_col).where("doc_id is not null")
+                .mapInArrow(_suffixes(min_words, window), _SUFFIX))
     order = ["code", "doc_id", "pos"]
-    compare = _compare_neighbours(min_words, window)
-    found = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, _FOUND))
-    seams = (found.where("code is not null").select("code", "doc_id", "pos", "around").distinct()
-             .repartition(1).sortWithinPartitions(*order).mapInArrow(compare, _FOUND))
-    hits = found.where("code is null").union(seams.where("code is null"))
+    found = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .mapInArrow(_compare_neighbours(min_words, window), _FOUND))
+    runs = (found.where("code is not null").select("code", "doc_id", "pos", "open", "around")
+            .mapInArrow(_runs(min_words, window), "run long, doc_id long, start int"))
+    firsts = (runs.groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
+              .where("source_id < last_id"))
+    looked_up = (runs.join(firsts, "run").where("source_id < doc_id")
+                 .select("doc_id", "source_id", "start", (F.col("start") + min_words).alias("end")))
+    hits = found.where("code is null").select("doc_id", "source_id", "start", "end").union(looked_up)
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (hits.select("doc_id", "source_id", "start", "end").distinct()
+    return (hits.groupBy("doc_id", "start", "end").agg(F.min("source_id").alias("source_id"))
             .withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
             .withColumn("passage", F.sum("opens").over(by_start))
             .groupBy("doc_id", "passage")
             .agg(F.min("source_id").alias("source_id"), F.min("start").alias("start"),
                  (F.max("end") - F.min("start")).alias("n_words"))
-            .drop("passage"))
+            .select("doc_id", "source_id", "start", "n_words"))
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -111,6 +111,24 @@ def test_passages_are_those_of_brute_force(spark):
     assert all(r.source_id < r.doc_id for r in found)
 
 
+def test_passages_inside_a_large_group_of_equal_cores(spark):
+    """All documents share 30 words; those with the same words around them lie far apart in the group."""
+    rng = random.Random(5)
+    core = sentence(rng, 30)
+    sides = [(sentence(rng, 14), sentence(rng, 14)) for _ in range(40)]
+    rows = []
+    for doc_id in range(160):
+        left, right = sides[doc_id % 40]
+        rows.append((doc_id, " ".join([sentence(rng, 20), left, core, right, sentence(rng, 20)])))
+    rows.append((None, rows[0][1]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    words = {i: WORD.findall(t) for i, t in rows if i is not None}
+    want = shared_words(words, 50)
+    got = {(r.doc_id, j) for r in passage_dedup.repeated_passages(docs).collect()
+           for j in range(r.start, r.start + r.n_words)}
+    assert got == want and len(want) == 120 * 58
+
+
 def test_cutting_passages_keeps_the_rest(spark):
     docs = odd_documents(spark)
     cut = passage_dedup.cut_repeated_passages(docs)
