@@ -237,18 +237,22 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 25, id
             .select("doc_id", "source_id", "start", "n_words"))
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
-        out = []
-        for text, spans in zip(block.column("text").to_pylist(), block.column("spans").to_pylist()):
-            data = np.frombuffer(text.encode(), np.uint8)
-            starts, _, _ = word_bounds(data, np.array([0, len(data)]))
-            edges, keep, at = np.append(starts, len(data)), [], 0
-            for span in sorted(spans, key=lambda s: s["start"]):
-                keep.append(data[at:edges[span["start"]]])
-                at = edges[span["start"] + span["n_words"]]
-            out.append(np.concatenate([*keep, data[at:]]).tobytes().decode())
-        yield pa.RecordBatch.from_arrays([block.column("doc_id"), pa.array(out, pa.string())], ["_id", "_cut"])
+def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text without the words of its spans; null where it has none."""
+    out = []
+    for text, cuts in zip(texts, spans):
+        if not cuts.is_valid:
+            out.append(None)
+            continue
+        data = np.frombuffer(text.as_py().encode(), np.uint8)
+        starts, _, _ = word_bounds(data, np.array([0, len(data)]))
+        edges, keep, at = np.append(starts, len(data)), [], 0
+        for span in sorted(cuts.as_py(), key=lambda s: s["start"]):
+            start, end = (min(k, len(starts)) for k in (span["start"], span["start"] + span["n_words"]))
+            keep.append(data[at:edges[start]])
+            at = edges[end]
+        out.append(np.concatenate([*keep, data[at:]]).tobytes().decode())
+    return pa.array(out, pa.string())
 
 
 def cut_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id",
@@ -256,14 +260,18 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "d
     """The documents without the passages that an earlier document has, with all their columns.
 
     A document of which no word is left goes; one that had no word to begin with stays as it is.
+    Rows that repeat an id are cut at the same words. Texts are shuffled once at most, and only those with a
+    passage to cut leave the JVM.
     """
     spans = (repeated_passages(docs, min_words, id_col=id_col, text_col=text_col)
-             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("spans"))
-             .withColumnRenamed("doc_id", "_span_id"))
-    touched = id_and_text(docs, id_col, text_col).join(spans, F.col("doc_id") == F.col("_span_id"))
-    cut = touched.select("doc_id", "text", "spans").mapInArrow(_cut, "_id long, _cut string")
-    return (docs.join(cut, docs[id_col] == F.col("_id"), "left")
-            .where(F.col("_id").isNull() | F.col("_cut").rlike(r"[^\x20\x09-\x0D]"))
+             .groupBy(F.col("doc_id").alias("_span_id"))
+             .agg(F.collect_list(F.struct("start", "n_words")).alias("_spans")))
+    # Nondeterministic, so that the filter below does not run the function a second time.
+    cut = F.arrow_udf(_cut, "string").asNondeterministic()
+    touched = F.when(F.col("_spans").isNotNull(), docs[text_col])
+    return (docs.join(spans, docs[id_col] == F.col("_span_id"), "left")
+            .select(*[docs[c] for c in docs.columns], cut(touched, "_spans").alias("_cut"))
+            .where(F.col("_cut").isNull() | F.col("_cut").rlike(r"[^\x20\x09-\x0D]"))
             .select(*[F.coalesce("_cut", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns]))
 
 
