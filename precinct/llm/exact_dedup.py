@@ -37,7 +37,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 keep: str = "smallest") -> DataFrame:
-    """The documents that stay, with all their columns."""
+    """The documents that stay, with all their columns; rows without an id stay."""
     dropped = (find_copies(docs, id_col, text_col, keep).where("not kept")
                .select(F.col("doc_id").alias("_dropped")))
     return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")

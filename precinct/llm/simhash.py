@@ -153,7 +153,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
-    """One document of each component, that with the smallest id, with all its columns."""
+    """One document of each component, that with the smallest id, with all its columns; rows without an id stay."""
     dropped = (near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
                .where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")))
     return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
