@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from precinct import schemas
-from precinct.operators import cleaning, evaluation, features, forecast, forest, model_prep, pages, regions, summaries
+from precinct.operators import (change_points, cleaning, evaluation, features, forecast, forest, hotspots, model_prep, nearby,
+                                pages, patterns, ranking, regions, sketches, summaries)
 from precinct.plans import jobs, pulls
 from precinct.session import fresh_dir, materialize, shared_root
 from precinct.sources.files import read_table, write_summary, write_table
@@ -433,3 +434,41 @@ def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def district_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored(spark, "district_forecast", forecast.district_forecast(_cleaned(spark, tables_dir)))
+
+
+def near_repeat_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearby.near_repeat_pairs(_cleaned(spark, tables_dir))
+
+
+def hotspot_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.hotspot_significance(_cleaned(spark, tables_dir))
+
+
+def adaptive_density_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hotspots.adaptive_density_cells(_cleaned(spark, tables_dir))
+
+
+def district_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return change_points.district_change_points(_cleaned(spark, tables_dir))
+
+
+def offence_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.offence_patterns(_cleaned(spark, tables_dir))
+
+
+def summary_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary per district and month, then answer from the stored summaries alone."""
+    return sketches.yearly_risk(_stored(spark, "summary_sketches", sketches.district_month_sketches(_features(spark, tables_dir))))
+
+
+# How good the stored scores are.
+
+def ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.ranking_quality(_scores(spark, tables_dir))
+
+
+def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the calibration steps for later scores, and apply them to the present ones."""
+    scores = _scores(spark, tables_dir)
+    steps = _stored(spark, "calibration_steps", ranking.calibration_steps(scores))
+    return ranking.calibrate(scores.select("id", "actual_target", "predicted_probability").distinct(), steps)
