@@ -3,10 +3,10 @@
 A job writes every output under one output folder. Spark marks a finished
 write with a ``_SUCCESS`` file, written at job commit, and readers here
 only read outputs that carry it, so a half-written output is never read. A
-multi-stage run records each finished stage in a small marker table under
-``_runs``; started again after a stop, it skips the stages already
+multi-stage run records each finished stage in a small marker table in its
+own folder; started again after a stop, it skips the stages already
 recorded and resumes from the first unfinished one. A finished run is never
-resumed: the next one replaces its outputs.
+resumed: the next one starts anew.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from precinct import schemas
 from precinct.config import DEFAULT, RiskConfig
 from precinct.operators import cleaning, evaluation, features, forest, model_prep, pages, summaries
 from precinct.session import materialize
+from precinct.sources import versions
 from precinct.sources.files import CSV_READ_OPTIONS, read_csv_table, write_summaries, write_summary, write_table
 
 OUTPUT_SCHEMA = "output string, n_rows bigint"
@@ -168,11 +169,11 @@ STAGES = ("clean_and_summarize", "build_features", "risk_model_run", "dashboard_
 
 
 def open_run(spark: SparkSession, root: str, state: str) -> str:
-    """The marker folder of the first run over this input state that has not finished."""
+    """The folder of the first run over this input state that has not finished."""
     number = 0
-    while is_committed(spark, f"{root}/_runs/{state}-{number}/finished"):
+    while is_committed(spark, f"{root}/runs/{state}-{number}/finished"):
         number += 1
-    return f"{root}/_runs/{state}-{number}"
+    return f"{root}/runs/{state}-{number}"
 
 
 def input_state(df: DataFrame) -> str:
@@ -186,12 +187,14 @@ def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str, config: Ris
                      state: str = "run") -> DataFrame:
     """Run cleaning, features, model and export in order, resuming after a stop.
 
-    Each stage reads what the one before wrote. A stage counts as done only
-    when its marker table is committed, and the marker is written after all
-    of the stage's outputs. Only an unfinished run over the same input
-    ``state`` resumes. Returns one row per sized output.
+    A run has a folder of its own under ``root``, with the tables of every stage, so runs over other
+    inputs cannot change what it reads or reports. Each stage reads what the one before wrote. A stage
+    counts as done only when its marker table is committed, after all of its outputs. Only an
+    unfinished run over the same input ``state`` with the same ``config`` resumes. At the end the
+    run becomes the current version of ``root`` (see ``sources.versions``). Returns one row per sized output.
     """
-    clean_dir, feat_dir, model_dir, export_dir = (f"{root}/{s}" for s in STAGES)
+    run = open_run(spark, root, f"{state}-{hashlib.sha1(repr(config).encode()).hexdigest()[:8]}")
+    clean_dir, feat_dir, model_dir, export_dir = (f"{run}/{s}" for s in STAGES)
     steps: dict[str, Callable[[], DataFrame]] = {
         "clean_and_summarize": lambda: clean_and_summarize(spark, raw, clean_dir),
         "build_features": lambda: build_features(spark, f"{clean_dir}/cleaned", feat_dir, config),
@@ -200,17 +203,17 @@ def full_refresh_run(spark: SparkSession, raw: DataFrame, root: str, config: Ris
         "dashboard_export": lambda: dashboard_export(
             spark, f"{feat_dir}/features", f"{model_dir}/predictions", export_dir),
     }
-    run = open_run(spark, root, state)
     for stage in STAGES:
-        marker = f"{run}/{stage}"
+        marker = f"{run}/done/{stage}"
         if is_committed(spark, marker):
             continue
         counts = steps[stage]()
         counts.coalesce(1).write.mode("overwrite").parquet(marker)
     shapes = _stage_shapes(spark, raw, clean_dir, feat_dir)
-    shapes.coalesce(1).write.mode("overwrite").parquet(f"{root}/stage_shapes")
-    shapes.coalesce(1).write.mode("overwrite").parquet(f"{run}/finished")
-    parts = [read_committed(spark, f"{run}/{s}") for s in STAGES]
+    shapes.coalesce(1).write.mode("overwrite").parquet(f"{run}/stage_shapes")
+    versions.point_to(spark, root, run)
+    write_table(spark.range(1), f"{run}/finished")
+    parts = [read_committed(spark, f"{run}/done/{s}") for s in STAGES]
     # The export republishes features and predictions; they are counted once.
     parts[-1] = parts[-1].where(F.col("output").startswith("dashboard_"))
     everything = parts[0]
@@ -243,12 +246,16 @@ def ingest_pages(spark: SparkSession, raw_pages: DataFrame, out: str) -> DataFra
     """Parse pages into the raw incident table and quarantine rejected pages and records.
 
     Writes ``rows``, ``rejected_pages`` and ``malformed_records``; the pages
-    are classified once and reused by all three outputs.
+    are classified once and reused by all three outputs. Called again with the
+    same pages and ``out`` after a stop, it writes only the outputs still missing.
     """
-    classified = materialize(pages.classify_pages(raw_pages))
-    write_table(pages.parsed_page_rows(classified), f"{out}/rows")
-    write_table(pages.rejected_pages(classified), f"{out}/rejected_pages")
-    write_table(pages.malformed_records(classified), f"{out}/malformed_records")
+    outputs = {"rows": pages.parsed_page_rows, "rejected_pages": pages.rejected_pages,
+               "malformed_records": pages.malformed_records}
+    missing = [name for name in outputs if not is_committed(spark, f"{out}/{name}")]
+    if missing:
+        classified = materialize(pages.classify_pages(raw_pages))
+        for name in missing:
+            write_table(outputs[name](classified), f"{out}/{name}")
     return read_committed(spark, f"{out}/rows", schemas.PAGE_ROWS)
 
 

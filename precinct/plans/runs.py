@@ -10,7 +10,7 @@ result is a written table write it under the session's shared folder (see
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,25 +20,40 @@ from precinct import schemas
 from precinct.operators import (change_points, cleaning, evaluation, features, forecast, forest, hotspots, model_prep, nearby,
                                 pages, patterns, ranking, regions, sketches, summaries)
 from precinct.plans import jobs, pulls
-from precinct.session import fresh_dir, materialize, shared_root
+from precinct.session import materialize, shared_root
+from precinct.sources import versions
 from precinct.sources.files import read_table, write_summary, write_table
 from precinct.streaming import pages as stream_pages
 from precinct.streaming import summaries as stream_summaries
 
 
-def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write a detail table under a fresh folder of the shared root; return the stored table."""
-    out = fresh_dir(spark, name)
-    write_table(df, out)
-    return jobs.read_committed(spark, out, StructType(df.schema.fields))
+def _place(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the job ``name`` keeps its outputs for a tables folder, beside those of the other jobs."""
+    return f"{shared_root(spark)}/published/{hashlib.sha1(tables_dir.encode()).hexdigest()[:16]}/{name}"
 
 
-def _published(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write a summary as one sorted CSV file with a header; return it, read back and sorted."""
-    out = fresh_dir(spark, name)
-    write_summary(df, out, summaries.SUMMARY_ORDER[name])
-    back = jobs.read_committed(spark, out, StructType(df.schema.fields), "csv")
-    return summaries.order_summary(back, summaries.SUMMARY_ORDER[name])
+def _replaced(spark: SparkSession, tables_dir: str, name: str, job: Callable[[str], DataFrame]) -> DataFrame:
+    """Run ``job`` in a folder that then replaces the outputs of its last run over the same tables folder."""
+    return versions.replace(spark, _place(spark, tables_dir, name), job)
+
+
+def _stored(spark: SparkSession, tables_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a detail table in place of an earlier one; return the stored table."""
+    def write(out: str) -> DataFrame:
+        write_table(df, out)
+        return jobs.read_committed(spark, out, StructType(df.schema.fields))
+    return _replaced(spark, tables_dir, name, write)
+
+
+def _published(spark: SparkSession, tables_dir: str, name: str, df: DataFrame,
+               order: Sequence[tuple[str, bool]] | None = None) -> DataFrame:
+    """Write a summary as one sorted CSV file with a header, in place of an earlier one; return it, read back and sorted."""
+    order = summaries.SUMMARY_ORDER[name] if order is None else order
+
+    def write(out: str) -> DataFrame:
+        write_summary(df, out, order)
+        return summaries.order_summary(jobs.read_committed(spark, out, StructType(df.schema.fields), "csv"), order)
+    return _replaced(spark, tables_dir, name, write)
 
 
 def _resumable(spark: SparkSession, tables_dir: str, name: str, source: DataFrame,
@@ -75,11 +90,11 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaning.
 
 def clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, "clean_incidents", _cleaned(spark, tables_dir))
+    return _stored(spark, tables_dir, "clean_incidents", _cleaned(spark, tables_dir))
 
 
 def rejected_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, "rejected_incidents", cleaning.rejected_incidents(_raw(spark, tables_dir)))
+    return _stored(spark, tables_dir, "rejected_incidents", cleaning.rejected_incidents(_raw(spark, tables_dir)))
 
 
 def parse_incident_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,64 +114,64 @@ def severity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, "source_extract", cleaning.source_extract(_raw(spark, tables_dir)))
+    return _stored(spark, tables_dir, "source_extract", cleaning.source_extract(_raw(spark, tables_dir)))
 
 
 def capped_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     capped = cleaning.capped_extract(cleaning.source_extract(_raw(spark, tables_dir)))
-    return _stored(spark, "capped_extract", capped)
+    return _stored(spark, tables_dir, "capped_extract", capped)
 
 
 # Summaries of the cleaned table.
 
 def crime_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "crime_by_type", summaries.crime_by_type(_cleaned(spark, tables_dir)))
+    return _published(spark, tables_dir, "crime_by_type", summaries.crime_by_type(_cleaned(spark, tables_dir)))
 
 
 def crime_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "crime_by_hour", summaries.crime_by_hour(_cleaned(spark, tables_dir)))
+    return _published(spark, tables_dir, "crime_by_hour", summaries.crime_by_hour(_cleaned(spark, tables_dir)))
 
 
 def crime_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "crime_by_district", summaries.crime_by_district(_cleaned(spark, tables_dir)))
+    return _published(spark, tables_dir, "crime_by_district", summaries.crime_by_district(_cleaned(spark, tables_dir)))
 
 
 def crime_by_time_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "crime_by_time_bucket", summaries.crime_by_time_bucket(_cleaned(spark, tables_dir)))
+    return _published(spark, tables_dir, "crime_by_time_bucket", summaries.crime_by_time_bucket(_cleaned(spark, tables_dir)))
 
 
 def crime_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "crime_hotspots", summaries.crime_hotspots(_cleaned(spark, tables_dir)))
+    return _published(spark, tables_dir, "crime_hotspots", summaries.crime_hotspots(_cleaned(spark, tables_dir)))
 
 
 # Features and their summaries.
 
 def incident_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, "incident_features", _features(spark, tables_dir))
+    return _stored(spark, tables_dir, "incident_features", _features(spark, tables_dir))
 
 
 def risk_summary_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "risk_summary_by_district", summaries.risk_summary_by_district(_features(spark, tables_dir)))
+    return _published(spark, tables_dir, "risk_summary_by_district", summaries.risk_summary_by_district(_features(spark, tables_dir)))
 
 
 def risk_summary_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "risk_summary_by_hour", summaries.risk_summary_by_hour(_features(spark, tables_dir)))
+    return _published(spark, tables_dir, "risk_summary_by_hour", summaries.risk_summary_by_hour(_features(spark, tables_dir)))
 
 
 def risk_summary_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "risk_summary_by_type", summaries.risk_summary_by_type(_features(spark, tables_dir)))
+    return _published(spark, tables_dir, "risk_summary_by_type", summaries.risk_summary_by_type(_features(spark, tables_dir)))
 
 
 def dashboard_district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "dashboard_district_summary", summaries.dashboard_district_summary(_features(spark, tables_dir)))
+    return _published(spark, tables_dir, "dashboard_district_summary", summaries.dashboard_district_summary(_features(spark, tables_dir)))
 
 
 def dashboard_hour_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "dashboard_hour_summary", summaries.dashboard_hour_summary(_features(spark, tables_dir)))
+    return _published(spark, tables_dir, "dashboard_hour_summary", summaries.dashboard_hour_summary(_features(spark, tables_dir)))
 
 
 def dashboard_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "dashboard_type_summary", summaries.dashboard_type_summary(_features(spark, tables_dir)))
+    return _published(spark, tables_dir, "dashboard_type_summary", summaries.dashboard_type_summary(_features(spark, tables_dir)))
 
 
 def overview_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +207,7 @@ def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def binary_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = evaluation.binary_metrics(_scores(spark, tables_dir))
-    write_summary(evaluation.rounded_metrics(metrics), fresh_dir(spark, "binary_metrics"))
+    _published(spark, tables_dir, "binary_metrics", evaluation.rounded_metrics(metrics), [])
     return metrics
 
 
@@ -231,11 +246,13 @@ def page_header_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def api_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.ingest_pages(spark, _pages(spark, tables_dir), fresh_dir(spark, "api_page_ingest"))
+    """Parse the pages; a run that was stopped goes on with the outputs still missing."""
+    raw_pages = _pages(spark, tables_dir)
+    return _resumable(spark, tables_dir, "api_page_ingest", raw_pages, lambda run: jobs.ingest_pages(spark, raw_pages, run))
 
 
 def malformed_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, "malformed_page_lines", pages.malformed_page_lines(_pages(spark, tables_dir)))
+    return _stored(spark, tables_dir, "malformed_page_lines", pages.malformed_page_lines(_pages(spark, tables_dir)))
 
 
 def latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -243,25 +260,24 @@ def latest_incident_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_incidents_from_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, "upsert_incidents_from_pages", _merged(spark, tables_dir))
+    return _stored(spark, tables_dir, "upsert_incidents_from_pages", _merged(spark, tables_dir))
 
 
 def api_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The cut takes a few passes; checkpoint the filtered latest versions so
     # that the pages are parsed once.
     kept = materialize(cleaning.source_extract(_latest(spark, tables_dir)))
-    return _stored(spark, "api_extract", cleaning.capped_extract(kept))
+    return _stored(spark, tables_dir, "api_extract", cleaning.capped_extract(kept))
 
 
 def refreshed_incident_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "refreshed_incident_features")
-    return jobs.refresh_from_pages(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out, "features")
+    return _replaced(spark, tables_dir, "refreshed_incident_features", lambda out: jobs.refresh_from_pages(
+        spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out, "features"))
 
 
 def refreshed_district_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "refreshed_district_summary")
-    return jobs.refresh_from_pages(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out,
-                                   "crime_by_district")
+    return _replaced(spark, tables_dir, "refreshed_district_summary", lambda out: jobs.refresh_from_pages(
+        spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out, "crime_by_district"))
 
 
 # Model inputs, split and preprocessing.
@@ -308,39 +324,41 @@ def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = model_prep.stratified_split(_inputs(spark, tables_dir))
     model = forest.train_risk_model(split.where(~F.col("is_test")))
-    out = fresh_dir(spark, "feature_importance")
-    write_summary(forest.feature_importance(model, spark), out, forest.IMPORTANCE_ORDER)
-    back = jobs.read_committed(spark, out, forest.IMPORTANCE_SCHEMA, "csv")
-    return summaries.order_summary(back, forest.IMPORTANCE_ORDER)
+    return _published(spark, tables_dir, "feature_importance", forest.feature_importance(model, spark), forest.IMPORTANCE_ORDER)
 
 
-# Whole jobs: they write under a fresh folder in the shared root.
+# Whole jobs: their outputs replace those of the last run.
 
 def clean_and_summarize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.clean_and_summarize(spark, _raw(spark, tables_dir), fresh_dir(spark, "clean_and_summarize"))
+    return _replaced(spark, tables_dir, "clean_and_summarize",
+                     lambda out: jobs.clean_and_summarize(spark, _raw(spark, tables_dir), out))
 
 
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "build_features")
-    write_table(cleaning.clean_incidents(_raw(spark, tables_dir)), f"{out}/input/cleaned")
-    return jobs.build_features(spark, f"{out}/input/cleaned", out)
+    def job(out: str) -> DataFrame:
+        write_table(cleaning.clean_incidents(_raw(spark, tables_dir)), f"{out}/input/cleaned")
+        return jobs.build_features(spark, f"{out}/input/cleaned", out)
+    return _replaced(spark, tables_dir, "build_features", job)
 
 
 def cleaned_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return jobs.cleaned_csv_export(spark, _raw(spark, tables_dir), fresh_dir(spark, "cleaned_csv_export"))
+    return _replaced(spark, tables_dir, "cleaned_csv_export",
+                     lambda out: jobs.cleaned_csv_export(spark, _raw(spark, tables_dir), out))
 
 
 def risk_model_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "risk_model_run")
-    write_table(_features(spark, tables_dir), f"{out}/input/features")
-    return jobs.risk_model_run(spark, f"{out}/input/features", out)
+    def job(out: str) -> DataFrame:
+        write_table(_features(spark, tables_dir), f"{out}/input/features")
+        return jobs.risk_model_run(spark, f"{out}/input/features", out)
+    return _replaced(spark, tables_dir, "risk_model_run", job)
 
 
 def dashboard_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "dashboard_export")
-    write_table(_features(spark, tables_dir), f"{out}/input/features")
-    jobs.risk_model_run(spark, f"{out}/input/features", f"{out}/model")
-    return jobs.dashboard_export(spark, f"{out}/input/features", f"{out}/model/predictions", out)
+    def job(out: str) -> DataFrame:
+        write_table(_features(spark, tables_dir), f"{out}/input/features")
+        jobs.risk_model_run(spark, f"{out}/input/features", f"{out}/model")
+        return jobs.dashboard_export(spark, f"{out}/input/features", f"{out}/model/predictions", out)
+    return _replaced(spark, tables_dir, "dashboard_export", job)
 
 
 def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -351,8 +369,8 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_served_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = fresh_dir(spark, "score_served_incidents")
-    return jobs.score_served_incidents(spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out)
+    return _replaced(spark, tables_dir, "score_served_incidents", lambda out: jobs.score_served_incidents(
+        spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out))
 
 
 def monthly_pull_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,11 +431,11 @@ def hotspot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def beat_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "beat_hotspots", summaries.beat_hotspots(_flagged(spark, tables_dir)))
+    return _published(spark, tables_dir, "beat_hotspots", summaries.beat_hotspots(_flagged(spark, tables_dir)))
 
 
 def arrest_rate_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published(spark, "arrest_rate_by_type", summaries.arrest_rate_by_type(_cleaned(spark, tables_dir)))
+    return _published(spark, tables_dir, "arrest_rate_by_type", summaries.arrest_rate_by_type(_cleaned(spark, tables_dir)))
 
 
 def risk_quality_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,7 +451,7 @@ def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def district_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(spark, "district_forecast", forecast.district_forecast(_cleaned(spark, tables_dir)))
+    return _stored(spark, tables_dir, "district_forecast", forecast.district_forecast(_cleaned(spark, tables_dir)))
 
 
 def near_repeat_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -458,7 +476,7 @@ def offence_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store one summary per district and month, then answer from the stored summaries alone."""
-    return sketches.yearly_risk(_stored(spark, "summary_sketches", sketches.district_month_sketches(_features(spark, tables_dir))))
+    return sketches.yearly_risk(_stored(spark, tables_dir, "summary_sketches", sketches.district_month_sketches(_features(spark, tables_dir))))
 
 
 # How good the stored scores are.
@@ -470,5 +488,5 @@ def ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the calibration steps for later scores, and apply them to the present ones."""
     scores = _scores(spark, tables_dir)
-    steps = _stored(spark, "calibration_steps", ranking.calibration_steps(scores))
+    steps = _stored(spark, tables_dir, "calibration_steps", ranking.calibration_steps(scores))
     return ranking.calibrate(scores.select("id", "actual_target", "predicted_probability").distinct(), steps)

@@ -16,6 +16,7 @@ and tests.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import urllib.error
@@ -44,11 +45,23 @@ def request_url(url: str, columns: str, where: str, order: str, limit: int, offs
     return f"{url}?{urllib.parse.urlencode(params)}"
 
 
+def plain_header(body: str) -> str:
+    """A CSV body whose header names its columns without quotes, where no name needs them."""
+    line, end, rest = body.partition("\n")
+    names = next(csv.reader([line.rstrip("\r")]), [])
+    if '"' not in line or any(set(name) & set(',"\r') for name in names):
+        return body
+    return ",".join(names) + ("\r" if line.endswith("\r") else "") + end + rest
+
+
 def http_fetch(url: str, timeout: float) -> tuple[int, str | None]:
-    """One GET; the status and text body (None when the response has none)."""
+    """One GET; the status and text body (None when the response has none).
+
+    Live feeds may quote their header line. It is stored unquoted, as the page validator expects it.
+    """
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8")
+            return resp.status, plain_header(resp.read().decode("utf-8"))
     except urllib.error.HTTPError as err:
         body = err.read().decode("utf-8", errors="replace") if err.fp else None
         return err.code, body or None

@@ -36,7 +36,8 @@ def import_raw_csv(spark: SparkSession, path: str, out: str, text_columns: Seque
     trimmed, and times stay text, so no time zone shifts them. ``text_columns`` and columns without
     values are strings.
 
-    Fields may hold line breaks, so one task reads one file: split a large extract into several.
+    Files are read in parallel pieces. Only where a quoted field may hold a line break does one task read
+    one file; split such an extract into several.
     """
     header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
     texts = read_csv_table(spark, path, StructType([StructField(name, StringType()) for name in header]))

@@ -51,6 +51,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def csv_read_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Options to read the CSV files at ``path``: in parallel pieces, unless a quoted field may hold a line break.
+
+    A record that spans lines leaves a line with an odd number of quotes. One parallel pass over the
+    lines looks for such; only then does one task read one file.
+    """
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    lines = spark.read.option("lineSep", CSV_OPTIONS["lineSep"]).text(path)
+    return {**CSV_READ_OPTIONS, "multiLine": "false" if lines.where(quotes % 2 == 1).isEmpty() else "true"}
+
+
 def read_incidents(spark: SparkSession, path: str, schema: StructType | None = schemas.RAW,
                    fmt: str = "csv") -> DataFrame:
     """Read a raw incident extract; CSV with a header by default.
@@ -64,7 +75,7 @@ def read_incidents(spark: SparkSession, path: str, schema: StructType | None = s
         return reader.parquet(path)
     if schema is not None:
         return read_csv_table(spark, path, schema)
-    inferred = spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path).schema
+    inferred = spark.read.options(**csv_read_options(spark, path)).option("inferSchema", "true").csv(path).schema
     times = (DateType, TimestampType, TimestampNTZType)
     return read_csv_table(spark, path, StructType([
         StructField(f.name, StringType() if isinstance(f.dataType, times) else f.dataType) for f in inferred]))
@@ -93,7 +104,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Null stays null and empty text stays empty: the writer leaves a null
     field empty and quotes empty text as "".
     """
-    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**csv_read_options(spark, path)).schema(schema).csv(path)
     return df.select(*[
         F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)

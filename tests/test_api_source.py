@@ -1,12 +1,15 @@
 """The paged API source, replaying recorded responses from files (no network here)."""
 
+import io
 import os
 import tempfile
+import urllib.request
 from datetime import datetime
 
+from precinct import schemas
 from precinct.config import RAW_COLUMNS
 from precinct.operators import cleaning, pages
-from precinct.sources.api import read_api, request_url
+from precinct.sources.api import http_fetch, plain_header, read_api, request_url
 from precinct.sources.files import read_table
 
 
@@ -38,3 +41,20 @@ def test_recorded_pages_parse_like_stored_pages(spark, tables_root):
     extract = cleaning.capped_extract(cleaning.source_extract(pages.latest_incident_versions(
         pages.api_page_ingest(fetched))), 10)
     assert extract.count() <= 10
+
+
+def test_quoted_headers_are_stored_plain(spark, monkeypatch):
+    """An invented response of a feed that quotes all names and texts."""
+    header = ",".join(f'"{name}"' for name in RAW_COLUMNS)
+    body = f'{header}\r\n7,"2025-01-02T03:04:05.000","THEFT","a ""b"", c",,,,,,,,2025,41.8,-87.6\r\n'
+
+    class Response(io.BytesIO):
+        status = 200
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Response(body.encode()))
+    status, stored = http_fetch("https://example.invalid/resource.csv", 1)
+    assert stored == body.replace(header, ",".join(RAW_COLUMNS), 1)
+    page = spark.createDataFrame([(1, 0, datetime(2025, 2, 1), status, stored)], schemas.PAGES)
+    assert [(r.id, r.description) for r in pages.api_page_ingest(page).collect()] == [(7, 'a "b", c')]
+    for text in ("", "id,date\n1,2", '"a,b",c\n1,2', '"say ""x""",c', '{"error": true}'):
+        assert plain_header(text) == text

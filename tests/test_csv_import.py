@@ -2,11 +2,12 @@
 
 import math
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from precinct import schemas
 from precinct.sources.csv_import import import_raw_csv
-from precinct.sources.files import read_table, write_table
+from precinct.sources.files import read_incidents, read_table, write_table
 
 
 def test_types_counts_and_values(spark, tmp_path):
@@ -42,3 +43,18 @@ def test_extract_comes_back_whole(spark, tables_root, tmp_path):
     back = loaded.select([loaded[f.name].cast(f.dataType) for f in schemas.RAW])
     texts = ("arrest", "domestic")  # may have become booleans, whose text is lower case
     assert raw.drop(*texts).exceptAll(back.drop(*texts)).count() == 0 and back.count() == raw.count()
+
+
+def test_one_large_file_is_read_in_pieces(spark, tables_root, tmp_path):
+    raw = read_table(spark, f"{tables_root}/sf0.01", "incidents")
+    lines = raw.where(~F.coalesce(F.col("description").contains("\n"), F.lit(False))).coalesce(1)
+    write_table(lines, f"{tmp_path}/lines", fmt="csv")
+    write_table(lines.withColumn("description", F.lit("two\nlines")), f"{tmp_path}/breaks", fmt="csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        pieces, whole = (read_incidents(spark, f"{tmp_path}/{name}") for name in ("lines", "breaks"))
+        assert pieces.rdd.getNumPartitions() > 4 and whole.rdd.getNumPartitions() == 1
+        assert pieces.exceptAll(lines).isEmpty() and pieces.count() == lines.count() == whole.count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from precinct import schemas
+from precinct.config import RiskConfig
 from precinct.operators import cleaning
 from precinct.plans import jobs
+from precinct.sources import versions
 from precinct.sources.files import read_table
 
 
@@ -78,19 +80,55 @@ def test_dashboard_export_waits_for_predictions(spark):
         jobs.dashboard_export(spark, f"{out}/features", f"{out}/predictions", f"{out}/export")
 
 
-def test_full_refresh_resumes_after_a_stop(spark, tables_root):
+QUICK = RiskConfig(num_trees=3, max_depth=3)
+
+
+def _refresh(spark, raw, root, state, config=QUICK):
+    return {r.output: r.n_rows for r in jobs.full_refresh_run(spark, raw, root, config, state).collect()}
+
+
+def test_full_refresh_resumes_after_a_stop(spark, tables_root, monkeypatch):
+    """Run X stops, run Y over other rows finishes, and X goes on with its own tables."""
     raw = read_table(spark, os.path.join(tables_root, "sf0.001"), "incidents")
-    root = os.path.join(_out(), "run")
-    # A stop after the first stage: only its outputs and marker exist.
-    jobs.clean_and_summarize(spark, raw, f"{root}/clean_and_summarize").write.parquet(
-        f"{root}/_runs/run-0/clean_and_summarize")
-    first = {r.output: r.n_rows for r in jobs.full_refresh_run(spark, raw, root).collect()}
-    again = {r.output: r.n_rows for r in jobs.full_refresh_run(spark, raw, root).collect()}
-    assert first == again
-    assert len(first) == 14
-    cleaned = cleaning.clean_incidents(raw).count()
-    assert first["cleaned"] == first["features"] == cleaned
-    shapes = {r.stage: (r.n_rows, r.n_columns) for r in spark.read.parquet(f"{root}/stage_shapes").collect()}
-    assert shapes == {"raw": (raw.count(), 14), "cleaned": (cleaned, 24), "features": (cleaned, 30)}
+    few, root = raw.where("id % 3 = 0"), os.path.join(_out(), "run")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(jobs, "risk_model_run", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            _refresh(spark, raw, root, "x")
+    assert versions.current(spark, root) is None
+    other = _refresh(spark, few, root, "y")
+    cleaned = {name: cleaning.clean_incidents(rows).count() for name, rows in (("x", raw), ("y", few))}
+    assert other["cleaned"] == other["features"] == cleaned["y"]
+    with monkeypatch.context() as resumed:  # what is done is not done again
+        resumed.setattr(jobs, "clean_and_summarize", lambda *args: 1 / 0)
+        first = _refresh(spark, raw, root, "x")
+    assert len(first) == 14 and first["cleaned"] == first["features"] == cleaned["x"]
+    out = versions.current(spark, root)
+    shapes = {r.stage: (r.n_rows, r.n_columns) for r in spark.read.parquet(f"{out}/stage_shapes").collect()}
+    assert shapes == {"raw": (raw.count(), 14), "cleaned": (cleaned["x"], 24), "features": (cleaned["x"], 30)}
+    assert spark.read.parquet(f"{out}/build_features/features").count() == cleaned["x"]
     for name in ("metrics", "confusion_matrix", "classification_report", "feature_importance"):
-        assert jobs.is_committed(spark, f"{root}/risk_model_run/{name}")
+        assert jobs.is_committed(spark, f"{out}/risk_model_run/{name}")
+    assert _refresh(spark, raw, root, "x") == first and versions.current(spark, root) != out
+
+
+def test_full_refresh_with_another_config_starts_anew(spark, tables_root, monkeypatch):
+    raw = read_table(spark, os.path.join(tables_root, "sf0.001"), "incidents")
+    root = os.path.join(_out(), "run")
+    monkeypatch.setattr(jobs, "build_features", lambda *args: 1 / 0)
+    for config in (QUICK, RiskConfig(min_year=2024)):
+        with pytest.raises(ZeroDivisionError):
+            _refresh(spark, raw, root, "x", config)
+    assert len(os.listdir(f"{root}/runs")) == 2
+
+
+def test_outputs_are_replaced_only_when_complete(spark):
+    place = os.path.join(_out(), "table")
+    for number in range(4):
+        versions.replace(spark, place, lambda out: spark.range(number).write.mode("overwrite").parquet(out))
+        assert spark.read.parquet(versions.current(spark, place)).count() == number
+        with pytest.raises(ZeroDivisionError):
+            versions.replace(spark, place, lambda out: (spark.range(99).write.mode("overwrite").parquet(out), 1 / 0))
+        assert spark.read.parquet(versions.current(spark, place)).count() == number
+    assert sorted(os.listdir(place)) == ["pointer-a", "pointer-b", "version-a", "version-b"]
+
