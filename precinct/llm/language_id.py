@@ -15,6 +15,8 @@ from precinct.llm.texts import blocks, id_and_text, read_documents, utf8
 
 FEATURES = 1 << 12
 UNDETERMINED = "und"
+LENGTHS = (50, 100, 200, 400, 800, 1600, 3200)
+MARGIN = 0.8
 
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[128:] = np.arange(128, 256)
@@ -24,11 +26,16 @@ for _code in range(97, 123):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids (one row each, of length 1), the language of each, and the feature weights."""
+    """Centroids (one row each, of length 1), the language of each, and the feature weights.
+
+    ``nearness`` has the least cosine that a text of the learned languages is expected to reach, for each
+    of ``LENGTHS`` in bytes.
+    """
 
     languages: list[str]
     centroids: np.ndarray
     weights: np.ndarray
+    nearness: np.ndarray
 
 
 def _counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -67,12 +74,27 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray
     return centres
 
 
+def _nearness(texts: list[str], centres: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each of ``LENGTHS``, a cosine that one in 500 openings of that length of held-out texts falls short of, less a margin.
+
+    Short texts lie far from every centroid whatever their language, so each length has its own. A
+    length that no text has gives 0: nothing is rejected for its distance there.
+    """
+    limits = []
+    for length in LENGTHS:
+        parts = [text.encode()[:length].decode(errors="ignore") for text in texts if len(text.encode()) >= length]
+        near = [vectors @ centres.T for vectors in _vectors(pa.record_batch([pa.array(parts, pa.string())], ["text"]), weights)]
+        limits.append(MARGIN * np.quantile(np.vstack(near).max(1), 0.002) if parts else 0.0)
+    return np.array(limits)
+
+
 def _fit(clusters: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, languages = [], []
+        parts, languages, texts = [], [], []
         for block in blocks(batches):
             parts += _vectors(block)
             languages += block.column("lang").to_pylist()
+            texts += block.column("text").to_pylist()
         if not parts:
             return
         counts, languages = np.vstack(parts), np.array(languages, object)
@@ -80,10 +102,15 @@ def _fit(clusters: int):
         vectors = counts * weights
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
         for language in sorted(set(languages)):
-            centres = _cluster(vectors[languages == language], clusters)
+            mine = np.flatnonzero(languages == language)
+            # The distances to expect are those of texts that the centroids have not seen.
+            seen = mine[np.arange(len(mine)) % 5 != 0]
+            limits = _nearness([texts[k] for k in mine[::5]], _cluster(vectors[seen], clusters), weights) if len(seen) else np.zeros(len(LENGTHS))
+            centres = _cluster(vectors[mine], clusters)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([language] * len(centres)), pa.array([c.astype("<f4").tobytes() for c in centres]),
-                 pa.array([weights.astype("<f4").tobytes()] * len(centres))], ["lang", "centroid", "weights"])
+                 pa.array([weights.astype("<f4").tobytes()] * len(centres)), pa.array([limits.tolist()] * len(centres))],
+                ["lang", "centroid", "weights", "nearness"])
     return run
 
 
@@ -100,45 +127,62 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, clusters:
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = (rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") < rows_per_language)
               .select("text", "lang").repartition(1))
-    found = sample.mapInArrow(_fit(clusters), "lang string, centroid binary, weights binary").collect()
+    found = sample.mapInArrow(_fit(clusters), "lang string, centroid binary, weights binary, nearness array<double>").collect()
     if not found:
-        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32))
+        return LanguageModel([], np.zeros((0, FEATURES), np.float32), np.ones(FEATURES, np.float32), np.zeros(len(LENGTHS)))
     return LanguageModel([r.lang for r in found], np.stack([np.frombuffer(r.centroid, "<f4") for r in found]),
-                         np.frombuffer(found[0].weights, "<f4"))
-
-
-def _predict(model: LanguageModel, max_distance: float) -> Callable:
+                         np.frombuffer(found[0].weights, "<f4"), np.min([r.nearness for r in found], axis=0))
+
+
+def _classify(block: pa.RecordBatch, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, score and rejection of each text of a block."""
+    languages = np.array([*model.languages, UNDETERMINED], object)
+    best, score = [], []
+    for vectors in _vectors(block, model.weights):
+        near = np.hstack([vectors @ model.centroids.T, np.full((len(vectors), 1), -1, np.float32)])
+        best.append(near.argmax(1))
+        score.append(near.max(1))
+    best, score = np.concatenate(best), np.clip(np.concatenate(score), 0, 1).astype(float)
+    found = languages[best]
+    for k in np.flatnonzero(score < 0.2):  # only these can lack letters
+        if not any(map(str.isalpha, block.column("text")[int(k)].as_py())):
+            found[k], score[k] = UNDETERMINED, 0.0
+    sizes = np.diff(utf8(block.column("text"))[1])
+    least = np.interp(np.log(np.maximum(sizes, 1)), np.log(LENGTHS), model.nearness, left=0.0)
+    return found, score, (found == UNDETERMINED) | (score < least)
+
+
+def _predict(model: LanguageModel) -> Callable:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = np.array([*model.languages, UNDETERMINED], object)
         for block in blocks(batches):
-            best, score = [], []
-            for vectors in _vectors(block, model.weights):
-                near = np.hstack([vectors @ model.centroids.T, np.full((len(vectors), 1), -1, np.float32)])
-                best.append(near.argmax(1))
-                score.append(near.max(1))
-            best, score = np.concatenate(best), np.clip(np.concatenate(score), 0, 1).astype(float)
-            found = languages[best]
-            for k in np.flatnonzero(score < 0.2):  # only these can lack letters
-                if not any(map(str.isalpha, block.column("text")[int(k)].as_py())):
-                    found[k], score[k] = UNDETERMINED, 0.0
-            rejected = (found == UNDETERMINED) | (1 - score > max_distance)
+            found, score, rejected = _classify(block, model)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(found, pa.string()), pa.array(score), pa.array(rejected)],
                 ["doc_id", "lang_pred", "score", "rejected"])
     return run
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, max_distance: float = 0.95,
-                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``rejected`` of every document, from its whole text.
 
-    The score is the cosine between the text's vector and the nearest centroid. A text farther than
-    ``max_distance`` (1 - cosine) from every centroid is rejected, though it keeps the nearest
-    language. Null texts and texts without a letter are ``und``, with score 0, and rejected; so is
-    everything when the model has no language. Repeated rows stay repeated; other columns are ignored.
+    The score is the cosine between the text's vector and the nearest centroid. A text farther from
+    every centroid than held-out texts of its length were is rejected, though it keeps the nearest
+    language; texts under ``LENGTHS[0]`` bytes say too little to be rejected so. Null texts and texts without a letter are
+    ``und``, with score 0, and rejected; so is everything when the model has no language. Repeated
+    rows stay repeated; other columns are ignored.
     """
     return id_and_text(docs, id_col, text_col).mapInArrow(
-        _predict(model, max_distance), "doc_id long, lang_pred string, score double, rejected boolean")
+        _predict(model), "doc_id long, lang_pred string, score double, rejected boolean")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows that ``identify_languages`` does not reject, with all their columns; no row is shuffled."""
+    def known(texts: pa.Array) -> pa.Array:
+        whole = pa.record_batch([pc.fill_null(texts, "")], ["text"])
+        return pa.array(np.concatenate([~_classify(block, model)[2] for block in blocks([whole])]).astype(bool) if len(texts) else [],
+                        pa.bool_())
+
+    return docs.where(F.arrow_udf(known, "boolean")(docs[f"`{text_col}`"]))
 
 
 def held_out(id_col: str = "doc_id") -> F.Column:

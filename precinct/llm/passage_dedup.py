@@ -10,12 +10,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from precinct.llm.texts import blocks, id_and_text, read_documents, utf8, window_codes, word_bounds, word_codes
+from precinct.llm.texts import (MAX_BROADCAST_ROWS, blocks, id_and_text, known_rows, read_documents, utf8, window_codes,
+                                word_bounds, word_codes)
+from precinct.operators.lookup import broadcast_if_small
 from precinct.session import materialize
 
 MINIMISER_WORDS = 4
 _PLACE_BITS = np.uint64(30)
 NEIGHBOURS = 8
+MAX_BROADCAST_CODES = 2_000_000
+SALTS = 32
 _SUFFIX = "code long, doc_id long, pos int, open long, around binary"
 _FOUND = f"{_SUFFIX}, source_id long, start int, end int"
 _NAMES = ["code", "doc_id", "pos", "open", "around", "source_id", "start", "end"]
@@ -51,7 +55,8 @@ def _kept_positions(codes: np.ndarray, bounds: np.ndarray, window: int, min_word
     return at, (one << (farthest + 1)) - (one << (farthest - count + 1))
 
 
-def _suffixes(min_words: int, window: int):
+def _suffixes(min_words: int, window: int, cores_only: bool = False):
+    """The kept suffixes with the codes of the words around their cores, or the cores alone."""
     core = min_words - window + 1
     side = window - 1
 
@@ -66,11 +71,15 @@ def _suffixes(min_words: int, window: int):
             if not len(at):
                 continue
             row = np.searchsorted(bounds, at, "right") - 1
-            short = (codes >> np.uint64(40)).astype("<u2")
+            if cores_only:
+                ids = block.column("doc_id").to_numpy(zero_copy_only=False)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(window_codes(codes, core)[at].view(np.int64)), pa.array(ids[row])], _NAMES[:2])
+                continue
             reach = np.concatenate([-1 - np.arange(side), core + np.arange(side)])
             places = at[:, None] + reach
             outside = (places < bounds[row][:, None]) | (places >= bounds[row + 1][:, None])
-            around = short[np.clip(places, 0, len(short) - 1)]
+            around = codes[np.clip(places, 0, len(codes) - 1)]
             around = np.hstack([around.view(np.uint8), np.packbits(outside, axis=1)])
             width = around.shape[1]
             binary = pa.Array.from_buffers(pa.binary(), len(at), [
@@ -92,8 +101,8 @@ def _equal_run(mine: np.ndarray, other: np.ndarray, outside: np.ndarray) -> np.n
 def _surroundings(column: pa.ChunkedArray | pa.Array, side: int) -> tuple[np.ndarray, np.ndarray]:
     """Word codes on the left and right of each suffix's core, nearest first, and which lie outside its document."""
     raw = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
-    codes = np.ascontiguousarray(raw[:, :4 * side]).view("<u2")
-    return codes, np.unpackbits(raw[:, 4 * side:], axis=1)[:, :2 * side].astype(bool)
+    codes = np.ascontiguousarray(raw[:, :16 * side]).view("<u8")
+    return codes, np.unpackbits(raw[:, 16 * side:], axis=1)[:, :2 * side].astype(bool)
 
 
 def _mask(left: np.ndarray, right: np.ndarray, side: int) -> np.ndarray:
@@ -206,16 +215,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 25, id
 
     Where a suffix has more equals than that, or some in another task, its runs of ``min_words``
     words without a match are looked up among those of all its equals, so no match is lost in a
-    large group. ``window`` is at most 62, and leaves a core of at least ``MINIMISER_WORDS``. Words
-    outside the sorted part are compared by 16-bit codes: one end in 65,536 may reach a word too far.
+    large group. ``window`` is at most 62, and leaves a core of at least ``MINIMISER_WORDS``. Words are
+    compared by 64-bit codes. Suffixes whose core no other document has are left out before the sort.
 
     Repeats inside one document do not count, nor do those between rows of equal id. Rows without an
     id and null, empty and short texts have no passages. Other columns are ignored.
     """
     if not 1 < window <= min(62, min_words - MINIMISER_WORDS + 1):
         raise ValueError(f"no window of {window} words fits passages of {min_words}")
-    suffixes = (id_and_text(docs, id_col, text_col).where("doc_id is not null")
-                .mapInArrow(_suffixes(min_words, window), _SUFFIX))
+    texts = id_and_text(docs, id_col, text_col).where("doc_id is not null")
+    shared = (texts.mapInArrow(_suffixes(min_words, window, cores_only=True), "code long, doc_id long").groupBy("code")
+              .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id"))
+    shared, small = broadcast_if_small(shared.select("code"), MAX_BROADCAST_CODES)
+    suffixes = texts.mapInArrow(_suffixes(min_words, window), _SUFFIX)
+    if small:
+        suffixes = suffixes.join(shared, "code", "left_semi")
     order = ["code", "doc_id", "pos"]
     found = materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
                         .mapInArrow(_compare_neighbours(min_words, window), _FOUND))
@@ -223,7 +237,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, window: int = 25, id
             .mapInArrow(_runs(min_words, window), "run long, doc_id long, start int"))
     firsts = (runs.groupBy("run").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
               .where("source_id < last_id"))
-    looked_up = (runs.join(firsts, "run").where("source_id < doc_id")
+    # A passage that very many documents share is one run with very many rows: they stay where they
+    # are when the firsts are few, and are spread over tasks otherwise.
+    firsts, small = broadcast_if_small(firsts, MAX_BROADCAST_CODES)
+    if not small:
+        runs = runs.withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), F.lit(SALTS)))
+        firsts = firsts.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    looked_up = (runs.join(firsts, ["run"] if small else ["run", "salt"]).where("source_id < doc_id")
                  .select("doc_id", "source_id", "start", (F.col("start") + min_words).alias("end")))
     hits = found.where("code is null").select("doc_id", "source_id", "start", "end").union(looked_up)
     by_start = Window.partitionBy("doc_id").orderBy("start", "end")
@@ -260,19 +280,18 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "d
     """The documents without the passages that an earlier document has, with all their columns.
 
     A document of which no word is left goes; one that had no word to begin with stays as it is.
-    Rows that repeat an id are cut at the same words. Texts are shuffled once at most, and only those with a
-    passage to cut leave the JVM.
+    Rows that repeat an id are cut at the same words. Only texts with a passage to cut leave the JVM, and texts are
+    shuffled only when the passages are too many to broadcast.
     """
-    spans = (repeated_passages(docs, min_words, id_col=id_col, text_col=text_col)
-             .groupBy(F.col("doc_id").alias("_span_id"))
-             .agg(F.collect_list(F.struct("start", "n_words")).alias("_spans")))
+    passages, small = broadcast_if_small(repeated_passages(docs, min_words, id_col=id_col, text_col=text_col), MAX_BROADCAST_ROWS)
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n_words")).alias("spans"))
     # Nondeterministic, so that the filter below does not run the function a second time.
     cut = F.arrow_udf(_cut, "string").asNondeterministic()
-    touched = F.when(F.col("_spans").isNotNull(), docs[text_col])
-    return (docs.join(spans, docs[id_col] == F.col("_span_id"), "left")
-            .select(*[docs[c] for c in docs.columns], cut(touched, "_spans").alias("_cut"))
-            .where(F.col("_cut").isNull() | F.col("_cut").rlike(r"[^\x20\x09-\x0D]"))
-            .select(*[F.coalesce("_cut", docs[c]).alias(c) if c == text_col else docs[c] for c in docs.columns]))
+    rows = (known_rows(docs, id_col, text_col).join(F.broadcast(spans) if small else spans, "doc_id", "left")
+            .select("row", cut(F.when(F.col("spans").isNotNull(), F.col("text")), "spans").alias("rest"))
+            .where(F.col("rest").isNull() | F.col("rest").rlike(r"[^\x20\x09-\x0D]")))
+    return rows.select(F.when(F.col("rest").isNull(), F.col("row")).otherwise(
+        F.col("row").withField(f"`{text_col}`", F.col("rest"))).alias("row")).select("row.*")
 
 
 def document_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from precinct.llm.texts import blocks, id_and_text, read_documents, utf8, word_bounds
+from precinct.llm.texts import blocks, id_and_text, known_rows, read_documents, utf8, without, word_bounds
 from precinct.operators.components import connected_components
 from precinct.session import materialize
 
@@ -155,8 +155,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
                          text_col: str = "text") -> DataFrame:
     """One document of each component, that with the smallest id, with all its columns; rows without an id stay."""
     dropped = (near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-               .where("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")))
-    return docs.join(dropped, docs[id_col] == F.col("_dropped"), "left_anti")
+               .where("doc_id <> component_id").select("doc_id").distinct())
+    return without(known_rows(docs, id_col, text_col).select("row", "doc_id"), dropped, ["doc_id"]).select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

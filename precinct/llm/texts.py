@@ -14,7 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from precinct.operators.lookup import broadcast_if_small
+
 BLOCK_BYTES = 4 << 20
+MAX_BROADCAST_ROWS = 500_000
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 _random = np.random.default_rng(20240501)
@@ -28,6 +31,20 @@ def read_documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 
 
+def known_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every row as one struct ``row``, with its ``doc_id`` and ``text`` as in ``id_and_text``.
+
+    Whatever the columns of ``docs`` are called, they cannot clash with those of a join; ``row.*`` gives them back.
+    """
+    return docs.select(F.struct("*").alias("row"), docs[f"`{id_col}`"].cast("long").alias("doc_id"),
+                       F.coalesce(docs[f"`{text_col}`"], F.lit("")).alias("text"))
+
+
+def without(rows: DataFrame, dropped: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` whose ``keys`` are not among ``dropped``. Texts only move if there is too much to drop to broadcast it."""
+    return rows.join(broadcast_if_small(dropped, MAX_BROADCAST_ROWS)[0], keys, "left_anti")
+
+
 def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Only the id, as a long named ``doc_id``, and the text, empty where it was null."""
     return docs.select(docs[id_col].cast("long").alias("doc_id"),

@@ -43,6 +43,24 @@ def test_exact_copies(spark, keep, best):
     assert {r.doc_id for r in kept.collect()} == {best(ids) for ids in groups.values()}
 
 
+def test_dropping_copies_loses_no_text(spark):
+    """Ids with several texts, a repeated row, and columns named like those of a join. The rows are made up for the test."""
+    rows = [(5, "A", 1, "x"), (5, "B", 2, "x"), (3, "B", 3, "x"), (7, "C", 4, "x"), (7, "C", 4, "x"), (None, "B", 5, "x"),
+            (8, None, 6, "x"), (9, "", 7, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _dropped int, `row.text_sha256` string")
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(5, "A", 1, "x"), (3, "B", 3, "x"), (7, "C", 4, "x"), (None, "B", 5, "x"), (8, None, 6, "x")], key=str)
+    assert simhash.drop_near_duplicates(docs).columns == passage_dedup.cut_repeated_passages(docs).columns == docs.columns
+
+
+def test_only_texts_whose_hash_repeats_are_shuffled(spark):
+    rows = [(k, "same" if k > 97 else f"text {k} " * 500) for k in range(100)]
+    plan = exact_dedup.find_copies(spark.createDataFrame(rows, "doc_id long, text string"))._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan.split("HashAggregate(keys=[hash")[-1]
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(40)]
     star = [(500, k) for k in range(101, 140)]
@@ -106,8 +124,7 @@ def test_passages_are_those_of_brute_force(spark):
     want = shared_words(words, 50)
     found = passage_dedup.repeated_passages(docs).collect()
     got = {(r.doc_id, j) for r in found for j in range(r.start, r.start + r.n_words)}
-    assert want <= got
-    assert len(got - shared_words(words, 48)) <= 0.01 * len(want)  # an end may reach a word too far
+    assert got == want
     assert all(r.source_id < r.doc_id for r in found)
 
 
