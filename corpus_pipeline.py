@@ -15,9 +15,7 @@ from precinct.session import fresh_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that lie near a language learned from the labelled ones."""
-    found = language_id.identify_languages(docs, language_id.fit_languages(docs))
-    rejected = found.where("rejected").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs.doc_id == F.col("_rejected"), "left_anti")
+    return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
