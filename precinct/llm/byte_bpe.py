@@ -78,6 +78,32 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.mapInArrow(_decode(ranks_path), f"{schema}, decoded binary")
 
 
+def _decode_range(path: str, start: int, end: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = _tokens(path)
+        for batch in batches:
+            parts = []
+            for ids, offsets in zip(batch.column("ids"), batch.column("offsets")):
+                ids, offsets = ids.values.to_numpy(), offsets.values.to_numpy()
+                first, last = max(np.searchsorted(offsets, start, "right") - 1, 0), np.searchsorted(offsets, end)
+                skip = start - int(offsets[first]) if len(offsets) else 0
+                parts.append(b"".join(map(tokens.__getitem__, ids[first:last].tolist()))[skip:][:end - start])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(parts, pa.binary())], ["doc_id", "part"])
+    return run
+
+
+def decode_range(encoded: DataFrame, ranks_path: str, start: int, end: int) -> DataFrame:
+    """``doc_id`` and the bytes ``start`` to ``end`` (exclusive) of every encoded text, in column ``part``.
+
+    The offsets that ``encode_texts`` gives lead to the tokens of that range; no others are decoded. A text that ends
+    earlier gives what it has there.
+    """
+    if not 0 <= start <= end:
+        raise ValueError(f"no range from {start} to {end}")
+    return encoded.select("doc_id", "ids", "offsets").where("ids is not null").mapInArrow(
+        _decode_range(ranks_path, start, end), "doc_id long, part binary")
+
+
 def document_encodings(spark: SparkSession, tables: str, ranks_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

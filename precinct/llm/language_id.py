@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from precinct.llm.texts import blocks, id_and_text, read_documents, utf8
+from precinct.llm.texts import MAX_BROADCAST_ROWS, blocks, id_and_text, read_documents, utf8
+from precinct.operators.lookup import broadcast_if_small
 
 FEATURES = 1 << 12
 UNDETERMINED = "und"
@@ -125,7 +126,7 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = 1000, clusters:
                             labelled[lang_col].alias("lang")).where("text is not null and lang is not null"))
     sizes = rows.groupBy("lang").count()
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = (rows.join(F.broadcast(sizes), "lang").where(share * F.col("count") < rows_per_language)
+    sample = (rows.join(broadcast_if_small(sizes, MAX_BROADCAST_ROWS)[0], "lang").where(share * F.col("count") < rows_per_language)
               .select("text", "lang").repartition(1))
     found = sample.mapInArrow(_fit(clusters), "lang string, centroid binary, weights binary, nearness array<double>").collect()
     if not found:

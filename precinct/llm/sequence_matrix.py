@@ -69,7 +69,7 @@ def pack_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
-def _matrix(path: str, length: int, end_id: int):
+def _matrix(path: str, length: int, end_id: int, window_tokens: int):
     def row(number: int, pieces: list[tuple[int, int, np.ndarray]]) -> tuple:
         ids, positions = np.full(length, end_id, "<u4"), np.zeros(length, "<u4")
         edges = np.cumsum([0, *(len(p[2]) for p in pieces)])
@@ -102,7 +102,7 @@ def _matrix(path: str, length: int, end_id: int):
                 ids = np.frombuffer(encode(text) + end, "<u4")
                 waiting += [(doc_id, at, ids[at:at + length]) for at in range(0, len(ids), length)]
                 tokens += len(ids)
-                if tokens >= WINDOW_TOKENS:
+                if tokens >= window_tokens:
                     yield from flush(keep_open=True)
         if waiting:
             yield from flush(keep_open=False)
@@ -110,7 +110,7 @@ def _matrix(path: str, length: int, end_id: int):
 
 
 def packed_matrix(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", window_tokens: int = WINDOW_TOKENS) -> DataFrame:
     """One row per training sequence of ``length`` tokens, from all documents.
 
     ``input_ids`` and ``position_ids`` are rows of little-endian unsigned 32-bit matrices, padded
@@ -119,12 +119,12 @@ def packed_matrix(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_
     is from, and the number of its first token there. Every document ends with ``end_id``. A
     longer document is cut into full rows and a rest, so its segments join to all of its ids.
 
-    Each task packs its own documents in windows of about ``WINDOW_TOKENS`` tokens and carries rows
+    Each task packs its own documents in windows of about ``window_tokens`` tokens and carries rows
     that are not full into the next window: nothing is shuffled, and memory is bounded. Rows are
     the same when a lost task runs again. Null and empty texts are one ``end_id``. Repeated rows
     stay repeated, an empty table gives no rows, and other columns are ignored.
     """
-    return id_and_text(docs, id_col, text_col).mapInArrow(_matrix(tokenizer_path, length, end_id), ROWS)
+    return id_and_text(docs, id_col, text_col).mapInArrow(_matrix(tokenizer_path, length, end_id, window_tokens), ROWS)
 
 
 def write_matrix(matrix: DataFrame, path: str) -> None:

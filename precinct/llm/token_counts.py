@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,13 +16,42 @@ from precinct.llm.piece_splitter import PieceCache, pair_merger, read_ranks, spl
 from precinct.llm.texts import blocks, id_and_text, read_documents, utf8
 
 
+def compile_counts(ranks: dict[bytes, int]) -> Callable[[bytes], int]:
+    """A function that counts a piece's tokens by the transitions it takes.
+
+    The states are the beginnings of all tokens. Each transition carries the change of the token count
+    from one beginning to the next, so the sum along a path is the count of what was read. A piece
+    that leaves the states is merged instead.
+    """
+    merge = pair_merger(ranks)
+    transitions: dict[tuple[int, int], tuple[int, int]] = {}
+    counts = [0]
+    for token in ranks:
+        state = 0
+        for k, byte in enumerate(token):
+            if (state, byte) not in transitions:
+                counts.append(len(merge(token[:k + 1])))
+                transitions[state, byte] = len(counts) - 1, counts[-1] - counts[state]
+            state = transitions[state, byte][0]
+
+    def count(piece: bytes) -> int:
+        state = total = 0
+        for byte in piece:
+            found = transitions.get((state, byte))
+            if found is None:
+                return len(merge(piece))
+            state, total = found[0], total + found[1]
+        return total
+    return count
+
+
 @lru_cache(maxsize=2)
 def _transducer(path: str) -> tuple[PieceCache, list[str]]:
-    """The tokens emitted by the transition that closes each piece, and the special strings."""
-    merge = pair_merger(read_ranks(path))
+    """The tokens that each piece emits, and the special strings."""
+    count = compile_counts(read_ranks(path))
     with open(path, encoding="utf-8") as file:
         special = [token["content"] for token in json.load(file)["added_tokens"]]
-    return PieceCache(lambda piece: len(merge(piece.encode()))), special
+    return PieceCache(lambda piece: count(piece.encode())), special
 
 
 def _segments(text: str, special: list[str]) -> list[str]:
@@ -49,8 +78,8 @@ def _count(path: str):
 def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, UTF-8 ``n_bytes`` and ``n_tokens`` of every whole text under a byte-level BPE ``.json`` tokenizer.
 
-    The automaton that splits a text into pieces is compiled with the token count of a piece on the
-    transition that closes it; a text's count is the sum along its path. The state maps of chunks
+    One automaton splits a text into pieces, a second one has the emitted tokens on its transitions
+    inside a piece; a text's count is the sum along its path. The state maps of chunks
     compose, so a long text is read side by side. A special string inside a text is one token.
     Null and empty texts have none. Repeated rows stay repeated; other columns are ignored.
     """

@@ -21,6 +21,26 @@ def test_held_out_accuracy(spark):
     assert np.mean([r.lang == r.lang_pred for r in rows]) > 0.97
 
 
+FOREIGN = {  # made up, in languages or codes that no document is in
+    "fi": "Vanha mies istui järven rannalla ja katseli, kuinka aurinko laski hitaasti metsän taakse. " * 6,
+    "ru": "Старик сидел на берегу озера и смотрел, как солнце медленно садится за лес. " * 6,
+    "code": "qXz7+Jk/93vBwpQ0zTgHkWx4/" * 30,
+    "consonants": "bvxk zqtrp wkrst gfhjk lmnbv cxzpq rtklp sdfgh jklzx cvbnm " * 10,
+}
+
+
+def test_foreign_texts_are_rejected_and_others_stay(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    model = language_id.fit_languages(docs)
+    foreign = spark.createDataFrame(list(enumerate(FOREIGN.values())), "doc_id long, text string")
+    assert all(r.rejected for r in language_id.identify_languages(foreign, model).collect())
+    assert language_id.keep_identified(foreign, model).count() == 0
+    kept = language_id.keep_identified(docs, model)
+    assert kept.columns == docs.columns and kept.count() >= 0.995 * docs.count()
+    rejected = {r.doc_id for r in language_id.identify_languages(docs, model).where("rejected").collect()}
+    assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == rejected
+
+
 def test_texts_without_letters_are_undetermined(spark):
     docs = odd_documents(spark)
     found = language_id.identify_languages(docs, language_id.fit_languages(docs)).collect()

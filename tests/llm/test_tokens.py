@@ -1,10 +1,12 @@
 """Encoding, counting, packing and matrices against the tokenizer libraries."""
 
+import hashlib
 import os
 import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 import tiktoken
@@ -56,6 +58,37 @@ def test_token_counts(spark):
         (i, len(t.encode()), len(library.encode(t, add_special_tokens=False).ids)) for i, t in texts_of(docs)]
 
 
+def test_transitions_add_up_to_token_counts():
+    """Also for pieces that leave the states."""
+    ranks = piece_splitter.read_ranks(path("byte_bpe_50k.json"))
+    count, merge = token_counts.compile_counts(ranks), piece_splitter.pair_merger(ranks)
+    rng = random.Random(3)
+    tokens = rng.sample(sorted(ranks), 3000)
+    pieces = [t[:rng.randint(1, len(t))] for t in tokens] + [a + b for a, b in zip(tokens, tokens[1:])]
+    assert all(count(piece) == len(merge(piece)) for piece in pieces)
+
+
+@pytest.mark.parametrize("start, end", [(0, 5), (3, 3), (7, 60), (1999, 100_000)])
+def test_byte_ranges_are_decoded_by_offset(spark, start, end):
+    docs, ranks = odd_documents(spark), path("byte_bpe_50k.tiktoken")
+    found = byte_bpe.decode_range(byte_bpe.encode_texts(docs, ranks), ranks, start, end).collect()
+    assert sorted((r.doc_id, bytes(r.part)) for r in found) == sorted((i, t.encode()[start:end]) for i, t in texts_of(docs))
+
+
+def test_digests_and_limits_of_the_documents_table(spark, tables_root):
+    tables, library = f"{tables_root}/sf0.001", Tokenizer.from_file(path("byte_bpe_50k.json"))
+    texts = dict(texts_of(spark.read.parquet(f"{tables}/documents.parquet")))
+    counts = {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in texts.items()}
+    assert {r.doc_id: (r.n_tokens, r.over_limit) for r in token_counts.document_token_counts(spark, tables).collect()} == {
+        i: (n, n > 1024) for i, n in counts.items()}
+    ranks = piece_splitter.read_ranks(path("byte_bpe_50k.tiktoken"))
+    plain = tiktoken.Encoding("t", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for r in byte_bpe.document_encodings(spark, tables).collect():
+        ids = plain.encode_ordinary(texts[r.doc_id])
+        assert r.n_tokens == len(ids) and r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+        assert r.ids_sha256 == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+
+
 def word_ids(text: str) -> list[int]:
     return Tokenizer.from_file(path("word_bpe_49k.json")).encode(text, add_special_tokens=False).ids
 
@@ -99,6 +132,36 @@ def test_crossover_keeps_every_item():
     assert max(sum(lengths[k] for k in members) for members in child) <= 100
 
 
+def test_search_beats_best_fit_where_that_wastes_room():
+    """Forty triples fill forty sequences exactly; longest-first best-fit needs 47."""
+    rng = np.random.default_rng(0)
+    lengths = []
+    for _ in range(40):
+        one = int(rng.integers(380, 490))
+        two = int(rng.integers(250, (1000 - one) // 2 + 1))
+        lengths += [one, two, 1000 - one - two]
+    plain = genetic_packing.best_fit(sorted(range(120), key=lambda k: -lengths[k]), lengths, 1000, [])
+    found = genetic_packing.evolve(lengths, 1000, 0, [], population=12, generations=400)
+    assert len(found) <= len(plain) - 2
+    assert sorted(k for members in found for k in members) == list(range(120))
+    assert max(sum(lengths[k] for k in members) for members in found) <= 1000
+
+
+def test_written_matrix_maps_into_arrays(spark, tmp_path):
+    """With windows so small that rows are carried from one to the next."""
+    docs = odd_documents(spark).distinct().coalesce(1)
+    matrix = sequence_matrix.packed_matrix(docs, path("word_bpe_49k.json"), 256, window_tokens=1000)
+    sequence_matrix.write_matrix(matrix, f"{tmp_path}/matrix")
+    table = pq.read_table(f"{tmp_path}/matrix")
+    ids = np.frombuffer(b"".join(table["input_ids"].to_pylist()), "<u4").reshape(-1, 256)
+    found = {}
+    for row, edges, doc_ids, starts in zip(ids, *(table[c].to_pylist() for c in ("cu_seqlens", "doc_ids", "starts"))):
+        for a, b, doc_id, start in zip(edges, edges[1:], doc_ids, starts):
+            found.setdefault(doc_id, {})[start] = row[a:b].tolist()
+    assert {i: [x for at in sorted(parts) for x in parts[at]] for i, parts in found.items()} == {
+        i: [*word_ids(t), 0] for i, t in texts_of(docs)}
+
+
 def test_matrix_rows(spark):
     docs = odd_documents(spark)
     found = {}
