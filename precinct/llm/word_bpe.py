@@ -18,68 +18,58 @@ from precinct.llm.piece_splitter import PieceCache, packed
 from precinct.llm.texts import blocks, id_and_text, read_documents
 
 WORD = re.compile("[^ \t-\r]+")
+PLAIN = re.compile("([A-Za-z]+)([.,;:!?]?)")
 BLOCK_BYTES = 1 << 20
 DECODED_ROWS = 64
 
 
-class PairRanks:
-    """A segment tree over the ranks of adjacent pairs.
+def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
+    """Merge the leftmost pair of lowest rank until no pair has one; ``merged[rank]`` is the new symbol.
 
-    Leaf k holds the rank of the pair that begins with symbol k, or ``none``. Every inner node holds
-    the smaller value of its two children, so the root has the lowest rank.
+    Leaf k of a segment tree holds rank * n + k for the pair that begins with symbol k, or ``none``;
+    every inner node holds the smaller value of its two children. The root thus names the next pair.
+    A merge changes three leaves at most, and the nodes above them.
     """
-
-    def __init__(self, ranks: list[int], none: int):
-        self.leaves = 1 << max(len(ranks) - 1, 0).bit_length()
-        self.nodes = [none] * self.leaves + ranks + [none] * (self.leaves - len(ranks))
-        for node in range(self.leaves - 1, 0, -1):
-            self.nodes[node] = min(self.nodes[2 * node], self.nodes[2 * node + 1])
-
-    def lowest(self) -> int:
-        return self.nodes[1]
-
-    def leftmost(self) -> int:
-        """The first symbol whose pair has the lowest rank."""
-        nodes, node = self.nodes, 1
-        while node < self.leaves:
-            node *= 2
-            if nodes[node] != nodes[1]:
-                node += 1
-        return node - self.leaves
-
-    def change(self, symbol: int, rank: int) -> None:
-        nodes, node = self.nodes, symbol + self.leaves
-        nodes[node] = rank
-        while node > 1:
-            node //= 2
-            low = min(nodes[2 * node], nodes[2 * node + 1])
-            if nodes[node] == low:
-                return
-            nodes[node] = low
-
-
-def merge_pairs(symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]) -> list[int]:
-    """Merge the leftmost pair of lowest rank until no pair has one; ``merged[rank]`` is the new symbol."""
-    none, n = len(merged), len(symbols)
+    n = len(symbols)
     if n < 2:
         return symbols
-    symbols = list(symbols)
-    tree = PairRanks([ranks.get(pair, none) for pair in zip(symbols, symbols[1:])], none)
+    symbols, rank_of, none = list(symbols), ranks.get, len(merged) * n
+    leaves = 1 << (n - 2).bit_length()
+    tree = [none] * (2 * leaves)
+    for left, pair in enumerate(zip(symbols, symbols[1:])):
+        rank = rank_of(pair)
+        if rank is not None:
+            tree[leaves + left] = rank * n + left
+    for node in range(leaves - 1, 0, -1):
+        one, two = tree[2 * node], tree[2 * node + 1]
+        tree[node] = one if one < two else two
     before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-    while (rank := tree.lowest()) < none:
-        left = tree.leftmost()
+    while tree[1] < none:
+        rank, left = divmod(tree[1], n)
         gone = after[left]
         symbols[left], symbols[gone] = merged[rank], -1
-        after[left] = follower = after[gone]
-        if gone < n - 1:
-            tree.change(gone, none)
+        follower, previous = after[gone], before[left]
+        after[left] = follower
+        changed = [(gone, None)] if gone < n - 1 else []
         if follower < n:
             before[follower] = left
-            tree.change(left, ranks.get((symbols[left], symbols[follower]), none))
+            changed.append((left, rank_of((symbols[left], symbols[follower]))))
         else:
-            tree.change(left, none)
-        if before[left] >= 0:
-            tree.change(before[left], ranks.get((symbols[before[left]], symbols[left]), none))
+            changed.append((left, None))
+        if previous >= 0:
+            changed.append((previous, rank_of((symbols[previous], symbols[left]))))
+        for place, rank in changed:
+            low, node = none if rank is None else rank * n + place, place + leaves
+            if tree[node] == low:
+                continue
+            tree[node] = low
+            while node > 1:
+                beside = tree[node ^ 1]
+                low = beside if beside < low else low
+                node >>= 1
+                if tree[node] == low:
+                    break
+                tree[node] = low
     return [s for s in symbols if s >= 0]
 
 
@@ -88,7 +78,7 @@ def text_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, for a BPE ``.json`` tokenizer that drops white space.
 
     The file's own normaliser and splitting rules make the pieces of a word; pieces are merged here. Ids of
-    words are kept between texts. The strings of added tokens become those tokens wherever they stand.
+    pieces and words are kept between texts. The strings of added tokens become those tokens wherever they stand.
     """
     with open(path, encoding="utf-8") as file:
         described = json.load(file)
@@ -101,14 +91,17 @@ def text_encoder(path: str) -> Callable[[str], np.ndarray]:
     added = {token["content"]: token["id"] for token in described["added_tokens"]}
     parts = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
+    def of_piece(piece: str) -> bytes:
+        return packed(merge_pairs([vocabulary[s] for s in [*piece[:-1], piece[-1] + end]], ranks, merged))
+
     def of_word(word: str) -> bytes:
-        ids = []
-        for piece, _ in split(normalise(word)):
-            symbols = [*piece[:-1], piece[-1] + end]
-            ids += merge_pairs([vocabulary[s] for s in symbols], ranks, merged)
-        return packed(ids)
+        plain = PLAIN.fullmatch(word)
+        if plain:  # the file's rules would only lower the letters and part them from the mark
+            letters, mark = plain.groups()
+            return pieces[letters.lower()] + (pieces[mark] if mark else b"")
+        return b"".join(pieces[piece] for piece, _ in split(normalise(word)))
 
-    cache = PieceCache(of_word)
+    pieces, cache = PieceCache(of_piece), PieceCache(of_word)
 
     def encode(text: str) -> np.ndarray:
         segments = parts.split(text) if parts else [text]
