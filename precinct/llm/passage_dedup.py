@@ -19,6 +19,7 @@ MINIMISER_WORDS = 4
 _PLACE_BITS = np.uint64(30)
 NEIGHBOURS = 8
 MAX_BROADCAST_CODES = 2_000_000
+SUFFIX_BLOCK_BYTES = 1 << 20  # a block's suffixes take many times its size
 SALTS = 32
 _SUFFIX = "code long, doc_id long, pos int, open long, around binary"
 _FOUND = f"{_SUFFIX}, source_id long, start int, end int"
@@ -61,7 +62,7 @@ def _suffixes(min_words: int, window: int, cores_only: bool = False):
     side = window - 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, SUFFIX_BLOCK_BYTES):
             data, offsets = utf8(block.column("text"))
             starts, ends, bounds = word_bounds(data, offsets)
             if len(starts) < min_words:
