@@ -52,7 +52,8 @@ def _published(spark: SparkSession, tables_dir: str, name: str, df: DataFrame,
 
     def write(out: str) -> DataFrame:
         write_summary(df, out, order)
-        return summaries.order_summary(jobs.read_committed(spark, out, StructType(df.schema.fields), "csv"), order)
+        back = jobs.read_committed(spark, out, StructType(df.schema.fields), "csv")
+        return summaries.order_summary(back, order) if order else back
     return _replaced(spark, tables_dir, name, write)
 
 
