@@ -110,7 +110,10 @@ def shared_words(words, size):
             if first[tuple(words[i][k:k + size])] != i for j in range(k, k + size)}
 
 
-def test_passages_are_those_of_brute_force(spark):
+@pytest.mark.parametrize("most", [passage_dedup.MAX_BROADCAST_CODES, 0])
+def test_passages_are_those_of_brute_force(spark, monkeypatch, most):
+    """With shared codes broadcast, and with too many for that."""
+    monkeypatch.setattr(passage_dedup, "MAX_BROADCAST_CODES", most)
     rng = random.Random(11)
     shared = [sentence(rng, n) for n in (50, 55, 70, 120, 49)]
     rows = []
@@ -128,8 +131,10 @@ def test_passages_are_those_of_brute_force(spark):
     assert all(r.source_id < r.doc_id for r in found)
 
 
-def test_passages_inside_a_large_group_of_equal_cores(spark):
+@pytest.mark.parametrize("most", [passage_dedup.MAX_BROADCAST_CODES, 0])
+def test_passages_inside_a_large_group_of_equal_cores(spark, monkeypatch, most):
     """All documents share 30 words; those with the same words around them lie far apart in the group."""
+    monkeypatch.setattr(passage_dedup, "MAX_BROADCAST_CODES", most)
     rng = random.Random(5)
     core = sentence(rng, 30)
     sides = [(sentence(rng, 14), sentence(rng, 14)) for _ in range(40)]
