@@ -13,22 +13,30 @@ from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
+Pointers = list[tuple[int, str]]
 
 
-def _pointers(spark: SparkSession, place: str) -> list[tuple[int, str]]:
-    """Number and target of both pointers; (-1, "") for one that is missing or was not completed."""
+def _pointers(spark: SparkSession, place: str) -> Pointers:
+    """Number and target of both pointers; (-1, "") for one that is missing. A pointer is one file, so it is never half there."""
     found = []
     for side in "ab":
         try:
-            spark.read.text(f"{place}/pointer-{side}/_SUCCESS")
-            found.append(tuple(spark.read.schema("number long, path string").json(f"{place}/pointer-{side}").first()))
+            row = spark.read.schema("number long, path string").json(f"{place}/pointer-{side}").first()
         except AnalysisException:
-            found.append((-1, ""))
+            row = None
+        found.append(tuple(row) if row else (-1, ""))
     return found
 
 
+def _point(spark: SparkSession, place: str, pointers: Pointers, folder: str) -> None:
+    number, older = max(pointers)[0] + 1, "ab"[pointers.index(min(pointers))]
+    row = spark.range(number, number + 1, 1, 1).select(F.col("id").alias("number"), F.lit(folder).alias("path"))
+    row.write.mode("overwrite").json(f"{place}/pointer-{older}")
+
+
 def current(spark: SparkSession, place: str) -> str | None:
     """The folder of the last complete version at ``place``."""
     return max(_pointers(spark, place))[1] or None
@@ -36,17 +44,13 @@ def current(spark: SparkSession, place: str) -> str | None:
 
 def point_to(spark: SparkSession, place: str, folder: str) -> None:
     """Make ``folder``, which is completely written, the current version of ``place``."""
-    pointers = _pointers(spark, place)
-    older = pointers.index(min(pointers))
-    spark.createDataFrame([(max(pointers)[0] + 1, folder)], "number long, path string").coalesce(1).write.mode(
-        "overwrite").json(f"{place}/pointer-{'ab'[older]}")
+    _point(spark, place, _pointers(spark, place), folder)
 
 
 def replace(spark: SparkSession, place: str, job: Callable[[str], Result]) -> Result:
     """Run ``job`` with the folder of the version that is not current, then make it current."""
-    folder = f"{place}/version-a"
-    if current(spark, place) == folder:
-        folder = f"{place}/version-b"
+    pointers = _pointers(spark, place)
+    folder = f"{place}/version-{'b' if max(pointers)[1] == f'{place}/version-a' else 'a'}"
     result = job(folder)
-    point_to(spark, place, folder)
+    _point(spark, place, pointers, folder)
     return result
