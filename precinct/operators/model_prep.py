@@ -11,6 +11,7 @@ passes (see ``selection``).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.ml import Pipeline
@@ -25,8 +26,8 @@ from precinct.operators.selection import at_or_below, group_sizes, lexicographic
 TARGET = "target"
 
 
-def model_inputs(features: DataFrame) -> DataFrame:
-    """id, the ten non-leaking inputs and the high-severity target, one row per id.
+def model_inputs(features: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """id, the ten non-leaking inputs and the high-severity target, one row per id; with the columns ``also`` after them.
 
     primary_type, severity_score, risk_score and the frequency counts are
     never inputs: they give the target away or grow with the table.
@@ -34,7 +35,7 @@ def model_inputs(features: DataFrame) -> DataFrame:
     # Repeats of an id are whole-row copies, so ``distinct`` keeps one row per
     # id; it is a hash aggregate on the row, pre-aggregated in every task.
     return (
-        features.select("id", *MODEL_INPUTS, F.col("high_severity_target").cast("int").alias(TARGET))
+        features.select("id", *MODEL_INPUTS, F.col("high_severity_target").cast("int").alias(TARGET), *also)
         .where(F.col(TARGET).isNotNull())
         .distinct()
     )

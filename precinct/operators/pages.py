@@ -22,6 +22,7 @@ from precinct.config import DEFAULT, RAW_COLUMNS
 from precinct.operators.cleaning import clean_incidents
 from precinct.operators.lookup import broadcast_if_small
 from precinct.operators.summaries import crime_hotspots
+from precinct.session import materialize
 
 # A CSV field: quoted (inner quotes doubled, line breaks allowed), or text up
 # to the next comma or line end, maybe empty. A line ends in LF or CRLF; a lone
@@ -76,6 +77,17 @@ def body_hash(body: Column) -> Column:
     return F.sha2(body, 256)
 
 
+def page_fault(header: Column) -> Column:
+    """Why a response cannot be read: 'http_error', 'missing_columns', or null when it can. ``header`` holds its column names."""
+    required = F.array(*[F.lit(c) for c in RAW_COLUMNS])
+    return (F.when(~_answered(), "http_error")
+            .when(F.size(F.array_except(required, header)) > 0, "missing_columns"))
+
+
+def _answered() -> Column:
+    return (F.col("status") == 200) & F.col("body").isNotNull()
+
+
 def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None,
                    max_broadcast_pages: int = DEFAULT.max_broadcast_keys) -> DataFrame:
     """Pages with outcome, header names and data records.
@@ -86,9 +98,7 @@ def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None,
     ``known_keys`` (request_offset, body_hash, page_id) lists pages seen
     before, for a stream. Bodies are compared by SHA-256 digest.
     """
-    usable = (F.col("status") == 200) & F.col("body").isNotNull()
-    header = F.when(usable, header_names(F.col("body")))
-    required = F.array(*[F.lit(c) for c in RAW_COLUMNS])
+    header = F.when(_answered(), header_names(F.col("body")))
     hashed = pages.withColumn("header", header).withColumn("body_hash", body_hash(F.col("body")))
     # First page per (request offset, body digest): a grouped min, combined
     # in every task before the shuffle, so even a page retried very many
@@ -103,12 +113,8 @@ def classify_pages(pages: DataFrame, known_keys: DataFrame | None = None,
     # stay where the scan put them.
     first, _ = broadcast_if_small(first, max_broadcast_pages)
     staged = hashed.join(first, ["request_offset", "body_hash"], "left").drop("body_hash")
-    outcome = (
-        F.when(~usable, "http_error")
-        .when(F.size(F.array_except(required, F.col("header"))) > 0, "missing_columns")
-        .when(F.col("page_id") > F.col("_first_page"), "retry")
-        .otherwise("ok")
-    )
+    outcome = F.coalesce(page_fault(F.col("header")),
+                         F.when(F.col("page_id") > F.col("_first_page"), "retry").otherwise("ok"))
     classified = staged.withColumn("outcome", outcome)
     records = F.when(F.col("outcome").isin("ok", "retry"), csv_records(F.col("body")))
     return classified.withColumn("records", records).drop("_first_page")
@@ -127,6 +133,25 @@ def page_header_validation(pages: DataFrame) -> DataFrame:
     )
 
 
+def pages_to_refetch(pages: DataFrame, max_broadcast_offsets: int = DEFAULT.max_broadcast_keys) -> DataFrame:
+    """Requests whose latest response was unusable: why, when, and how often in a row.
+
+    The pages of a request offset follow each other by (fetched_at, page_id). Only each page's verdict
+    leaves the task that read it. The failures after an offset's last usable page are counted in every
+    task before the shuffle, so a request sent again very often costs one row per task.
+    """
+    verdicts = materialize(pages.select(
+        "request_offset", "status", F.struct(F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"), "page_id").alias("at"),
+        page_fault(header_names(F.col("body"))).alias("outcome")))
+    answered, _ = broadcast_if_small(
+        verdicts.where("outcome IS NULL").groupBy("request_offset").agg(F.max("at").alias("answered_at")), max_broadcast_offsets)
+    open_failures = verdicts.where("outcome IS NOT NULL").join(answered, "request_offset", "left").where(
+        F.col("answered_at").isNull() | (F.col("at") > F.col("answered_at")))
+    return (open_failures.groupBy("request_offset")
+            .agg(F.max(F.struct("at", "outcome", "status")).alias("last"), F.count("*").alias("n_failures"))
+            .select("request_offset", "last.outcome", "last.status", F.col("last.at.fetched_at").alias("last_fetched_at"), "n_failures"))
+
+
 def _data_records(classified: DataFrame) -> DataFrame:
     """One row per data record of an 'ok' page, with its fields and 1-based line number."""
     ok = classified.where(F.col("outcome") == "ok")
@@ -257,3 +282,20 @@ def hotspot_drift(rows: DataFrame, window_days: int = 30) -> DataFrame:
         F.round(F.col("lat_after") - F.col("lat_before"), 6).alias("latitude_shift"),
         F.round(F.col("lon_after") - F.col("lon_before"), 6).alias("longitude_shift"),
     ).orderBy(F.abs(F.col("count_change")).desc(), F.col("community_area").asc_nulls_last())
+
+
+# Reference SQL (DuckDB dialect) over a table named ``incident_pages``.
+
+_NAMED_COLUMNS_SQL = ", ".join(f"'{c}'" for c in RAW_COLUMNS)
+
+PAGES_TO_REFETCH_SQL = f"""
+WITH judged AS (
+    SELECT *, CASE WHEN status <> 200 OR body IS NULL THEN 'http_error'
+                   WHEN NOT list_has_all(string_split(regexp_extract(body, '^([^\\r\\n]*)', 1), ','), [{_NAMED_COLUMNS_SQL}])
+                   THEN 'missing_columns' END AS outcome,
+           row_number() OVER (PARTITION BY request_offset ORDER BY fetched_at, page_id) AS place FROM incident_pages),
+placed AS (SELECT *, max(place) OVER (PARTITION BY request_offset) AS last_place,
+                  coalesce(max(place) FILTER (outcome IS NULL) OVER (PARTITION BY request_offset), 0) AS usable_place FROM judged)
+SELECT request_offset, outcome, status, fetched_at AS last_fetched_at, last_place - usable_place AS n_failures
+FROM placed WHERE place = last_place AND outcome IS NOT NULL
+"""

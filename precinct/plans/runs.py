@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from precinct import schemas
 from precinct.operators import (change_points, cleaning, evaluation, features, forecast, forest, hotspots, model_prep, nearby,
                                 pages, patterns, ranking, regions, sketches, summaries)
-from precinct.plans import jobs, pulls
+from precinct.plans import backtests, history, jobs, pulls
 from precinct.session import materialize, shared_root
 from precinct.sources import versions
 from precinct.sources.files import read_table, write_summary, write_table
@@ -246,6 +246,15 @@ def page_header_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.page_header_validation(_pages(spark, tables_dir))
 
 
+def pages_to_refetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.pages_to_refetch(_pages(spark, tables_dir))
+
+
+def incident_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add the pages fetched since the last run to the stored history, and return all of it."""
+    return history.update_history(spark, _pages(spark, tables_dir), _place(spark, tables_dir, "incident_history"))
+
+
 def api_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the pages; a run that was stopped goes on with the outputs still missing."""
     raw_pages = _pages(spark, tables_dir)
@@ -374,6 +383,13 @@ def score_served_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _raw(spark, tables_dir), _pages(spark, tables_dir), out))
 
 
+def rolling_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test the risk model on the last four quarters; a run that was stopped goes on with the quarters left."""
+    tested = _resumable(spark, tables_dir, "rolling_model_backtest", _raw(spark, tables_dir),
+                        lambda run: backtests.rolling_model_backtest(spark, _flagged(spark, tables_dir), run))
+    return _stored(spark, tables_dir, "rolling_model_backtest", tested)
+
+
 def monthly_pull_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the feed month by month; a run that was stopped goes on where it was."""
     feed = _pages(spark, tables_dir)
@@ -463,6 +479,10 @@ def hotspot_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspots.hotspot_significance(_cleaned(spark, tables_dir))
 
 
+def hotspot_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stored(spark, tables_dir, "hotspot_backtest", hotspots.hotspot_backtest(_cleaned(spark, tables_dir)))
+
+
 def adaptive_density_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspots.adaptive_density_cells(_cleaned(spark, tables_dir))
 
