@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -14,6 +14,7 @@ from precinct.operators import pages
 from precinct.plans.jobs import is_committed, read_committed
 from precinct.sources.files import write_table
 
+IDS_PER_RANGE = 1_000_000
 PULLED_ROWS = StructType(schemas.PAGE_ROWS.fields + [StructField("pull_month", DateType())])
 
 
@@ -32,40 +33,65 @@ def merge_pull(stored: DataFrame, latest: DataFrame) -> DataFrame:
         "id", *[F.col(f"row.{c}").alias(c) for c in raw], "change")
 
 
-def _report(merged: DataFrame, month: date | None) -> DataFrame:
+def _report(merged: DataFrame, month: date | None, stored_before: int, id_ranges: list[int]) -> DataFrame:
     counts = {name: F.count_if(F.col("change") == name) for name in ("new", "revised", "unchanged")}
     return merged.agg(
         F.count_if(F.col("change") != "kept").alias("n_incidents"),
         *[n.alias(f"n_{name}") for name, n in counts.items()],
-        F.count("*").alias("n_stored"),
-    ).select(F.lit(month).cast("date").alias("pull_month"), "*")
+        (F.lit(stored_before) + counts["new"]).alias("n_stored"),
+    ).select(F.lit(month).cast("date").alias("pull_month"), "*", F.lit(id_ranges).cast("array<bigint>").alias("id_ranges"))
 
 
-def load_monthly_pulls(spark: SparkSession, raw_pages: DataFrame, run: str) -> DataFrame:
+def _reports(spark: SparkSession, paths: list[str]) -> list[Row]:
+    return spark.read.parquet(*paths).orderBy("pull_month").collect() if paths else []
+
+
+def _current_ranges(reports: list[Row], run: str) -> dict[int, str]:
+    """Where the rows of each range of ids lie: with the last pull that touched it."""
+    return {part: f"{run}/incidents/{r.pull_month}/id_range={part}" for r in reports for part in r.id_ranges}
+
+
+def _read_ranges(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.schema(schemas.RAW).parquet(*paths) if paths else spark.createDataFrame([], schemas.RAW)
+
+
+def stored_incidents(spark: SparkSession, run: str) -> DataFrame:
+    """The incident table under ``run`` after the last pull loaded."""
+    return _read_ranges(spark, list(_current_ranges(_reports(spark, [f"{run}/loaded/*"]), run).values()))
+
+
+def load_monthly_pulls(spark: SparkSession, raw_pages: DataFrame, run: str, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
     """Load every month's pull in order and report what each added, revised or left unchanged.
 
-    Under ``run``: ``pages`` (the pages as fetched, a folder per month), ``rows`` (parsed once, so a
-    retry is recognised whichever month it fell in), two versions of the incident table that take
-    turns, so that the last good one outlives a stop, and ``loaded``, a report per month written once
-    its pull is stored. Called again with the same ``run``, it goes on after the last month loaded.
-    Page ids must be unique over all pulls. Rows without id are not loaded.
+    Under ``run``: ``pages`` (the pages as fetched) and ``rows`` (parsed once, so a retry is recognised
+    whichever month it fell in), both written once, by month; ``incidents``, the table in ranges of ids, of
+    which a pull reads and writes only those that it touches, beside the ones before it, so that a stop
+    spoils nothing; and ``loaded``, a report per month written once its pull is stored. Called again with
+    the same ``run``, it goes on after the last month loaded. Page ids must be unique over all pulls.
+    Rows without id are not loaded.
     """
     month = F.trunc("fetched_at", "month").alias("pull_month")
+    if not is_committed(spark, f"{run}/pages"):
+        # Pages lie about in the order fetched, so each task has few months and bodies need no shuffle.
+        raw_pages.select("*", month).write.mode("overwrite").partitionBy("pull_month").parquet(f"{run}/pages")
     if not is_committed(spark, f"{run}/rows"):
         rows = pages.api_page_ingest(raw_pages).where(F.col("id").isNotNull())
         write_table(rows.select("*", month), f"{run}/rows", partition_by="pull_month")
     rows = read_committed(spark, f"{run}/rows", PULLED_ROWS)
     months = sorted(r.pull_month for r in rows.select("pull_month").distinct().collect())
-    reports = [f"{run}/loaded/{pull}" for pull in months]
-    done = len(list(takewhile(lambda report: is_committed(spark, report), reports)))
-    for number in range(done, len(months)):
-        pull, table = months[number], f"{run}/incidents/{number % 2}"
-        stored = (read_committed(spark, f"{run}/incidents/{(number - 1) % 2}") if number
-                  else spark.createDataFrame([], schemas.RAW))
-        write_table(raw_pages.where(month == F.lit(pull)), f"{run}/pages/{pull}")
-        latest = pages.latest_incident_versions(rows.where(F.col("pull_month") == F.lit(pull)))
-        write_table(merge_pull(stored, latest), table)
-        write_table(_report(read_committed(spark, table), pull), reports[number])
+    paths = [f"{run}/loaded/{pull}" for pull in months]
+    loaded = _reports(spark, list(takewhile(lambda path: is_committed(spark, path), paths)))
+    id_range = F.floor(F.col("id") / ids_per_range).alias("id_range")
+    for pull, path in list(zip(months, paths))[len(loaded):]:
+        pulled = rows.where(F.col("pull_month") == F.lit(pull))
+        touched = sorted(r.id_range for r in pulled.select(id_range).distinct().collect())
+        current = _current_ranges(loaded, run)
+        stored = _read_ranges(spark, [current[part] for part in touched if part in current])
+        merged = merge_pull(stored, pages.latest_incident_versions(pulled))
+        write_table(merged.select("*", id_range), f"{run}/incidents/{pull}", partition_by="id_range")
+        before = loaded[-1].n_stored if loaded else 0
+        write_table(_report(read_committed(spark, f"{run}/incidents/{pull}"), pull, before, touched), path)
+        loaded += _reports(spark, [path])
     if not months:
-        return _report(spark.createDataFrame([], "change string"), None).where(F.lit(False))
-    return spark.read.parquet(*reports).orderBy("pull_month")
+        return _report(spark.createDataFrame([], "change string"), None, 0, []).where(F.lit(False)).drop("id_ranges")
+    return spark.read.parquet(*paths).drop("id_ranges").orderBy("pull_month")

@@ -12,12 +12,13 @@ shared folder makes a restart resume at the first unfinished batch.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from precinct import schemas
 from precinct.operators import pages
 
+OFFSETS_PER_RANGE = 1_000_000
 OUTPUTS = ("rows", "rejected_pages", "malformed_records", "page_keys")
 
 
@@ -29,40 +30,46 @@ def page_stream(spark: SparkSession, folder: str, file_pattern: str = "incident_
     return reader.parquet(folder)
 
 
-def _earlier_keys(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
+def _offset_range() -> Column:
+    return F.floor(F.col("request_offset") / OFFSETS_PER_RANGE).alias("offset_range")
+
+
+def _earlier_keys(batch: DataFrame, out: str, batch_id: int) -> DataFrame | None:
+    """Keys of earlier pages with the request offsets of ``batch``; a retry repeats its page's offset.
+
+    Keys are stored by ranges of offsets, and only the ranges of the batch are read.
+    """
     try:
-        keys = spark.read.parquet(f"{out}/page_keys")
+        keys = batch.sparkSession.read.parquet(f"{out}/page_keys")
     except AnalysisException:
         return None
-    return keys.where(F.col("batch_id") < batch_id).select("request_offset", "body_hash", "page_id")
+    ranges = [r.offset_range for r in batch.select(_offset_range()).distinct().collect()]
+    near = keys.where((F.col("batch_id") < batch_id) & F.col("offset_range").isin(ranges))
+    return near.select("request_offset", "body_hash", "page_id").join(
+        batch.select("request_offset").distinct(), "request_offset", "semi")
 
 
-def _write(df: DataFrame, path: str, batch_id: int) -> None:
+def _write(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *partitions)
         .parquet(path)
     )
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Classify, parse and write one micro-batch of pages; safe to run again for the same id."""
-    spark = batch.sparkSession
-    known = _earlier_keys(spark, out, batch_id)
-    if known is not None:
-        # A retry repeats its page's request offset: other offsets are not looked at again.
-        known = known.join(batch.select("request_offset").distinct(), "request_offset", "semi")
-    classified = pages.classify_pages(batch, known_keys=known).persist()
+    classified = pages.classify_pages(batch, known_keys=_earlier_keys(batch, out, batch_id)).persist()
     try:
         _write(pages.parsed_page_rows(classified), f"{out}/rows", batch_id)
         _write(pages.rejected_pages(classified), f"{out}/rejected_pages", batch_id)
         _write(pages.malformed_records(classified), f"{out}/malformed_records", batch_id)
         _write(
             classified.where(F.col("body").isNotNull()).select(
-                "request_offset", pages.body_hash(F.col("body")).alias("body_hash"), "page_id"),
-            f"{out}/page_keys", batch_id,
+                "request_offset", pages.body_hash(F.col("body")).alias("body_hash"), "page_id", _offset_range()),
+            f"{out}/page_keys", batch_id, "offset_range",
         )
     finally:
         classified.unpersist()

@@ -30,12 +30,13 @@ def _expected(rows):
     return report, stored
 
 
-def test_report_and_table_match_a_plain_merge(spark, tables_root, tmp_path):
+@pytest.mark.parametrize("ids_per_range", [pulls.IDS_PER_RANGE, 1_000])
+def test_report_and_table_match_a_plain_merge(spark, tables_root, tmp_path, ids_per_range):
     feed = read_table(spark, f"{tables_root}/odd", "incident_pages")
-    report = [tuple(r) for r in pulls.load_monthly_pulls(spark, feed, f"{tmp_path}/run").collect()]
+    report = [tuple(r) for r in pulls.load_monthly_pulls(spark, feed, f"{tmp_path}/run", ids_per_range).collect()]
     expected, stored = _expected(pages.api_page_ingest(feed).collect())
     assert report == expected
-    last = spark.read.parquet(f"{tmp_path}/run/incidents/{(len(report) - 1) % 2}").collect()
+    last = pulls.stored_incidents(spark, f"{tmp_path}/run").collect()
     assert {r.id: _values(r) for r in last} == stored and len(last) == len(stored)
     assert spark.read.parquet(f"{tmp_path}/run/pages/*").count() == feed.count()
 
@@ -66,6 +67,14 @@ def test_resumes_after_a_stop(spark, tmp_path, monkeypatch):
                       (date(2025, 4, 1), 4, 1, 3, 0, 4), (date(2025, 5, 1), 1, 0, 0, 1, 4)]
 
 
+def test_a_pull_writes_only_the_ranges_it_touches(spark, tmp_path):
+    feed = spark.createDataFrame([_page(1, 1, [1, 2, 11, -5], "THEFT"), _page(2, 2, [12], "THEFT")], schemas.PAGES)
+    report = pulls.load_monthly_pulls(spark, feed, f"{tmp_path}/run", ids_per_range=10).collect()
+    assert [r.n_stored for r in report] == [4, 5]
+    assert {r.id for r in spark.read.parquet(f"{tmp_path}/run/incidents/2025-02-01").collect()} == {11, 12}
+    assert {r.id for r in pulls.stored_incidents(spark, f"{tmp_path}/run").collect()} == {1, 2, 11, 12, -5}
+
+
 def test_no_pages(spark, tmp_path):
     report = pulls.load_monthly_pulls(spark, spark.createDataFrame([], schemas.PAGES), f"{tmp_path}/run")
     assert report.count() == 0 and report.columns[0] == "pull_month"
