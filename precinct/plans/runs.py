@@ -426,7 +426,8 @@ def streaming_risk_summary_by_district(spark: SparkSession, tables_dir: str) ->
 def streaming_page_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _resumable(
         spark, tables_dir, "streaming_page_ingest", _pages(spark, tables_dir),
-        lambda run: stream_pages.ingest_page_stream(spark, tables_dir, run, file_pattern="incident_pages.parquet"))
+        lambda run: stream_pages.ingest_page_stream(spark, tables_dir, run, file_pattern="incident_pages.parquet",
+                                                    max_files_per_trigger=None))
 
 
 # Dashboard views beyond the published summaries.

@@ -51,6 +51,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_table_stream(spark: SparkSession, folder: str, file_pattern: str, schema: StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """The Parquet tables in ``folder`` whose names match ``file_pattern``, read as a stream of their files.
+
+    A table is a file or, as Spark writes it, a folder of files. The braces make every name a pattern:
+    a stream from the plain path of a single file fails.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_pattern}}}")
+
+
 def csv_read_options(spark: SparkSession, path: str) -> dict[str, str]:
     """Options to read the CSV files at ``path``: in parallel pieces, unless a quoted field may hold a line break.
 

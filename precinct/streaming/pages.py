@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from precinct import schemas
 from precinct.operators import pages
+from precinct.sources.files import read_table_stream
 
 OFFSETS_PER_RANGE = 1_000_000
 OUTPUTS = ("rows", "rejected_pages", "malformed_records", "page_keys")
@@ -24,10 +25,7 @@ OUTPUTS = ("rows", "rejected_pages", "malformed_records", "page_keys")
 
 def page_stream(spark: SparkSession, folder: str, file_pattern: str = "incident_pages*.parquet",
                 max_files_per_trigger: int | None = 1) -> DataFrame:
-    reader = spark.readStream.schema(schemas.PAGES).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return read_table_stream(spark, folder, file_pattern, schemas.PAGES, max_files_per_trigger)
 
 
 def _offset_range() -> Column:

@@ -28,15 +28,13 @@ from precinct.config import DEFAULT, RiskConfig
 from precinct.functions import high_risk_time, high_severity_target, rounded_ratio
 from precinct.operators.cleaning import clean_incidents
 from precinct.operators.summaries import SUMMARY_ORDER, order_summary
+from precinct.sources.files import read_table_stream
 
 
 def incident_stream(spark: SparkSession, folder: str, file_pattern: str = "incidents*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw incidents arriving as Parquet files in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(schemas.RAW).option("pathGlobFilter", file_pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    """Raw incidents arriving as Parquet files, or folders of them, in ``folder``, with the declared schema."""
+    return read_table_stream(spark, folder, file_pattern, schemas.RAW, max_files_per_trigger)
 
 
 def _coordinate_sum(c: str) -> F.Column:

@@ -100,3 +100,27 @@ def test_stopped_stream_run_resumes_in_its_folder(spark, tables_root, monkeypatc
     resumed, fresh = (sorted(map(tuple, runs.streaming_crime_by_hour(spark, tables).collect())) for _ in range(2))
     assert resumed == fresh == sorted(map(tuple, runs.crime_by_hour(spark, tables).collect()))
     assert folders[0] == folders[1] != folders[2]
+
+
+def _as_folder(tables_root, name, parts=3):
+    """A tables folder in which the table is a folder of files, as Spark writes it."""
+    tables = tempfile.mkdtemp()
+    os.mkdir(os.path.join(tables, f"{name}.parquet"))
+    rows = pq.read_table(os.path.join(tables_root, "sf0.001", f"{name}.parquet"))
+    size = -(-len(rows) // parts)
+    for i in range(parts):
+        pq.write_table(rows.slice(i * size, size), os.path.join(tables, f"{name}.parquet", f"part-{i}.parquet"))
+    return tables
+
+
+@pytest.mark.parametrize("name", ["crime_by_district"])
+def test_summary_stream_reads_a_table_of_several_files(spark, tables_root, name):
+    tables = _as_folder(tables_root, "incidents")
+    _same(getattr(runs, name)(spark, tables), getattr(runs, f"streaming_{name}")(spark, tables))
+
+
+def test_page_stream_reads_a_table_of_several_files(spark, tables_root):
+    tables = _as_folder(tables_root, "incident_pages")
+    streamed = runs.streaming_page_ingest(spark, tables)
+    assert streamed.count() > 0
+    _same(runs.api_page_ingest(spark, tables), streamed)
