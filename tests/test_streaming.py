@@ -113,7 +113,7 @@ def _as_folder(tables_root, name, parts=3):
     return tables
 
 
-@pytest.mark.parametrize("name", ["crime_by_district", "crime_by_hour", "crime_hotspots"])
+@pytest.mark.parametrize("name", ["crime_by_district", "crime_by_hour", "crime_hotspots", "risk_summary_by_district"])
 def test_summary_stream_reads_a_table_of_several_files(spark, tables_root, name):
     tables = _as_folder(tables_root, "incidents")
     _same(getattr(runs, name)(spark, tables), getattr(runs, f"streaming_{name}")(spark, tables))
