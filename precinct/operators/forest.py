@@ -1,9 +1,8 @@
 """The class-weighted random forest that flags high-severity incidents.
 
 Preprocessing (``ml_stages.preprocessing_pipeline``) is fitted on the
-training rows only; the forest is MLlib's ``RandomForestClassifier``, which
-trains distributed over the rows. The assembled training vectors are
-persisted once for the forest's many passes.
+training rows only; the forest is grown by ``trees``, distributed over the
+distinct encoded rows, which are persisted once for its passes.
 """
 
 from __future__ import annotations
@@ -12,18 +11,16 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from precinct.config import DEFAULT, MODEL_INPUTS, RiskConfig
-from precinct.operators import ml_stages
+from precinct.config import CATEGORICAL_INPUTS, DEFAULT, MODEL_INPUTS, NUMERIC_INPUTS, RiskConfig
+from precinct.operators import ml_stages, trees
 from precinct.operators import model_prep as prep
 from precinct.operators.evaluation import predicted
 
-WEIGHT = "weight"
+ENCODED = [*[f"num__{c}" for c in NUMERIC_INPUTS], *[f"_idx_{c}" for c in CATEGORICAL_INPUTS]]
 IMPORTANCE_SCHEMA = StructType([StructField("feature", StringType()), StructField("importance", DoubleType())])
 IMPORTANCE_ORDER = [("importance", True), ("feature", False)]
 
@@ -39,7 +36,7 @@ class RiskModel:
 def partition_count(rows: int, cores: int, rows_per_partition: int = 500_000) -> int:
     """Partitions of the training vectors: one per core, more once they would grow too large to cache.
 
-    Every pass of the forest merges one block of node statistics per partition, so small inputs
+    Every pass of the forest adds up one block of counts per partition, so small inputs
     get no more partitions than there are cores.
     """
     return max(cores, -(-rows // rows_per_partition))
@@ -48,32 +45,30 @@ def partition_count(rows: int, cores: int, rows_per_partition: int = 500_000) ->
 def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskModel:
     """Fit preprocessing and the weighted forest on the training rows only."""
     weights = prep.class_weights(train)
-    weighted = train.withColumn(WEIGHT, prep.weight_column(weights))
-    prepared = ml_stages.preprocessing_pipeline().fit(weighted)
-    forest = RandomForestClassifier(
-        featuresCol="features", labelCol=prep.TARGET, weightCol=WEIGHT,
-        numTrees=config.num_trees, maxDepth=config.max_depth, seed=config.seed,
-        impurity="gini", featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0,
-        maxMemoryInMB=1024, cacheNodeIds=True,
+    prepared = ml_stages.preprocessing_pipeline().fit(train)
+    inputs = [*MODEL_INPUTS, prep.TARGET]
+    equal = train.groupBy(*inputs).agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = partition_count(equal.count(), train.sparkSession.sparkContext.defaultParallelism)
+    # Rows go by their values and sorted, so bootstrap draws repeat.
+    rows = (
+        prepared.transform(equal.repartition(parts, *inputs).sortWithinPartitions(*inputs))
+        .select(*[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ENCODED], F.col(prep.TARGET).cast("bigint"), "n")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    # Rows go by id and sorted, so bagging draws repeat.
-    parts = partition_count(train.count(), train.sparkSession.sparkContext.defaultParallelism)
-    vectors = (
-        prepared.transform(weighted)
-        .select("id", "features", F.col(prep.TARGET).cast("double").alias(prep.TARGET), WEIGHT)
-        .repartition(parts, "id")
-        .sortWithinPartitions("id")
-        .drop("id")
-    )
-    vectors.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        forest_model = forest.fit(vectors)
+        numeric = ENCODED[:len(NUMERIC_INPUTS)]
+        seen = rows.agg(*[F.collect_set(c).alias(c) for c in numeric]).first()
+        splits = trees.candidate_splits([seen[c] for c in numeric], [len(v) for v in ml_stages.category_labels(prepared)])
+        grown, importances = trees.grow_forest(
+            rows, splits, [weights[c][1] if c in weights else 0.0 for c in (0, 1)], config.num_trees, config.max_depth, config.seed)
     finally:
-        vectors.unpersist()
+        rows.unpersist()
+        equal.unpersist()
     slots = ml_stages.slot_names(prepared)
-    if len(slots) != forest_model.numFeatures:
-        raise RuntimeError("feature slot names do not match the encoded vector")
-    return RiskModel(PipelineModel(stages=list(prepared.stages) + [forest_model]), slots)
+    if len(slots) != len(importances):
+        raise RuntimeError("feature slot names do not match the encoded inputs")
+    forest = trees.ForestModel(ENCODED, config.max_depth, importances, grown)
+    return RiskModel(PipelineModel(stages=[*prepared.stages, forest]), slots)
 
 
 def save_model(model: RiskModel, path: str) -> None:
@@ -90,8 +85,7 @@ def load_model(path: str) -> RiskModel:
 def score(model: RiskModel, df: DataFrame, threshold: float = DEFAULT.threshold) -> DataFrame:
     """Rows of ``df`` with the forest's probability of class 1 and the thresholded label."""
     scored = model.pipeline.transform(df)
-    prob = vector_to_array(F.col("probability")).getItem(1)
-    return scored.withColumn("predicted_probability", prob).withColumn(
+    return scored.withColumn("predicted_probability", F.col("probability")).withColumn(
         "predicted_target", predicted(F.col("predicted_probability"), threshold)
     )
 
@@ -112,8 +106,8 @@ def feature_importance(model: RiskModel, spark: SparkSession) -> DataFrame:
     The importances are model metadata (one number per slot), built on the
     driver from the fitted forest.
     """
-    values = model.pipeline.stages[-1].featureImportances.toArray().tolist()
-    rows = list(zip(model.slots, [float(v) for v in values]))
+    values = model.pipeline.stages[-1].importances
+    rows = list(zip(model.slots, values))
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA).orderBy(F.col("importance").desc(), F.col("feature"))
 
 

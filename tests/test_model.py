@@ -4,12 +4,13 @@ import os
 import tempfile
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from precinct.config import DEFAULT
-from precinct.operators import cleaning, features, forest, model_prep, pages
+from precinct.operators import cleaning, features, forest, model_prep, pages, trees
 from precinct.plans import jobs
 from precinct.sources.files import read_table, write_table
 
@@ -93,3 +94,27 @@ def test_saved_model_scores_served_incidents(spark, tables_root, tmp_path):
     assert scored.where((F.col("predicted_probability") > 0.3) != (F.col("predicted_target") == 1)).count() == 0
     area = BinaryClassificationEvaluator(rawPredictionCol="predicted_probability", labelCol="actual_target")
     assert area.evaluate(known.withColumn("actual_target", F.col("actual_target").cast("double"))) > 0.5
+
+
+def test_forest_passes_grow_with_distinct_inputs_not_with_incidents(spark, monkeypatch):
+    # Made-up incidents: 24 different inputs, 200 rows each; those at night are severe, but for every fifth.
+    night = "(id % 24 < 6)"
+    train = spark.range(4800).selectExpr(
+        "id", "cast(id % 2 as int) as district", "1 as community_area", "cast(id % 24 as int) as crime_hour", "1 as crime_month",
+        "1 as crime_dayofweek", f"if({night}, 'Late Night', 'Evening') as time_bucket", "0 as arrest_flag", "0 as domestic_flag",
+        "0 as is_weekend", f"cast({night} as int) as high_risk_time", f"cast({night} and id div 24 % 5 > 0 as int) as target")
+    passed, grow = [], trees.grow_forest
+    monkeypatch.setattr(trees, "grow_forest", lambda rows, *a: passed.append(rows.agg(F.count("*"), F.sum("n")).first()) or grow(rows, *a))
+    model = forest.train_risk_model(train, replace(DEFAULT, num_trees=10, max_depth=4))
+    assert [tuple(p) for p in passed] == [(30, 4800)]
+    scored = forest.score(model, train).groupBy("high_risk_time").agg(F.min("predicted_probability"), F.max("predicted_probability")).collect()
+    (night_low, _), (_, day_high) = (next(r[1:] for r in scored if r[0] == flag) for flag in (1, 0))
+    assert night_low > 0.5 > day_high
+    assert abs(sum(r.importance for r in forest.feature_importance(model, spark).collect()) - 1) < 1e-9
+
+
+def test_one_draw_for_equal_rows_is_as_good_as_one_each():
+    once = trees._draws(np.ones(200_000, dtype=int), np.random.default_rng(1))
+    many = trees._draws(np.full(200_000, 7), np.random.default_rng(1))
+    for drawn, mean in ((once, 1), (many, 7)):
+        assert abs(drawn.mean() - mean) < 0.05 and abs(drawn.var() - mean) < 0.15
