@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -36,6 +37,27 @@ def test_duplicate_reports_equal_all_pairs(spark, place):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 20
 
 
+@pytest.mark.parametrize("most", [60, 50_000])
+def test_pairs_by_distance_equal_all_pairs(spark, most):
+    """Also where many share a place, and where a crowded cell is split."""
+    rng = random.Random(8)
+    start = dt.datetime(2025, 1, 1)
+    rows = []
+    for k in range(900):
+        place = (41.8 + rng.uniform(-0.004, 0.004), -87.6 + rng.uniform(-0.004, 0.004)) if k % 3 else (41.8, -87.6)
+        rows.append((k, rng.choice(["THEFT", "ARSON"]), *place, start + dt.timedelta(hours=rng.randint(0, 2400))))
+    want = Counter()
+    for a, b in itertools.combinations(rows, 2):
+        near = next((m for m in nearby.DISTANCES_M if metres(a, b) <= m), None)
+        if a[1] == b[1] and near:
+            want[a[1], near, None] += 1
+            soon = next((d for d in nearby.DELAYS_DAYS if abs(a[4] - b[4]) <= dt.timedelta(days=d)), None)
+            if soon:
+                want[a[1], near, soon] += 1
+    found = nearby.events(spark.createDataFrame(rows, REPORTS))
+    assert {tuple(r[:3]): r.pairs for r in nearby._pairs_by_distance(found, most).collect()} == want
+
+
 def test_cuts_equal_every_division():
     def cost(part):
         return -2 * sum(part) * math.log(sum(part) / len(part)) if sum(part) else 0
