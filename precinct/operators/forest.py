@@ -1,8 +1,8 @@
 """The class-weighted random forest that flags high-severity incidents.
 
 Preprocessing (``ml_stages.preprocessing_pipeline``) is fitted on the
-training rows only; the forest is grown by ``trees``, distributed over the
-distinct encoded rows, which are persisted once for its passes.
+training rows only; the forest is grown by ``trees``. Both work on the
+distinct rows and their counts, which are persisted once for all passes.
 """
 
 from __future__ import annotations
@@ -44,11 +44,11 @@ def partition_count(rows: int, cores: int, rows_per_partition: int = 500_000) ->
 
 def train_risk_model(train: DataFrame, config: RiskConfig = DEFAULT) -> RiskModel:
     """Fit preprocessing and the weighted forest on the training rows only."""
-    weights = prep.class_weights(train)
-    prepared = ml_stages.preprocessing_pipeline().fit(train)
     inputs = [*MODEL_INPUTS, prep.TARGET]
     equal = train.groupBy(*inputs).agg(F.count("*").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
     parts = partition_count(equal.count(), train.sparkSession.sparkContext.defaultParallelism)
+    weights = prep.class_weights(equal, times="n")
+    prepared = ml_stages.preprocessing_pipeline(times="n").fit(equal)
     # Rows go by their values and sorted, so bootstrap draws repeat.
     rows = (
         prepared.transform(equal.repartition(parts, *inputs).sortWithinPartitions(*inputs))

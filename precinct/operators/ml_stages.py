@@ -5,18 +5,21 @@ middle values for an even count), ``ModeImputer`` with the most frequent
 value (smallest on a tie, any column type), and ``Standardizer`` scales to
 (x - mean) / population standard deviation, with a zero deviation taken as
 1. Fitting runs one aggregate over the training rows; only the learned
-numbers come back to the driver, and transforming is a projection.
+numbers come back to the driver, and transforming is a projection. With a
+``weightCol``, a row counts as often as that whole number says.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCols, HasOutputCols
+from pyspark.ml.param.shared import HasInputCols, HasOutputCols, HasWeightCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from precinct.config import CATEGORICAL_INPUTS, NUMERIC_INPUTS
@@ -29,9 +32,9 @@ class _Learned(Params):
                    typeConverter=TypeConverters.toListFloat)
 
 
-class _ColumnsEstimator(Estimator, HasInputCols, HasOutputCols, DefaultParamsReadable, DefaultParamsWritable):
+class _ColumnsEstimator(Estimator, HasInputCols, HasOutputCols, HasWeightCol, DefaultParamsReadable, DefaultParamsWritable):
     @keyword_only
-    def __init__(self, *, inputCols=None, outputCols=None):
+    def __init__(self, *, inputCols=None, outputCols=None, weightCol=None):
         super().__init__()
         self._set(**self._input_kwargs)
 
@@ -39,6 +42,10 @@ class _ColumnsEstimator(Estimator, HasInputCols, HasOutputCols, DefaultParamsRea
         outs = self.getOutputCols() if self.isSet(self.outputCols) else self.getInputCols()
         return list(zip(self.getInputCols(), outs))
 
+    def _times(self) -> Column | None:
+        name = self.getWeightCol() if self.isSet(self.weightCol) else None
+        return None if name is None else F.col(name)
+
 
 class FillModel(Model, HasInputCols, HasOutputCols, _Learned, DefaultParamsReadable, DefaultParamsWritable):
     """Replaces nulls of each input column with its learned value."""
@@ -65,7 +72,8 @@ class MedianImputer(_ColumnsEstimator):
 
     def _fit(self, df: DataFrame) -> FillModel:
         pairs = self._pairs()
-        row = df.agg(*[F.median(F.col(c)).cast("double").alias(c) for c, _ in pairs]).first()
+        times = 1 if self._times() is None else self._times()
+        row = df.agg(*[F.percentile(F.col(c), 0.5, times).cast("double").alias(c) for c, _ in pairs]).first()
         values = [None if row[c] is None else repr(float(row[c])) for c, _ in pairs]
         return FillModel(inputCols=[c for c, _ in pairs], outputCols=[o for _, o in pairs],
                          values=values, asDouble=True)
@@ -76,10 +84,18 @@ class ModeImputer(_ColumnsEstimator):
 
     def _fit(self, df: DataFrame) -> FillModel:
         pairs = self._pairs()
-        row = df.agg(*[F.mode(F.col(c), True).cast("string").alias(c) for c, _ in pairs]).first()
+        if self._times() is None:
+            row = df.agg(*[F.mode(F.col(c), True).cast("string").alias(c) for c, _ in pairs]).first()
+        else:
+            row = {c: self._most_frequent(df, c) for c, _ in pairs}
         return FillModel(inputCols=[c for c, _ in pairs], outputCols=[o for _, o in pairs],
                          values=[row[c] for c, _ in pairs])
 
+    def _most_frequent(self, df: DataFrame, c: str) -> str | None:
+        counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.sum(self._times()).alias("_times"))
+        first = counts.orderBy(F.desc("_times"), c).select(F.col(c).cast("string")).first()
+        return first and first[0]
+
 
 class ScaleModel(Model, HasInputCols, HasOutputCols, _Learned, DefaultParamsReadable, DefaultParamsWritable):
     """(x - mean) / scale per column."""
@@ -102,30 +118,36 @@ class Standardizer(_ColumnsEstimator):
     """Scale to (x - mean) / population standard deviation; a zero deviation counts as 1."""
 
     def _fit(self, df: DataFrame) -> ScaleModel:
-        pairs = self._pairs()
-        aggs = []
-        for c, _ in pairs:
-            aggs += [F.avg(F.col(c)).alias(f"m_{c}"), F.stddev_pop(F.col(c)).alias(f"s_{c}")]
-        row = df.agg(*aggs).first()
+        pairs, times = self._pairs(), self._times()
+        if times is None:
+            row = df.agg(*[F.avg(c).alias(f"m_{c}") for c, _ in pairs], *[F.stddev_pop(c).alias(f"s_{c}") for c, _ in pairs]).first()
+        else:
+            def mean(of: dict[str, Column]) -> dict:
+                return df.agg(*[(F.sum(v * times) / F.sum(F.when(v.isNotNull(), times))).alias(c) for c, v in of.items()]).first().asDict()
+
+            row = mean({f"m_{c}": F.col(c).cast("double") for c, _ in pairs})
+            squares = mean({f"s_{c}": F.pow(F.col(c) - F.lit(row[f"m_{c}"]), 2) for c, _ in pairs})
+            row |= {c: v and math.sqrt(v) for c, v in squares.items()}
         means = [repr(float(row[f"m_{c}"] or 0.0)) for c, _ in pairs]
         scales = [float(row[f"s_{c}"]) if row[f"s_{c}"] else 1.0 for c, _ in pairs]
         return ScaleModel(inputCols=[c for c, _ in pairs], outputCols=[o for _, o in pairs],
                           values=means, scales=scales)
 
 
-def preprocessing_pipeline() -> Pipeline:
+def preprocessing_pipeline(times: str | None = None) -> Pipeline:
     """Median fill and scaling of the numeric inputs, mode fill and one-hot of the categorical ones.
 
     Output columns: ``num__<column>`` (scaled doubles) and ``features`` (the
     assembled vector: numerics first, then each category's slots in label
     order). A category value not seen when fitting encodes as all zeros:
     the indexer keeps it as an extra index, and the encoder drops that last
-    slot.
+    slot. ``times`` names a column that says how often each row occurs.
     """
     return Pipeline(stages=[
-        MedianImputer(inputCols=list(NUMERIC_INPUTS), outputCols=[f"_med_{c}" for c in NUMERIC_INPUTS]),
-        Standardizer(inputCols=[f"_med_{c}" for c in NUMERIC_INPUTS], outputCols=[f"num__{c}" for c in NUMERIC_INPUTS]),
-        ModeImputer(inputCols=list(CATEGORICAL_INPUTS), outputCols=[f"_mode_{c}" for c in CATEGORICAL_INPUTS]),
+        MedianImputer(inputCols=list(NUMERIC_INPUTS), outputCols=[f"_med_{c}" for c in NUMERIC_INPUTS], weightCol=times),
+        Standardizer(inputCols=[f"_med_{c}" for c in NUMERIC_INPUTS], outputCols=[f"num__{c}" for c in NUMERIC_INPUTS],
+                     weightCol=times),
+        ModeImputer(inputCols=list(CATEGORICAL_INPUTS), outputCols=[f"_mode_{c}" for c in CATEGORICAL_INPUTS], weightCol=times),
         StringIndexer(
             inputCols=[f"_mode_{c}" for c in CATEGORICAL_INPUTS],
             outputCols=[f"_idx_{c}" for c in CATEGORICAL_INPUTS],

@@ -14,6 +14,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from precinct.config import CATEGORICAL_INPUTS, DEFAULT, MODEL_INPUTS, NUMERIC_INPUTS
 from precinct.operators import ml_stages
 from precinct.operators.features import INCIDENT_FEATURES_SQL
-from precinct.operators.selection import at_or_below, group_sizes, lexicographic_cuts
+from precinct.operators.selection import at_or_below, lexicographic_cuts
 
 TARGET = "target"
+HASH_BITS = 60
 
 
 def model_inputs(features: DataFrame, also: Sequence[str] = ()) -> DataFrame:
@@ -74,11 +76,14 @@ def holdout_flag(inputs: DataFrame, label: str = TARGET, test_share: float = DEF
     test rows are those with the smallest (hash, id). All classes are cut in
     the same histogram passes.
     """
-    hashed = inputs.select(label, "id", split_hash(seed).alias("_h"))
-    sizes = group_sizes(hashed, label, "_h", max_classes)
-    quotas = class_quotas({c: n for c, (_, _, n) in sizes.items()}, test_share)
-    wanted = {c: q for c, q in quotas.items() if q > 0}
-    cuts = lexicographic_cuts(hashed, label, ["_h", "id"], wanted, sizes=sizes)
+    counts = class_counts(inputs, label, max_classes)
+    wanted = {c: q for c, q in class_quotas(counts, test_share).items() if q > 0}
+    # Hashing costs more than the passes that look for the cuts, so it is done once for all of them.
+    hashed = inputs.select(label, "id", split_hash(seed).alias("_h")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cuts = lexicographic_cuts(hashed, label, ["_h", "id"], wanted, sizes={c: (0, 2**HASH_BITS - 1, n) for c, n in counts.items()})
+    finally:
+        hashed.unpersist()
     flag = F.lit(False)
     for c, found in cuts.items():
         within = F.lit(True) if found is None else at_or_below([split_hash(seed), F.col("id")], found[0])
@@ -157,13 +162,20 @@ def one_hot_inputs(inputs: DataFrame, fit_rows: DataFrame | None = None) -> Data
             .select("id", "entry.feature", "entry.value").where(F.col("value") != 0))
 
 
-def class_weights(inputs: DataFrame, label: str = TARGET, max_classes: int = 10_000) -> dict:
-    """Balanced weight per label present: N / (k * n_label)."""
-    rows = inputs.groupBy(label).count().limit(max_classes + 1).collect()
+def class_counts(inputs: DataFrame, label: str = TARGET, max_classes: int = 10_000, times: str | None = None) -> dict:
+    """Rows per label present. ``times`` names a column that says how often each row occurs."""
+    count = F.count("*") if times is None else F.sum(times)
+    rows = inputs.groupBy(label).agg(count.alias("n")).limit(max_classes + 1).collect()
     if len(rows) > max_classes:
-        raise ValueError("too many classes to weight")
-    n, k = sum(r["count"] for r in rows), len(rows)
-    return {r[label]: (r["count"], n / (k * r["count"])) for r in rows}
+        raise ValueError("too many classes")
+    return {r[label]: r["n"] for r in rows}
+
+
+def class_weights(inputs: DataFrame, label: str = TARGET, max_classes: int = 10_000, times: str | None = None) -> dict:
+    """Balanced weight per label present: N / (k * n_label)."""
+    counts = class_counts(inputs, label, max_classes, times)
+    n, k = sum(counts.values()), len(counts)
+    return {c: (count, n / (k * count)) for c, count in counts.items()}
 
 
 def balanced_weights(inputs: DataFrame, label: str = TARGET) -> DataFrame:

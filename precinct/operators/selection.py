@@ -80,9 +80,9 @@ def lexicographic_cuts(
         for g, s in state.items():
             s["width"] = -(-(s["hi"] - s["lo"] + 1) // buckets)
             in_range = _group_is(group, g) & lead.between(s["lo"], s["hi"])
-            b = F.call_function(
-                "div", lead.cast("decimal(20,0)") - F.lit(s["lo"]).cast("decimal(20,0)"), F.lit(s["width"])
-            )
+            # A range wider than a bigint takes decimals, which are far slower.
+            kind = "bigint" if s["hi"] - s["lo"] < 1 << 63 else "decimal(20,0)"
+            b = F.call_function("div", lead.cast(kind) - F.lit(s["lo"]).cast(kind), F.lit(s["width"]))
             cond = in_range if cond is None else cond | in_range
             bucket = F.when(_group_is(group, g), b) if bucket is None else bucket.when(_group_is(group, g), b)
         hist = df.where(cond).groupBy(F.col(group).alias("g"), bucket.alias("b")).count().collect()
@@ -157,5 +157,5 @@ def at_or_below(keys: Sequence[Column], cut: Sequence) -> Column:
     """Predicate: the row's key tuple is lexicographically at or below ``cut``."""
     cond = keys[-1] <= cut[-1]
     for key, value in zip(reversed(keys[:-1]), reversed(cut[:-1])):
-        cond = (key < value) | ((key == value) & cond)
+        cond = (key <= value) & ((key < value) | cond)  # most rows are past the cut and compared once
     return cond

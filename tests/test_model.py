@@ -9,8 +9,8 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from precinct.config import DEFAULT
-from precinct.operators import cleaning, features, forest, model_prep, pages, trees
+from precinct.config import DEFAULT, MODEL_INPUTS
+from precinct.operators import cleaning, features, forest, ml_stages, model_prep, pages, trees
 from precinct.plans import jobs
 from precinct.sources.files import read_table, write_table
 
@@ -113,6 +113,34 @@ def test_forest_passes_grow_with_distinct_inputs_not_with_incidents(spark, monke
     assert abs(sum(r.importance for r in forest.feature_importance(model, spark).collect()) - 1) < 1e-9
 
 
+def test_a_fit_reads_the_incidents_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    # Made-up incidents with 48 different inputs; every seventh lacks a district.
+    train = spark.range(2000).selectExpr(
+        "id", "if(id % 7 = 0, null, cast(id % 2 as int)) as district", "1 as community_area", "cast(id % 24 as int) as crime_hour",
+        "1 as crime_month", "1 as crime_dayofweek", "'Evening' as time_bucket", "0 as arrest_flag", "0 as domestic_flag",
+        "0 as is_weekend", "0 as high_risk_time", "cast(id % 5 = 0 as int) as target")
+    forest.train_risk_model(train.mapInPandas(counted, train.schema), replace(DEFAULT, num_trees=2, max_depth=2))
+    assert read.value == 2000
+
+
+def test_preprocessing_of_counted_rows_is_that_of_repeated_rows(spark):
+    # Made-up inputs: row i occurs i % 4 + 1 times; some values are missing.
+    value = {c: f"if(id % 9 = {i}, null, cast(id * {i + 3} % 11 as int)) as {c}" for i, c in enumerate(MODEL_INPUTS)}
+    counted = spark.range(60).selectExpr("cast(id % 4 + 1 as int) as n", *value.values())
+    repeated = counted.withColumn("time", F.explode(F.sequence(F.lit(1), "n")))
+    found, wanted = (ml_stages.preprocessing_pipeline(times).fit(df).stages[:3] for times, df in (("n", counted), (None, repeated)))
+    for a, b in zip(found, wanted):
+        assert [float(v) for v in a.getOrDefault(a.values)] == pytest.approx([float(v) for v in b.getOrDefault(b.values)])
+    assert found[1].getOrDefault(found[1].scales) == pytest.approx(wanted[1].getOrDefault(wanted[1].scales))
+
+
 def test_one_draw_for_equal_rows_is_as_good_as_one_each():
     once = trees._draws(np.ones(200_000, dtype=int), np.random.default_rng(1))
     many = trees._draws(np.full(200_000, 7), np.random.default_rng(1))
