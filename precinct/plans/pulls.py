@@ -22,15 +22,18 @@ def merge_pull(stored: DataFrame, latest: DataFrame) -> DataFrame:
     """The stored table with the rows of a pull inserted or updated by id, and what became of each row.
 
     ``change`` is 'new', 'revised' (any raw column differs; nulls equal each other, as do NaNs),
-    'unchanged', or 'kept' for ids that the pull lacks. Both inputs hold one row per id.
+    'unchanged', or 'kept' for ids that the pull lacks. Both inputs hold one row per id, and its
+    ``id_range``. Rows meet by that range, so the result can be written by range without a second shuffle.
     """
     raw = [c for c in schemas.names(schemas.RAW) if c != "id"]
-    both = stored.select("id", F.struct(*raw).alias("old")).join(
-        latest.select("id", F.struct(*raw).alias("pulled")), "id", "full")
+    sides = stored.select("id", "id_range", F.struct(*raw).alias("old")).unionByName(
+        latest.select("id", "id_range", F.struct(*raw).alias("pulled")), allowMissingColumns=True)
+    both = (sides.repartition("id_range").groupBy("id_range", "id")
+            .agg(F.first("old", ignorenulls=True).alias("old"), F.first("pulled", ignorenulls=True).alias("pulled")))
     change = (F.when(F.col("pulled").isNull(), "kept").when(F.col("old").isNull(), "new")
               .when(F.col("old").eqNullSafe(F.col("pulled")), "unchanged").otherwise("revised"))
-    return both.select("id", F.coalesce("pulled", "old").alias("row"), change.alias("change")).select(
-        "id", *[F.col(f"row.{c}").alias(c) for c in raw], "change")
+    return both.select("id", F.coalesce("pulled", "old").alias("row"), change.alias("change"), "id_range").select(
+        "id", *[F.col(f"row.{c}").alias(c) for c in raw], "change", "id_range")
 
 
 def _report(merged: DataFrame, month: date | None, stored_before: int, id_ranges: list[int]) -> DataFrame:
@@ -72,11 +75,11 @@ def load_monthly_pulls(spark: SparkSession, raw_pages: DataFrame, run: str, ids_
     """
     month = F.trunc("fetched_at", "month").alias("pull_month")
     if not is_committed(spark, f"{run}/pages"):
-        # Pages lie about in the order fetched, so each task has few months and bodies need no shuffle.
+        # Pages lie about in the order fetched, so each task has few months and needs no shuffle.
         raw_pages.select("*", month).write.mode("overwrite").partitionBy("pull_month").parquet(f"{run}/pages")
     if not is_committed(spark, f"{run}/rows"):
         rows = pages.api_page_ingest(raw_pages).where(F.col("id").isNotNull())
-        write_table(rows.select("*", month), f"{run}/rows", partition_by="pull_month")
+        rows.select("*", month).write.mode("overwrite").partitionBy("pull_month").parquet(f"{run}/rows")
     rows = read_committed(spark, f"{run}/rows", PULLED_ROWS)
     months = sorted(r.pull_month for r in rows.select("pull_month").distinct().collect())
     paths = [f"{run}/loaded/{pull}" for pull in months]
@@ -87,8 +90,8 @@ def load_monthly_pulls(spark: SparkSession, raw_pages: DataFrame, run: str, ids_
         touched = sorted(r.id_range for r in pulled.select(id_range).distinct().collect())
         current = _current_ranges(loaded, run)
         stored = _read_ranges(spark, [current[part] for part in touched if part in current])
-        merged = merge_pull(stored, pages.latest_incident_versions(pulled))
-        write_table(merged.select("*", id_range), f"{run}/incidents/{pull}", partition_by="id_range")
+        merged = merge_pull(stored.select("*", id_range), pages.latest_incident_versions(pulled).select("*", id_range))
+        merged.write.mode("overwrite").partitionBy("id_range").parquet(f"{run}/incidents/{pull}")
         before = loaded[-1].n_stored if loaded else 0
         write_table(_report(read_committed(spark, f"{run}/incidents/{pull}"), pull, before, touched), path)
         loaded += _reports(spark, [path])

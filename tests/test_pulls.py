@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from precinct import schemas
 from precinct.operators import pages
@@ -75,6 +76,17 @@ def test_a_pull_writes_only_the_ranges_it_touches(spark, tmp_path):
     assert {r.id for r in pulls.stored_incidents(spark, f"{tmp_path}/run").collect()} == {1, 2, 11, 12, -5}
 
 
+def test_a_range_of_ids_is_merged_in_one_task(spark):
+    # Made-up incidents: 60 stored, 60 pulled, half of them in both.
+    def incidents(first):
+        return spark.range(first, first + 60).select("id", F.expr("id div 10").alias("id_range"), *[
+            F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.RAW.fields if f.name != "id"])
+    merged = pulls.merge_pull(incidents(0), incidents(30))
+    assert {r.change: r["count"] for r in merged.groupBy("change").count().collect()} == {"kept": 30, "unchanged": 30, "new": 30}
+    tasks = merged.select("id_range", F.spark_partition_id()).distinct().collect()
+    assert sorted(r.id_range for r in tasks) == list(range(9))
+
+
 def test_no_pages(spark, tmp_path):
     report = pulls.load_monthly_pulls(spark, spark.createDataFrame([], schemas.PAGES), f"{tmp_path}/run")
     assert report.count() == 0 and report.columns[0] == "pull_month"
